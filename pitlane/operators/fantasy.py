@@ -311,3 +311,15 @@ SELECT CASE WHEN ids.kind = 'constructor' THEN 'Constructor' ELSE 'Driver' END A
 FROM ids LEFT JOIN lk ON lk.kind = ids.kind AND lk.id = ids.id
 WHERE ids.id IS NOT NULL
 """
+
+DIM_ASSETS_SQL = f"""
+SELECT r.id AS asset_id, r.name AS asset_name, r.asset_type, e.event_id, e.DriverNumber AS driver_number,
+  e.BroadcastName AS broadcast_name, e.DriverId AS source_driver_id, e.TeamName AS constructor_name,
+  e.TeamColor AS constructor_color, e.TeamId AS source_constructor_id, e.FirstName AS driver_first_name,
+  e.LastName AS driver_last_name, e.FullName AS driver_full_name, e.HeadshotUrl AS driver_photo_url,
+  e.CountryCode AS driver_country_code
+FROM ({FANTASY_ROSTER_BUILD_SQL}) r
+LEFT JOIN (SELECT DISTINCT event_id, DriverNumber, BroadcastName, Abbreviation, DriverId, TeamName, TeamColor,
+             TeamId, FirstName, LastName, FullName, HeadshotUrl, CountryCode FROM session_results) e
+  ON r.id = e.Abbreviation
+"""

@@ -293,3 +293,23 @@ SELECT l.session_id, l.event_id, l.Driver AS driver_code, l.LapNumber AS lap_num
   l.Deleted AS is_deleted
 FROM lap_timings l
 """
+
+
+def tyre_event_performance_sql(dim_events_sql: str) -> str:
+    return f"""
+SELECT f.event_id, e.season, e.event_name, e.country_code, e.circuit_shortname, f.tyre_compound,
+  f.avg_tyre_age_factor, f.avg_pct_away_from_best_tyre
+FROM (SELECT event_id, tyre_compound, avg(avg_tyre_age_factor) AS avg_tyre_age_factor,
+        avg(pct_away_from_best_tyre) AS avg_pct_away_from_best_tyre
+      FROM ({TYRE_EVENT_CONSTRUCTOR_SQL}) GROUP BY ALL) f
+JOIN ({dim_events_sql}) e ON f.event_id = e.event_id
+"""
+
+
+def _tyre_event_performance_sql() -> str:
+    from pitlane.operators.sessions import DIM_EVENTS_SQL
+
+    return tyre_event_performance_sql(DIM_EVENTS_SQL)
+
+
+TYRE_EVENT_PERFORMANCE_SQL = _tyre_event_performance_sql()

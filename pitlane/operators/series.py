@@ -108,3 +108,50 @@ def with_neighbours(
     out.append((F.col("_offset") + rn).alias(POS))
     out.append(F.col(LEN))
     return y.select(*out)
+
+
+def with_nearest(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str,
+    position: str,
+    values: Sequence[str],
+) -> DataFrame:
+    """Add, for every column in ``values``, the nearest known value at or
+    before the row and at or after it, with its position:
+    ``{c}__before`` / ``{c}__before_at`` and ``{c}__after`` / ``{c}__after_at``.
+
+    Rows are ordered by ``position`` (unique within a series). A known value
+    may lie any distance away: within a bucket running windows find it, and a
+    window over one summary row per bucket carries it across buckets, so no
+    task holds a whole series.
+    """
+    keys = list(keys)
+    part = [*keys, bucket]
+    asc = Window.partitionBy(*part).orderBy(F.col(position).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    desc = Window.partitionBy(*part).orderBy(F.col(position).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    x = df
+    for c in values:
+        known = F.when(F.col(c).isNotNull(), F.struct(F.col(position).alias("at"), F.col(c).alias("v")))
+        x = x.withColumn(f"_k_{c}", known)
+        x = x.withColumn(f"_lb_{c}", F.last(f"_k_{c}", ignorenulls=True).over(asc))
+        x = x.withColumn(f"_la_{c}", F.last(f"_k_{c}", ignorenulls=True).over(desc))
+    summary = x.groupBy(*part).agg(
+        *[F.max(f"_k_{c}").alias(f"_bmax_{c}") for c in values],
+        *[F.min(f"_k_{c}").alias(f"_bmin_{c}") for c in values],
+    )
+    ws_up = Window.partitionBy(*keys).orderBy(F.col(bucket).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    ws_down = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        *part,
+        *[F.last(f"_bmax_{c}", ignorenulls=True).over(ws_up).alias(f"_cb_{c}") for c in values],
+        *[F.last(f"_bmin_{c}", ignorenulls=True).over(ws_down).alias(f"_ca_{c}") for c in values],
+    )
+    y = x.join(carried, on=part, how="inner")
+    out = [F.col(c) for c in df.columns]
+    for c in values:
+        before = F.coalesce(F.col(f"_lb_{c}"), F.col(f"_cb_{c}"))
+        after = F.coalesce(F.col(f"_la_{c}"), F.col(f"_ca_{c}"))
+        out += [before["v"].alias(f"{c}__before"), before["at"].alias(f"{c}__before_at"),
+                after["v"].alias(f"{c}__after"), after["at"].alias(f"{c}__after_at")]
+    return y.select(*out)

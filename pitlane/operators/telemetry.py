@@ -353,3 +353,37 @@ SELECT session_id, car_number, Date, SessionTime, RPM, Speed, nGear, Throttle, B
   CASE WHEN lon_s < -58 THEN -58.0 WHEN lon_s > 39 THEN -39.0 ELSE lon_s END AS longitudinal_acceleration
 FROM sm
 """
+
+POSITION_LAGS_SQL = f"""
+SELECT session_id, car_number, SessionTime, X, Y,
+  CASE WHEN row_number() OVER w > 1 THEN lag(X, 1) OVER w ELSE 0.0 END AS x_prev_1,
+  CASE WHEN row_number() OVER w > 1 THEN lag(Y, 1) OVER w ELSE 0.0 END AS y_prev_1,
+  CASE WHEN row_number() OVER w > 2 THEN lag(X, 2) OVER w ELSE 0.0 END AS x_prev_2,
+  CASE WHEN row_number() OVER w > 2 THEN lag(Y, 2) OVER w ELSE 0.0 END AS y_prev_2
+FROM telemetry_samples
+WINDOW w AS ({_SERIES_WINDOW})
+"""
+
+SAMPLE_DELTAS_SQL = f"""
+SELECT session_id, car_number, SessionTime, Speed,
+  SessionTime - lag(SessionTime) OVER w AS delta_time, Speed - lag(Speed) OVER w AS delta_speed
+FROM telemetry_samples
+WINDOW w AS ({_SERIES_WINDOW})
+"""
+
+ACCELERATION_OUTLIER_FILTER_SQL = f"""
+SELECT session_id, car_number, SessionTime, lateral_acceleration, longitudinal_acceleration
+FROM ({TELEMETRY_ACCELERATIONS_SQL})
+WHERE lateral_acceleration > 0 AND lateral_acceleration < 58
+  AND longitudinal_acceleration > -58 AND longitudinal_acceleration < 39
+"""
+
+ACCELERATION_WINSORIZE_SQL = f"""
+SELECT session_id, car_number, SessionTime, lateral_acceleration, longitudinal_acceleration
+FROM ({TELEMETRY_ENRICHMENT_SQL})
+"""
+
+STG_TELEMETRY_SQL = f"""
+SELECT session_id, car_number, SessionTime AS time_from_session_start, DRS <> 0 AS is_drs_enabled, Speed AS speed
+FROM ({TELEMETRY_ENRICHMENT_SQL})
+"""

@@ -2,8 +2,8 @@
 raw tables (one Parquet file per table) and returns a DataFrame.
 
 They compose the operators the way the warehouse does; nothing is collected
-to the driver. Builders such as :func:`silver` expose the shared
-intermediate models so the warehouse build can reuse them.
+to the driver. Jobs that write (landing, the warehouse build) live in
+:mod:`pitlane.plans.pipelines`.
 """
 
 from __future__ import annotations
@@ -226,7 +226,9 @@ def enriched_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    return tm.stage_telemetry(enriched_telemetry(spark, root))
+    return tm.stage_telemetry(enriched_telemetry(spark, root)).select(
+        "session_id", "car_number", "time_from_session_start", "is_drs_enabled", "speed"
+    )
 
 
 def fact_accelerations(spark: SparkSession, root: str) -> DataFrame:
@@ -336,3 +338,11 @@ def data_checks(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def channel_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The position and car feeds of the raw samples merged into one series."""
+    from pitlane.operators.channels import feeds_from_samples, merge_channels
+
+    pos, car = feeds_from_samples(_t(spark, root, "telemetry_samples"))
+    return merge_channels(pos, car)
