@@ -147,12 +147,11 @@ def enforce_contract(payloads: DataFrame, strict: bool = True) -> DataFrame:
         return payloads
     bad = contract_violations(payloads).select("season", "abbreviation", "constructor", "reason")
     flagged = payloads.join(bad, on=["season", "abbreviation", "constructor"], how="left")
-    guard = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(F.concat(F.lit("fantasy contract broken by "), F.col("abbreviation"), F.lit(" in "),
-                               F.col("season").cast("string"), F.lit(": "), F.col("reason"))),
-    )
-    return flagged.withColumn("_guard", guard).drop("_guard", "reason")
+    message = F.concat(F.lit("fantasy contract broken by "), F.col("abbreviation"), F.lit(" in "),
+                       F.col("season").cast("string"), F.lit(": "), F.col("reason"))
+    # The check sits in a filter so the optimizer cannot prune it away.
+    guard = F.when(F.col("reason").isNotNull(), F.raise_error(message))
+    return flagged.filter(guard.isNull()).drop("reason")
 
 
 def points_per_price(results: DataFrame) -> DataFrame:

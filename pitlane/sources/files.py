@@ -91,20 +91,20 @@ def blank_json_partition(spark: SparkSession, path: str, partition: dict[str, ob
 
 def read_json_partitions(
     spark: SparkSession, path: str, schema: StructType, partition: dict[str, object] | None = None,
-    multiline: bool = False,
+    multiline: bool = False, keys: Sequence[str] = ("season",),
 ) -> DataFrame:
     """Read JSON payload documents with a declared schema.
 
     A document may be one payload per line or a JSON array of payloads
     (``multiline`` for arrays spread over several lines). An empty array
     yields no row; an empty object ``{}`` would yield an all-NULL row, which
-    is dropped. Partition columns come from the folder names.
+    is dropped. Partition columns (``keys``) come from the folder names.
     """
     df = spark.read.schema(schema).option("multiLine", multiline).option("basePath", path).json(path)
     if partition:
         for k, v in partition.items():
             df = df.filter(F.col(k) == F.lit(v))
-    payload_cols = [f.name for f in schema.fields if f.name in df.columns]
+    payload_cols = [f.name for f in schema.fields if f.name in df.columns and f.name not in keys]
     return df.dropna(how="all", subset=payload_cols)
 
 
