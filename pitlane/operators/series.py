@@ -95,7 +95,9 @@ def with_neighbours(
         cols.append(F.slice(later, 1, after).alias("_next"))
     stitched = buckets.select(*cols)
 
-    y = x.join(stitched, on=part, how="inner")
+    # A left join (every bucket has a row in ``stitched``) keeps the big side's
+    # plan identical in both branches, so its shuffle is computed once.
+    y = x.join(stitched, on=part, how="left")
     out = [F.col(c) for c in df.columns]
     for i in range(1, before + 1):
         for c in values:
@@ -147,7 +149,7 @@ def with_nearest(
         *[F.last(f"_bmax_{c}", ignorenulls=True).over(ws_up).alias(f"_cb_{c}") for c in values],
         *[F.last(f"_bmin_{c}", ignorenulls=True).over(ws_down).alias(f"_ca_{c}") for c in values],
     )
-    y = x.join(carried, on=part, how="inner")
+    y = x.join(carried, on=part, how="left")
     out = [F.col(c) for c in df.columns]
     for c in values:
         before = F.coalesce(F.col(f"_lb_{c}"), F.col(f"_cb_{c}"))

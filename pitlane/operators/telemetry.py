@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions import ieee_divide, nan_to_null
 from pitlane.operators.series import LEN, POS, next_name, prev_name, with_neighbours
+from pitlane.session import shared_dir
 
 SERIES = ["session_id", "car_number"]
 BUCKET = "_time_bucket"
@@ -221,13 +222,16 @@ def winsorize(df: DataFrame, preserve_sign: bool = False) -> DataFrame:
 
 def enrich(
     telemetry: DataFrame, fill: float | None = 0.0, metres_per_unit: float = 10.0,
-    preserve_sign: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS,
+    preserve_sign: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS, checkpoint: bool = True,
 ) -> DataFrame:
     """Merged car samples -> enriched samples with smoothed accelerations.
 
     Drops ``Time``; lags, deltas and raw accelerations are computed on every
     sample, implausible samples are dropped, and smoothing and clamping see
-    only the kept samples. One shuffle of the samples in total.
+    only the kept samples. The samples are shuffled once; with
+    ``checkpoint`` the kept samples are written once to the shared checkpoint
+    folder (``spark.checkpoint.dir``) so the smoothing pass does not recompute
+    them.
     """
     cols = [c for c in telemetry.columns if c != "Time"]
     b = with_time_bucket(telemetry, bucket_ns)
@@ -235,6 +239,11 @@ def enrich(
     x = x.select(*cols, BUCKET, *_position_lag_columns(fill), *_delta_columns())
     x = drop_outliers(_with_raw_accelerations(x, metres_per_unit))
     x = x.select(*[c for c in ENRICHED_COLUMNS if c in x.columns], BUCKET)
+    if checkpoint:
+        # Smoothing reads the kept samples twice (rows and bucket edges); a
+        # reliable checkpoint computes them once and keeps their partitioning.
+        shared_dir(x.sparkSession)
+        x = x.checkpoint()
     smoothed = savgol_smooth(x, bucket_ns=bucket_ns)
     out = winsorize(smoothed, preserve_sign=preserve_sign)
     return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns])
