@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitlane.functions import offset_seconds
 from pitlane.operators.series import next_name, with_neighbours
@@ -283,3 +284,52 @@ SELECT session_id, 'telemetry' AS signal,
   'missing_telemetry_' || season || '_' || round_number || '_' || session_number AS gap
 FROM keyed WHERE session_id NOT IN (SELECT session_id FROM telemetry_samples)
 """
+
+
+def _flatten(prefix: str, struct_type: StructType, path: str) -> list:
+    cols = []
+    for f in struct_type.fields:
+        name = f"{prefix}_{f.name}" if prefix else f.name
+        if isinstance(f.dataType, StructType):
+            cols += _flatten(name, f.dataType, f"{path}.{f.name}")
+        else:
+            cols.append(F.col(f"{path}.{f.name}").alias(name))
+    return cols
+
+
+def flatten_events(session_info: DataFrame, season: int | None = None, round_number: int | None = None,
+                   session_number: str = "4") -> DataFrame:
+    """Meeting rows from nested session-info records (one per session): the
+    meeting's ``Key`` and ``Name`` become ``id`` and ``name``, nested structs
+    such as ``Country`` and ``Circuit`` are flattened with ``_``; the record
+    of ``session_number`` represents the weekend."""
+    info = session_info.filter(F.col("Number").cast("string") == session_number) if "Number" in session_info.columns else session_info
+    meeting = info.schema["Meeting"].dataType
+    cols = []
+    for f in meeting.fields:
+        if f.name == "Key":
+            cols.append(F.col("Meeting.Key").alias("id"))
+        elif f.name == "Name":
+            cols.append(F.col("Meeting.Name").alias("name"))
+        elif isinstance(f.dataType, StructType):
+            cols += _flatten(f.name, f.dataType, f"Meeting.{f.name}")
+        else:
+            cols.append(F.col(f"Meeting.{f.name}").alias(f.name))
+    out = info.select(*cols)
+    if season is not None:
+        out = out.withColumn("season", F.lit(season).cast("bigint"))
+    if round_number is not None:
+        out = out.withColumn("round_number", F.lit(round_number).cast("bigint"))
+    return out
+
+
+def session_records(session_info: DataFrame) -> DataFrame:
+    """Session rows from nested session-info records: id, number, meeting,
+    name, type, ISO local start and end and the UTC offset as text."""
+    return session_info.select(
+        F.col("Key").alias("id"), F.col("Number").cast("string").alias("session_number"),
+        F.col("Meeting.Key").alias("event_id"), F.col("Name").alias("name"), F.col("Type").alias("type"),
+        F.date_format(F.col("StartDate"), "yyyy-MM-dd'T'HH:mm:ss").alias("start_date"),
+        F.date_format(F.col("EndDate"), "yyyy-MM-dd'T'HH:mm:ss").alias("end_date"),
+        F.col("GmtOffset").cast("string").alias("local_timezone_utc_offset"),
+    )

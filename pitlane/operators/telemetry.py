@@ -396,3 +396,13 @@ STG_TELEMETRY_SQL = f"""
 SELECT session_id, car_number, SessionTime AS time_from_session_start, DRS <> 0 AS is_drs_enabled, Speed AS speed
 FROM ({TELEMETRY_ENRICHMENT_SQL})
 """
+
+
+def circle_center(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> tuple[Column, Column]:
+    """Centre of the circle through three points, where the perpendicular
+    bisectors of two chords meet; NULL when the points are collinear."""
+    d = F.lit(2.0) * (x * (y1 - y2) + x1 * (y2 - y) + x2 * (y - y1))
+    s0, s1, s2 = x * x + y * y, x1 * x1 + y1 * y1, x2 * x2 + y2 * y2
+    cx = F.when(d != 0, (s0 * (y1 - y2) + s1 * (y2 - y) + s2 * (y - y1)) / d)
+    cy = F.when(d != 0, (s0 * (x2 - x1) + s1 * (x - x2) + s2 * (x1 - x)) / d)
+    return cx, cy

@@ -223,7 +223,10 @@ def declared_checks() -> list[Check]:
     ]
     checks += [Check(tep, c, "not_null", "not_null") for c in
                ["event_id", "tyre_compound", "avg_tyre_age_factor", "avg_pct_away_from_best_tyre"]]
-    checks += [Check(tep, "event_id", "relationships", "relationships", ("dim_events", "event_id"))]
+    checks += [
+        Check(tep, "event_id", "relationships", "relationships", ("dim_events", "event_id")),
+        Check(tep, "avg_pct_away_from_best_tyre", "at_least", "at_least", (0,)),
+    ]
     checks += [Check(cep, c, "not_null", "not_null") for c in ["constructor_name", "event_id"] + [n for n, _ in pf.SCORE_COLUMNS]]
     checks += [Check(cep, "event_id", "relationships", "relationships", ("dim_events", "event_id"))]
     checks += [Check(cep, n, "in_range", "in_range", (0, 10)) for n, _ in pf.SCORE_COLUMNS]

@@ -125,3 +125,32 @@ def load_table(df: DataFrame, path: str) -> None:
     """Truncate and reload a consolidated table at ``path`` (overwrite, so
     loading twice gives the same table, not a doubled one)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def read_signal(spark: SparkSession, root: str, signal: str, schema: StructType, casts: dict[str, str] | None = None) -> DataFrame:
+    """Every landed file of one signal over all seasons and rounds
+    (``root/<signal>/season=*/round_number=*``), read with a declared schema;
+    ``casts`` retypes drifting columns (for example a lap's ``Deleted`` flag
+    to text)."""
+    path = os.path.join(root, signal)
+    df = spark.read.schema(schema).option("basePath", path).option("ignoreCorruptFiles", "true").parquet(path)
+    for column, dtype in (casts or {}).items():
+        df = df.withColumn(column, F.col(column).cast(dtype))
+    return df
+
+
+def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> dict:
+    """Publish a model as a temporary view (``kind='view'``) or a Parquet
+    table at ``path`` (``kind='table'``); returns its row count and column
+    names and types. Counting a view runs its query once."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        rows = df.count()
+    elif kind == "table":
+        if path is None:
+            raise ValueError("a table needs a path")
+        load_table(df, path)
+        rows = df.sparkSession.read.parquet(path).count()
+    else:
+        raise ValueError(f"unknown kind {kind!r}")
+    return {"model": name, "kind": kind, "rows": rows, "columns": [(f.name, f.dataType.simpleString()) for f in df.schema.fields]}
