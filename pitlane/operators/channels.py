@@ -23,14 +23,6 @@ CAR_CONTINUOUS = ["Speed", "RPM", "Throttle"]
 CAR_DISCRETE = ["nGear", "Brake", "DRS"]
 
 
-def _one_per_time(feed: DataFrame, channels: list[str], flag: str) -> DataFrame:
-    """One sample per car and session time. Where a feed repeats a time, each
-    channel takes its earliest known value there (by Date, then value)."""
-    firsts = [F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("Date").alias("d"), F.col(c).alias("v"))))["v"].alias(c)
-              for c in channels]
-    return feed.groupBy(*SERIES, "SessionTime").agg(*firsts).withColumn(flag, F.lit(True))
-
-
 def _interpolate(c: str) -> Column:
     b, a = F.col(f"{c}__before"), F.col(f"{c}__after")
     tb, ta = F.col(f"{c}__before_at"), F.col(f"{c}__after_at")
@@ -44,18 +36,39 @@ def _interpolate(c: str) -> Column:
     )
 
 
+def _earliest(c: str, feed: Column) -> Column:
+    """The feed's earliest known value of ``c`` at one time (by Date, then value)."""
+    return F.min(F.when(feed & F.col(c).isNotNull(), F.struct(F.col("Date").alias("d"), F.col(c).alias("v"))))["v"]
+
+
 def merge_channels(position: DataFrame, car: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
     """Merge a position feed (X, Y, Z) and a car feed (Speed, RPM, Throttle,
     nGear, Brake, DRS) of the same cars. ``Source`` is 'pos', 'car', or
     'interpolation' where both feeds sampled the same time. A car missing
-    either feed gives no rows."""
-    pos = _one_per_time(position, POSITION_CHANNELS, "_has_pos")
-    cardata = _one_per_time(car, CAR_CONTINUOUS + CAR_DISCRETE, "_has_car")
-    both = pos.select(*SERIES).distinct().join(cardata.select(*SERIES).distinct(), SERIES, "inner")
-    merged = pos.join(cardata, [*SERIES, "SessionTime"], "full").join(both, SERIES, "left_semi")
-    merged = merged.withColumn(BUCKET, F.floor(F.col("SessionTime") / F.lit(bucket_ns)).cast("bigint"))
-    channels = POSITION_CHANNELS + CAR_CONTINUOUS + CAR_DISCRETE
+    either feed gives no rows.
+
+    Both feeds are shuffled once, together, on (session, car, time bucket);
+    the per-time merge, the neighbour search and the feed-presence test all
+    run on that partitioning. Where a feed repeats a time, each channel takes
+    its earliest known value there.
+    """
+    is_pos, is_car = F.col("_feed") == "pos", F.col("_feed") == "car"
+    feeds = position.select(*SERIES, "SessionTime", "Date", *POSITION_CHANNELS, F.lit("pos").alias("_feed")).unionByName(
+        car.select(*SERIES, "SessionTime", "Date", *CAR_CONTINUOUS, *CAR_DISCRETE, F.lit("car").alias("_feed")),
+        allowMissingColumns=True,
+    )
+    feeds = feeds.withColumn(BUCKET, F.floor(F.col("SessionTime") / F.lit(bucket_ns)).cast("bigint"))
+    feeds = feeds.repartition(*SERIES, BUCKET)
+    merged = feeds.groupBy(*SERIES, BUCKET, "SessionTime").agg(
+        *[_earliest(c, is_pos).alias(c) for c in POSITION_CHANNELS],
+        *[_earliest(c, is_car).alias(c) for c in CAR_CONTINUOUS + CAR_DISCRETE],
+        F.when(F.max(is_pos.cast("int")) == 1, F.lit(True)).alias("_has_pos"),
+        F.when(F.max(is_car.cast("int")) == 1, F.lit(True)).alias("_has_car"),
+    )
+    channels = POSITION_CHANNELS + CAR_CONTINUOUS + CAR_DISCRETE + ["_has_pos", "_has_car"]
     x = with_nearest(merged, SERIES, BUCKET, "SessionTime", channels)
+    both = (F.coalesce(F.col("_has_pos__before"), F.col("_has_pos__after")).isNotNull()
+            & F.coalesce(F.col("_has_car__before"), F.col("_has_car__after")).isNotNull())
     cols = [F.col(c) for c in (*SERIES, "SessionTime")]
     cols += [_interpolate(c).alias(c) for c in POSITION_CHANNELS + CAR_CONTINUOUS]
     cols += [F.coalesce(F.col(f"{c}__before"), F.col(f"{c}__after")).alias(c) for c in CAR_DISCRETE]
@@ -63,7 +76,7 @@ def merge_channels(position: DataFrame, car: DataFrame, bucket_ns: int = DEFAULT
         F.when(F.col("_has_pos") & F.col("_has_car"), F.lit("interpolation"))
         .when(F.col("_has_pos"), F.lit("pos")).otherwise(F.lit("car"))
     )
-    return x.select(*cols, source.alias("Source"))
+    return x.filter(both).select(*cols, source.alias("Source"))
 
 
 def feeds_from_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:

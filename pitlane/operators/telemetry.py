@@ -237,13 +237,15 @@ def enrich(
     b = with_time_bucket(telemetry, bucket_ns)
     x = with_neighbours(b, SERIES, BUCKET, series_order(b), ["X", "Y", "SessionTime", "Speed"], before=2)
     x = x.select(*cols, BUCKET, *_position_lag_columns(fill), *_delta_columns())
-    x = drop_outliers(_with_raw_accelerations(x, metres_per_unit))
-    x = x.select(*[c for c in ENRICHED_COLUMNS if c in x.columns], BUCKET)
     if checkpoint:
-        # Smoothing reads the kept samples twice (rows and bucket edges); a
-        # reliable checkpoint computes them once and keeps their partitioning.
+        # A reliable checkpoint of the lagged samples: the acceleration maths
+        # then runs over plain columns, and the smoothing pass, which reads
+        # the kept samples twice (rows and bucket edges), does not recompute
+        # the lag pass.
         shared_dir(x.sparkSession)
         x = x.checkpoint()
+    x = drop_outliers(_with_raw_accelerations(x, metres_per_unit))
+    x = x.select(*[c for c in ENRICHED_COLUMNS if c in x.columns], BUCKET)
     smoothed = savgol_smooth(x, bucket_ns=bucket_ns)
     out = winsorize(smoothed, preserve_sign=preserve_sign)
     return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns])
