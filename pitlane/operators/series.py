@@ -9,9 +9,11 @@ the heavy lifting is a window over ``(series, bucket)``:
 1. one shuffle on ``(series, bucket)``; within a bucket ``lag``/``lead`` give
    the neighbours of every row whose neighbours are in the same bucket;
 2. a small per-bucket table holds each bucket's first and last few rows and
-   its row count; a window over that table (one row per bucket, not per
-   sample) hands every bucket the rows just outside it and its offset in the
-   series;
+   its row count; windows over that table hand every bucket the rows just
+   outside it and its offset in the series. They run in two levels: within
+   groups of ``GROUP`` consecutive buckets, and across one summary row per
+   group, so even a series holding a large share of all rows never puts more
+   than a bounded slice of its summary in one task;
 3. joining that table back on ``(series, bucket)`` fills the few rows at
    bucket edges. The big side is already partitioned on those keys, so it is
    not shuffled again.
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 
 POS = "series_pos"
 LEN = "series_len"
+# Buckets per group in the two-level stitching of bucket edges.
+GROUP = 1024
 
 
 def prev_name(column: str, i: int) -> str:
@@ -46,6 +50,7 @@ def with_neighbours(
     values: Sequence[str],
     before: int = 0,
     after: int = 0,
+    group: int = GROUP,
 ) -> DataFrame:
     """Add each row's neighbours within its series.
 
@@ -80,20 +85,7 @@ def with_neighbours(
         aggs.append(F.sort_array(F.collect_list(F.when(rn <= after, row))).alias("_head"))
     buckets = edge.groupBy(*part).agg(*aggs)
 
-    ws = Window.partitionBy(*keys).orderBy(bucket)
-    cols = [
-        *[F.col(k) for k in part],
-        F.coalesce(F.sum("_bcnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_bcnt").over(ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(LEN),
-    ]
-    if before:
-        # The last `before` rows of the `before` preceding buckets, nearest first.
-        prior = F.flatten(F.collect_list("_tail").over(ws.rowsBetween(-before, -1)))
-        cols.append(F.slice(F.reverse(prior), 1, before).alias("_prev"))
-    if after:
-        later = F.flatten(F.collect_list("_head").over(ws.rowsBetween(1, after)))
-        cols.append(F.slice(later, 1, after).alias("_next"))
-    stitched = buckets.select(*cols)
+    stitched = _stitch(buckets, keys, bucket, before, after, group)
 
     # A left join (every bucket has a row in ``stitched``) keeps the big side's
     # plan identical in both branches, so its shuffle is computed once.
@@ -112,20 +104,79 @@ def with_neighbours(
     return y.select(*out)
 
 
+def _nearest_first(arrays: Column, k: int) -> Column:
+    """The last ``k`` rows of consecutive row lists, nearest (last) first."""
+    return F.slice(F.reverse(F.flatten(arrays)), 1, k)
+
+
+def _ordered_rows(field: str) -> Column:
+    """A group's bucket row lists in bucket order, concatenated."""
+    listed = F.sort_array(F.collect_list(F.struct(F.col("_b").alias("b"), F.col(field).alias("rows"))))
+    return F.flatten(F.transform(listed, lambda e: e["rows"]))
+
+
+def _stitch(buckets: DataFrame, keys: list[str], bucket: str, before: int, after: int, group: int) -> DataFrame:
+    """Per bucket: rows before it in the series (nearest first), rows after
+    it, its offset in the series and the series length, from one summary row
+    per bucket (``_bcnt``, ``_tail``, ``_head``)."""
+    g = buckets.withColumn("_group", F.floor(F.col(bucket) / F.lit(group)).cast("bigint"))
+    w1 = Window.partitionBy(*keys, "_group").orderBy(bucket)
+    level1 = [
+        *[F.col(k) for k in keys], F.col(bucket), F.col("_group"),
+        F.coalesce(F.sum("_bcnt").over(w1.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off1"),
+    ]
+    if before:
+        level1.append(_nearest_first(F.collect_list("_tail").over(w1.rowsBetween(-before, -1)), before).alias("_prev1"))
+    if after:
+        later = F.flatten(F.collect_list("_head").over(w1.rowsBetween(1, after)))
+        level1.append(F.slice(later, 1, after).alias("_next1"))
+    inner = g.select(*level1)
+
+    aggs = [F.sum("_bcnt").alias("_gcnt")]
+    if before:
+        aggs.append(F.slice(F.reverse(_ordered_rows("_tail")), 1, before).alias("_gtail"))
+    if after:
+        aggs.append(F.slice(_ordered_rows("_head"), 1, after).alias("_ghead"))
+    groups = g.withColumn("_b", F.col(bucket)).groupBy(*keys, "_group").agg(*aggs)
+    w2 = Window.partitionBy(*keys).orderBy("_group")
+    level2 = [
+        *[F.col(k) for k in keys], F.col("_group"),
+        F.coalesce(F.sum("_gcnt").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off2"),
+        F.sum("_gcnt").over(w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(LEN),
+    ]
+    if before:
+        # Each _gtail is nearest first; take the groups before, nearest group first.
+        prior = F.reverse(F.collect_list("_gtail").over(w2.rowsBetween(-before, -1)))
+        level2.append(F.slice(F.flatten(prior), 1, before).alias("_prev2"))
+    if after:
+        later = F.flatten(F.collect_list("_ghead").over(w2.rowsBetween(1, after)))
+        level2.append(F.slice(later, 1, after).alias("_next2"))
+    outer = groups.select(*level2)
+
+    j = inner.join(outer, on=[*keys, "_group"], how="left")
+    cols = [*[F.col(k) for k in keys], F.col(bucket), (F.col("_off1") + F.col("_off2")).alias("_offset"), F.col(LEN)]
+    if before:
+        cols.append(F.slice(F.concat(F.col("_prev1"), F.col("_prev2")), 1, before).alias("_prev"))
+    if after:
+        cols.append(F.slice(F.concat(F.col("_next1"), F.col("_next2")), 1, after).alias("_next"))
+    return j.select(*cols)
+
+
 def with_nearest(
     df: DataFrame,
     keys: Sequence[str],
     bucket: str,
     position: str,
     values: Sequence[str],
+    group: int = GROUP,
 ) -> DataFrame:
     """Add, for every column in ``values``, the nearest known value at or
     before the row and at or after it, with its position:
     ``{c}__before`` / ``{c}__before_at`` and ``{c}__after`` / ``{c}__after_at``.
 
     Rows are ordered by ``position`` (unique within a series). A known value
-    may lie any distance away: within a bucket running windows find it, and a
-    window over one summary row per bucket carries it across buckets, so no
+    may lie any distance away: within a bucket running windows find it, and
+    windows over bucket and group summaries carry it across buckets, so no
     task holds a whole series.
     """
     keys = list(keys)
@@ -141,13 +192,32 @@ def with_nearest(
     summary = x.groupBy(*part).agg(
         *[F.max(f"_k_{c}").alias(f"_bmax_{c}") for c in values],
         *[F.min(f"_k_{c}").alias(f"_bmin_{c}") for c in values],
+    ).withColumn("_group", F.floor(F.col(bucket) / F.lit(group)).cast("bigint"))
+    # Carry known values across buckets in two levels: within a group of
+    # buckets, then across one summary row per group.
+    up1 = Window.partitionBy(*keys, "_group").orderBy(F.col(bucket).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down1 = Window.partitionBy(*keys, "_group").orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    inner = summary.select(
+        *part, "_group",
+        *[F.last(f"_bmax_{c}", ignorenulls=True).over(up1).alias(f"_cb1_{c}") for c in values],
+        *[F.last(f"_bmin_{c}", ignorenulls=True).over(down1).alias(f"_ca1_{c}") for c in values],
+    )
+    groups = summary.groupBy(*keys, "_group").agg(
+        *[F.max(f"_bmax_{c}").alias(f"_gmax_{c}") for c in values],
+        *[F.min(f"_bmin_{c}").alias(f"_gmin_{c}") for c in values],
+    )
+    up2 = Window.partitionBy(*keys).orderBy(F.col("_group").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down2 = Window.partitionBy(*keys).orderBy(F.col("_group").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    outer = groups.select(
+        *keys, "_group",
+        *[F.last(f"_gmax_{c}", ignorenulls=True).over(up2).alias(f"_cb2_{c}") for c in values],
+        *[F.last(f"_gmin_{c}", ignorenulls=True).over(down2).alias(f"_ca2_{c}") for c in values],
     )
-    ws_up = Window.partitionBy(*keys).orderBy(F.col(bucket).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    ws_down = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
+    j = inner.join(outer, on=[*keys, "_group"], how="left")
+    carried = j.select(
         *part,
-        *[F.last(f"_bmax_{c}", ignorenulls=True).over(ws_up).alias(f"_cb_{c}") for c in values],
-        *[F.last(f"_bmin_{c}", ignorenulls=True).over(ws_down).alias(f"_ca_{c}") for c in values],
+        *[F.coalesce(F.col(f"_cb1_{c}"), F.col(f"_cb2_{c}")).alias(f"_cb_{c}") for c in values],
+        *[F.coalesce(F.col(f"_ca1_{c}"), F.col(f"_ca2_{c}")).alias(f"_ca_{c}") for c in values],
     )
     y = x.join(carried, on=part, how="left")
     out = [F.col(c) for c in df.columns]

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitlane.operators import telemetry as tm
-from pitlane.operators.series import next_name, prev_name, with_neighbours
+from pitlane.operators.series import next_name, prev_name, with_nearest, with_neighbours
 from pitlane.schemas import TELEMETRY_SAMPLES
 
 
@@ -33,14 +33,27 @@ def test_neighbours_equal_plain_window(spark):
         *[F.lead("v", i).over(w).alias(f"n{i}") for i in (1, 2, 3)],
         F.row_number().over(w).alias("pos_in_series"),
     ).orderBy("id").collect()
-    for width in (1, 3, 17, 1000):
+    for width, group in ((1, 1024), (1, 2), (3, 3), (17, 1), (1000, 1024)):
         b = df.withColumn("bucket", F.floor(F.col("pos") / width))
-        got = with_neighbours(b, ["k"], "bucket", order, ["v"], before=3, after=3).select(
+        got = with_neighbours(b, ["k"], "bucket", order, ["v"], before=3, after=3, group=group).select(
             "id", *[F.col(prev_name("v", i)).alias(f"p{i}") for i in (1, 2, 3)],
             *[F.col(next_name("v", i)).alias(f"n{i}") for i in (1, 2, 3)],
             F.col("series_pos").alias("pos_in_series"),
         ).orderBy("id").collect()
-        assert got == plain, f"bucket width {width}"
+        assert got == plain, f"bucket width {width}, group {group}"
+
+
+def test_nearest_known_values(spark):
+    df = series_frame(spark).dropDuplicates(["k", "pos"])
+    w_up = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    w_down = Window.partitionBy("k").orderBy("pos").rowsBetween(0, Window.unboundedFollowing)
+    known = F.when(F.col("v").isNotNull(), F.struct(F.col("pos").alias("at"), F.col("v").alias("v")))
+    plain = df.select("k", "pos", F.last(known, True).over(w_up).alias("b"), F.first(known, True).over(w_down).alias("a"))
+    want = sorted((r["k"], r["pos"], r["b"] and r["b"]["v"], r["a"] and r["a"]["at"]) for r in plain.collect())
+    for width, group in ((1, 2), (5, 1), (50, 1024)):
+        b = df.withColumn("bucket", F.floor(F.col("pos") / width))
+        got = with_nearest(b, ["k"], "bucket", "pos", ["v"], group=group).collect()
+        assert sorted((r["k"], r["pos"], r["v__before"], r["v__after_at"]) for r in got) == want
 
 
 def samples(spark, values, car="1", session=7):
