@@ -322,3 +322,56 @@ LEFT JOIN (SELECT DISTINCT event_id, DriverNumber, BroadcastName, Abbreviation,
              TeamId, FirstName, LastName, FullName, HeadshotUrl, CountryCode FROM session_results) e
   ON r.id = e.Abbreviation
 """
+
+
+def _attribute_sql(name: str, payload_id: str, kinds: tuple[bool, ...]) -> str:
+    value = (f"list_filter(pe.fantasy_results, lambda a: a.id = '{payload_id}')[1].points_per_race_list[rnd]")
+    if kinds == (True,):
+        return f"CASE WHEN constructor THEN {value} END AS {name}"
+    if kinds == (False,):
+        return f"CASE WHEN NOT constructor THEN {value} END AS {name}"
+    return f"{value} AS {name}"
+
+
+FANTASY_ASSET_RESULTS_SQL = f"""
+WITH p AS (
+  SELECT season, abbreviation, constructor, race_results,
+    list_filter(race_results, lambda r: r.id = 'weekend_current_points')[1] AS pe
+  FROM fantasy_results
+), e AS (SELECT *, unnest(generate_series(1, len(pe.results_per_race_list))) AS rnd FROM p)
+SELECT abbreviation AS result_id, CASE WHEN constructor THEN 'Constructor' ELSE 'Driver' END AS asset_type,
+  season, rnd AS round_number,
+  CASE WHEN race_results[2].id = 'price_at_lock' THEN race_results[2].results_per_race_list[rnd] END AS price,
+  CASE WHEN race_results[3].id = 'price_change' THEN race_results[2].results_per_race_list[rnd] END AS price_change,
+  pe.results_per_race_list[rnd] AS points_scored,
+  {", ".join(_attribute_sql(n, i, k) for n, i, k in ATTRIBUTE_COLUMNS)}
+FROM e
+"""
+
+STG_FANTASY_ATTRIBUTES_SQL = f"""
+SELECT result_id, asset_type, season, round_number, points_scored, race_driver_of_day_points, race_pit_stop_points
+FROM ({FANTASY_ASSET_RESULTS_SQL})
+"""
+
+
+def _contract_sql(constructor: bool, sprint: bool) -> str:
+    return "[" + ", ".join(f"'{i}'" for i in contract_ids(constructor, sprint)) + "]"
+
+
+FANTASY_CONTRACT_CHECK_SQL = f"""
+WITH a AS (
+  SELECT season, abbreviation, constructor,
+    coalesce(list_transform(list_filter(race_results, lambda r: r.id = 'weekend_current_points')[1].fantasy_results,
+                            lambda x: x.id), []) AS ids
+  FROM fantasy_results
+), c AS (
+  SELECT *, CASE WHEN len(list_filter(ids, lambda x: contains(x, 'sprint'))) > 0
+              THEN CASE WHEN constructor THEN {_contract_sql(True, True)} ELSE {_contract_sql(False, True)} END
+              ELSE CASE WHEN constructor THEN {_contract_sql(True, False)} ELSE {_contract_sql(False, False)} END
+            END AS want
+  FROM a
+)
+SELECT season, abbreviation, constructor, len(ids)::INTEGER AS n_ids,
+  CASE WHEN len(ids) <> len(want) THEN 'count' ELSE 'order' END AS reason
+FROM c WHERE ids IS DISTINCT FROM want
+"""

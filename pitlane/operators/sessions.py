@@ -333,3 +333,18 @@ def session_records(session_info: DataFrame) -> DataFrame:
         F.date_format(F.col("EndDate"), "yyyy-MM-dd'T'HH:mm:ss").alias("end_date"),
         F.col("GmtOffset").cast("string").alias("local_timezone_utc_offset"),
     )
+
+
+def completed_event_counts_sql(as_of: str) -> str:
+    return f"""
+SELECT season, count(*) FILTER (WHERE EventFormat <> 'testing' AND EventDate <= TIMESTAMP '{as_of}')::BIGINT AS completed_events
+FROM race_meetings GROUP BY season
+"""
+
+
+def valid_rounds_sql(as_of: str, max_round: int) -> str:
+    return f"""
+SELECT r.season, r.round_number
+FROM (SELECT DISTINCT season, unnest(range(1, {max_round} + 1))::BIGINT AS round_number FROM race_meetings) r
+JOIN ({completed_event_counts_sql(as_of)}) c ON r.season = c.season AND r.round_number <= c.completed_events
+"""

@@ -323,7 +323,7 @@ FROM acc
 
 # Full enrichment: raw accelerations, outlier filter, smoothing over the kept
 # rows of each series and clamping (reference SQL for tests).
-TELEMETRY_ENRICHMENT_SQL = f"""
+_SMOOTHED_CTES = f"""
 WITH raw AS ({TELEMETRY_ACCELERATIONS_SQL}),
 kept AS (
   SELECT * FROM raw
@@ -358,6 +358,9 @@ kept AS (
       ELSE (-6.0 * o_2 + 24.0 * o_1 + 34.0 * longitudinal_acceleration + 24.0 * o1 + -6.0 * o2) / 70.0 END AS lon_s
   FROM nb
 )
+"""
+
+TELEMETRY_ENRICHMENT_SQL = _SMOOTHED_CTES + """
 SELECT session_id, car_number, Date, SessionTime, RPM, Speed, nGear, Throttle, Brake, DRS,
   Source, Status, X, Y, Z, delta_time, delta_speed,
   CASE WHEN lat_s < 0 THEN 0.0 WHEN lat_s > 58 THEN 58.0 ELSE lat_s END AS lateral_acceleration,
@@ -408,3 +411,15 @@ def circle_center(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2:
     cx = F.when(d != 0, (s0 * (y1 - y2) + s1 * (y2 - y) + s2 * (y - y1)) / d)
     cy = F.when(d != 0, (s0 * (x2 - x1) + s1 * (x - x2) + s2 * (x1 - x)) / d)
     return cx, cy
+
+TELEMETRY_ACCELERATIONS_OUT_SQL = f"""
+SELECT session_id, car_number, SessionTime, Speed, delta_time, delta_speed, lateral_acceleration,
+  longitudinal_acceleration
+FROM ({TELEMETRY_ACCELERATIONS_SQL})
+"""
+
+# Smoothing without the clamp: the enrichment SQL's smoothed values before
+# the final bounds.
+SAVGOL_SMOOTHING_SQL = _SMOOTHED_CTES + """
+SELECT session_id, car_number, SessionTime, lat_s AS lateral_acceleration, lon_s AS longitudinal_acceleration FROM sm
+"""

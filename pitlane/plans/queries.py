@@ -346,3 +346,23 @@ def channel_merge(spark: SparkSession, root: str) -> DataFrame:
 
     pos, car = feeds_from_samples(_t(spark, root, "telemetry_samples"))
     return merge_channels(pos, car)
+
+
+DATA_CHECKS_SQL = """
+SELECT 'not_null' AS check_name, 'session_results' AS table_name, concat_ws('|', session_id::VARCHAR, DriverNumber) AS row_key
+FROM session_results WHERE Abbreviation IS NULL
+UNION ALL
+SELECT 'accepted_values', 'track_sessions', id::VARCHAR FROM track_sessions
+WHERE type IS NOT NULL AND type NOT IN ('Practice', 'Qualifying', 'Race')
+UNION ALL
+SELECT 'relationships', 'lap_timings', concat_ws('|', session_id::VARCHAR, Driver, LapNumber::VARCHAR)
+FROM lap_timings WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT id FROM track_sessions WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'at_least', 'weather_samples', concat_ws('|', session_id::VARCHAR, Time::VARCHAR) FROM weather_samples WHERE WindSpeed < 0
+UNION ALL
+SELECT 'in_range', 'weather_samples', concat_ws('|', session_id::VARCHAR, Time::VARCHAR) FROM weather_samples
+WHERE NOT isnan(Humidity) AND NOT (Humidity BETWEEN 0 AND 100)
+"""
+
+COMPLETED_EVENT_COUNTS_SQL = ss.completed_event_counts_sql(DEFAULT_AS_OF)
+VALID_ROUNDS_SQL = ss.valid_rounds_sql(DEFAULT_AS_OF, MAX_REQUESTED_ROUND)

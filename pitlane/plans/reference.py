@@ -15,6 +15,8 @@ from pitlane.operators import performance as pf
 from pitlane.operators import results as rs
 from pitlane.operators import sessions as ss
 from pitlane.operators import telemetry as tm
+from pitlane.plans import queries as q
+from pitlane.plans import roundtrips as rt
 
 REFERENCE_SQL: dict[str, str] = {
     "corner_spacing": ss.CORNER_SPACING_SQL,
@@ -44,6 +46,17 @@ REFERENCE_SQL: dict[str, str] = {
     "acceleration_outlier_filter": tm.ACCELERATION_OUTLIER_FILTER_SQL,
     "acceleration_winsorize": tm.ACCELERATION_WINSORIZE_SQL,
     "stg_telemetry": tm.STG_TELEMETRY_SQL,
+    "telemetry_accelerations": tm.TELEMETRY_ACCELERATIONS_OUT_SQL,
+    "savgol_smoothing": tm.SAVGOL_SMOOTHING_SQL,
+    "completed_event_counts": q.COMPLETED_EVENT_COUNTS_SQL,
+    "valid_rounds": q.VALID_ROUNDS_SQL,
+    "data_checks": q.DATA_CHECKS_SQL,
+    "fantasy_asset_results": fa.FANTASY_ASSET_RESULTS_SQL,
+    "stg_fantasy_attributes": fa.STG_FANTASY_ATTRIBUTES_SQL,
+    "fantasy_contract_check": fa.FANTASY_CONTRACT_CHECK_SQL,
+    "json_partition_roundtrip": rt.JSON_PARTITION_ROUNDTRIP_SQL,
+    "parquet_partition_roundtrip": rt.PARQUET_PARTITION_ROUNDTRIP_SQL,
+    "csv_lookup_read": rt.CSV_LOOKUP_READ_SQL,
     "fantasy_rounds": fa.FANTASY_ROUNDS_SQL,
     "channel_merge": ch.CHANNEL_MERGE_SQL,
     "fantasy_points_per_price": fa.FANTASY_POINTS_PER_PRICE_SQL,

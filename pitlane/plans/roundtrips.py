@@ -75,3 +75,18 @@ def csv_lookup_read(spark: SparkSession, raw: str) -> DataFrame:
         write_csv(lookup.filter(F.col("kind") == kind).drop("kind"), os.path.join(out, kind))
     parts = [read_csv_lookup(spark, os.path.join(out, k), LOOKUP_CSV).select(F.lit(k).alias("kind"), "*") for k in kinds]
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL over the source tables: a round trip returns what went in.
+JSON_PARTITION_ROUNDTRIP_SQL = """
+SELECT season, abbreviation, constructor, len(race_results)::INTEGER AS n_race_results FROM fantasy_results
+"""
+
+PARQUET_PARTITION_ROUNDTRIP_SQL = """
+SELECT m.season, m.round_number, count(*)::BIGINT AS row_count
+FROM lap_timings l JOIN race_meetings m ON l.event_id = m.id GROUP BY m.season, m.round_number
+"""
+
+CSV_LOOKUP_READ_SQL = """
+SELECT kind, id, name, active, team_id, parent_team FROM fantasy_lookup WHERE kind IN ('driver', 'constructor')
+"""

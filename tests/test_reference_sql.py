@@ -3,7 +3,7 @@ DuckDB over the same tables, on the dirty copy and at a small scale."""
 
 import pytest
 
-from pitlane.plans import pipelines
+from pitlane.plans import pipelines, roundtrips
 from pitlane.plans import queries as q
 from pitlane.plans.reference import REFERENCE_SQL
 from tests.compare import assert_same, duckdb_for
@@ -13,7 +13,10 @@ NAMES = sorted(REFERENCE_SQL)
 
 
 def job(name):
-    return getattr(q, name, None) or getattr(pipelines, name)
+    for module in (q, pipelines, roundtrips):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.fixture(scope="module")
