@@ -181,7 +181,9 @@ def weekend_keys(sessions: DataFrame, meetings: DataFrame) -> DataFrame:
 def write_enriched(enriched: DataFrame, keys: DataFrame, out: str) -> None:
     """Write enriched telemetry partitioned by season and round (dynamic
     overwrite: a rerun of one weekend replaces only that partition)."""
-    tagged = enriched.join(broadcast_if_small(keys), "session_id", "inner")
+    # Left join: samples of a session without a meeting are kept (their
+    # partition values are NULL) rather than silently dropped.
+    tagged = enriched.join(broadcast_if_small(keys), "session_id", "left")
     write_parquet_partitions(tagged, out, PARTITION_KEYS)
 
 

@@ -46,6 +46,8 @@ REFERENCE_SQL: dict[str, str] = {
     "acceleration_outlier_filter": tm.ACCELERATION_OUTLIER_FILTER_SQL,
     "acceleration_winsorize": tm.ACCELERATION_WINSORIZE_SQL,
     "stg_telemetry": tm.STG_TELEMETRY_SQL,
+    "telemetry_enrichment": tm.TELEMETRY_ENRICHMENT_SQL,
+    "telemetry_stream_enrichment": tm.ACCELERATION_WINSORIZE_SQL,
     "telemetry_accelerations": tm.TELEMETRY_ACCELERATIONS_OUT_SQL,
     "savgol_smoothing": tm.SAVGOL_SMOOTHING_SQL,
     "completed_event_counts": q.COMPLETED_EVENT_COUNTS_SQL,

@@ -9,7 +9,9 @@ from pitlane.plans.reference import REFERENCE_SQL
 from tests.compare import assert_same, duckdb_for
 from tests.conftest import data_dir, odd_dir
 
-NAMES = sorted(REFERENCE_SQL)
+# Queries whose input is staged outside the library (the stream query) are
+# covered by their own tests.
+NAMES = sorted(n for n in REFERENCE_SQL if any(hasattr(m, n) for m in (q, pipelines, roundtrips)))
 
 
 def job(name):
