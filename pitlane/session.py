@@ -46,9 +46,22 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared folder for one job's output."""
-    base = os.path.join(shared_dir(spark), "work")
+    """A fresh sub-folder of the shared folder for one job's output.
+
+    On a local file system the folder gets a unique name; on a cluster file
+    system (a URI with a scheme) the name carries the application id and a
+    counter, and Spark's writers create it.
+    """
+    base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    os.makedirs(base, exist_ok=True) if "://" not in base else None
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base) if "://" not in base else f"{base}/{name}"
+    if "://" in base:
+        global _counter
+        _counter += 1
+        return f"{base}/work/{name}-{spark.sparkContext.applicationId}-{_counter}"
+    root = os.path.join(base, "work")
+    os.makedirs(root, exist_ok=True)
+    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+_counter = 0
