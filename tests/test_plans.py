@@ -28,3 +28,11 @@ def test_scan_pruning_and_pushdown(spark):
         assert f in pushed
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "Sector1Time" not in read_schema
+
+
+def test_no_single_partition_exchange(spark):
+    root = data_dir("sf0.001")
+    for name in ("fantasy_ranks", "constructor_event_performance", "lap_intervals", "weather_intervals",
+                 "channel_merge", "tyre_event_performance", "corner_spacing", "fantasy_season_totals"):
+        text = plan(getattr(q, name)(spark, root))
+        assert "SinglePartition" not in text, name
