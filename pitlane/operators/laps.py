@@ -313,3 +313,69 @@ def _tyre_event_performance_sql() -> str:
 
 
 TYRE_EVENT_PERFORMANCE_SQL = _tyre_event_performance_sql()
+
+
+# Samples and lap intervals meet in buckets of this many seconds.
+LAP_JOIN_BUCKET_SECONDS = 60
+EPOCH = "1970-01-01 00:00:00"
+
+
+def _second_bucket(ts: Column, width: int) -> Column:
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("SECOND", epoch, ts) / F.lit(width)).cast("bigint")
+
+
+def attach_laps(samples: DataFrame, laps: DataFrame, bucket_seconds: int = LAP_JOIN_BUCKET_SECONDS) -> DataFrame:
+    """Each sample with the lap whose validity interval holds its timestamp:
+    ``lap_start_timestamp <= Date < end``, where the end is the next lap's
+    start, or for a driver's last lap its start plus its lap time. Samples in
+    no lap keep NULL lap columns; a sample inside two overlapping intervals
+    gets a row for each.
+
+    This is a range join done as an equi-join: every interval is listed once
+    per time bucket it touches (a lap spans two or three one-minute buckets),
+    samples are keyed by their own bucket, and the join on (session, car,
+    bucket) plus the interval condition never compares all pairs of a car's
+    samples and laps, and splits a busy car over many join tasks.
+    """
+    intervals = with_lap_intervals(laps).select(
+        "session_id", F.col("DriverNumber").alias("_car"), F.col("LapNumber").alias("lap_number"),
+        F.col("LapStartDate").alias("lap_start_timestamp"),
+        F.coalesce(
+            F.col("next_lap_start_timestamp"),
+            F.timestamp_add("MICROSECOND", F.expr("LapTime div 1000"), F.col("LapStartDate")),
+        ).alias("lap_end_timestamp"),
+    ).filter(F.col("lap_start_timestamp").isNotNull() & (F.col("lap_end_timestamp") > F.col("lap_start_timestamp")))
+    spread = intervals.withColumn(
+        "_bucket",
+        F.explode(F.sequence(_second_bucket(F.col("lap_start_timestamp"), bucket_seconds),
+                             _second_bucket(F.col("lap_end_timestamp"), bucket_seconds))),
+    )
+    s = samples.withColumn("_bucket", _second_bucket(F.col("Date"), bucket_seconds))
+    cond = (
+        (s["session_id"] == spread["session_id"]) & (s["car_number"] == spread["_car"]) & (s["_bucket"] == spread["_bucket"])
+        & (s["Date"] >= spread["lap_start_timestamp"]) & (s["Date"] < spread["lap_end_timestamp"])
+    )
+    j = s.join(spread, cond, "left")
+    return j.select(
+        s["session_id"], "car_number", "SessionTime", "Date", "Speed", "lap_number", "lap_start_timestamp",
+        "lap_end_timestamp",
+    )
+
+
+# Brute-force reference: every sample against every interval of its car.
+TELEMETRY_LAP_POSITIONS_SQL = f"""
+WITH li AS (
+  SELECT session_id, DriverNumber, LapNumber AS lap_number, LapStartDate AS lap_start_timestamp,
+    coalesce(lead(LapStartDate) OVER (PARTITION BY session_id, Driver ORDER BY LapNumber ASC NULLS FIRST,
+      Time ASC NULLS FIRST, LapStartDate ASC NULLS FIRST, LapTime ASC NULLS FIRST, Stint ASC NULLS FIRST,
+      TyreLife ASC NULLS FIRST), LapStartDate + to_microseconds(CAST(trunc(LapTime / 1000) AS BIGINT))) AS lap_end_timestamp
+  FROM lap_timings
+)
+SELECT t.session_id, t.car_number, t.SessionTime, t.Date, t.Speed, li.lap_number, li.lap_start_timestamp,
+  li.lap_end_timestamp
+FROM telemetry_samples t
+LEFT JOIN li ON t.session_id = li.session_id AND t.car_number = li.DriverNumber
+  AND li.lap_start_timestamp IS NOT NULL AND li.lap_end_timestamp > li.lap_start_timestamp
+  AND t.Date >= li.lap_start_timestamp AND t.Date < li.lap_end_timestamp
+"""

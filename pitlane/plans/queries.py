@@ -366,3 +366,8 @@ WHERE NOT isnan(Humidity) AND NOT (Humidity BETWEEN 0 AND 100)
 
 COMPLETED_EVENT_COUNTS_SQL = ss.completed_event_counts_sql(DEFAULT_AS_OF)
 VALID_ROUNDS_SQL = ss.valid_rounds_sql(DEFAULT_AS_OF, MAX_REQUESTED_ROUND)
+
+
+def telemetry_lap_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw sample with the lap it was recorded in."""
+    return lp.attach_laps(_t(spark, root, "telemetry_samples"), _t(spark, root, "lap_timings"))

@@ -40,6 +40,7 @@ REFERENCE_SQL: dict[str, str] = {
     "tyre_event_constructor": lp.TYRE_EVENT_CONSTRUCTOR_SQL,
     "tyre_event_performance": lp.TYRE_EVENT_PERFORMANCE_SQL,
     "lap_intervals": lp.LAP_INTERVALS_SQL,
+    "telemetry_lap_positions": lp.TELEMETRY_LAP_POSITIONS_SQL,
     "stg_laps": lp.STG_LAPS_SQL,
     "position_lags": tm.POSITION_LAGS_SQL,
     "sample_deltas": tm.SAMPLE_DELTAS_SQL,
