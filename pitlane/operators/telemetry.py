@@ -7,9 +7,10 @@ the remaining columns so the order is total). The enrichment chain is
     -> Savitzky-Golay smoothing over the kept rows -> clamping
 
 and every step is a column expression over neighbour columns produced by
-:func:`pitlane.operators.series.with_neighbours`, so the whole chain shuffles
-the samples once, on (session, car, time bucket), and a car that logs at
-several times the rate of the others does not pile up in one task.
+:func:`pitlane.operators.series.with_neighbours`. Each of the two neighbour
+passes (lags over all samples, smoothing over the kept ones) shuffles the
+samples once, on (session, car, time bucket), so a car that logs at several
+times the rate of the others does not pile up in one task.
 """
 
 from __future__ import annotations
@@ -228,10 +229,10 @@ def enrich(
 
     Drops ``Time``; lags, deltas and raw accelerations are computed on every
     sample, implausible samples are dropped, and smoothing and clamping see
-    only the kept samples. The samples are shuffled once; with
-    ``checkpoint`` the kept samples are written once to the shared checkpoint
-    folder (``spark.checkpoint.dir``) so the smoothing pass does not recompute
-    them.
+    only the kept samples. Each pass shuffles the samples once. With
+    ``checkpoint`` the lagged samples are written once to the shared
+    checkpoint folder (``spark.checkpoint.dir``), so the smoothing pass, which
+    reads them twice, does not recompute the lag pass.
     """
     cols = [c for c in telemetry.columns if c != "Time"]
     b = with_time_bucket(telemetry, bucket_ns)
