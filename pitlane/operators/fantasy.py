@@ -71,7 +71,7 @@ def fantasy_asset_results(payloads: DataFrame, price_change_by_id: bool = False)
 
     ``price`` is entry 2's value when entry 2 is ``price_at_lock``.
     ``price_change`` is set when entry 3 is ``price_change``; by default it
-    repeats entry 2's value, as the established parser does, and
+    repeats entry 2's value, which keeps historical score tables, and
     ``price_change_by_id`` reads entry 3's own list instead. Attributes are
     matched by id, so their order does not matter; attributes of the other
     asset type are NULL. NULL points are kept.

@@ -66,7 +66,7 @@ def least_squares_slope(x: Column, y: Column, complete_cases: bool = False) -> t
     """Aggregates whose combination is the slope of y on x.
 
     ``n`` counts every row, including rows with a NULL x or y, while each sum
-    skips its own NULLs (the established definition); ``complete_cases``
+    skips its own NULLs (the warehouse's definition); ``complete_cases``
     restricts all of them to rows where both are known.
     """
     if complete_cases:

@@ -17,8 +17,8 @@ WEATHER_BUCKET_NS = 1_800_000_000_000
 def session_utc_times(sessions: DataFrame, true_utc: bool = False) -> DataFrame:
     """Parse local start and end times and the UTC offset text.
 
-    By default the offset is *added* to the local time, as the established
-    warehouse does; ``true_utc`` subtracts it instead. A NULL or unparsable
+    By default the offset is *added* to the local time, which keeps the
+    warehouse's historical values; ``true_utc`` subtracts it instead. A NULL or unparsable
     offset shifts nothing.
     """
     secs = F.coalesce(offset_seconds(F.col("local_timezone_utc_offset")), F.lit(0.0))
@@ -98,7 +98,7 @@ CIRCUIT_MEASURES = [
 def dim_circuits(spacing: DataFrame) -> DataFrame:
     """Per season and circuit, corner counts by angle and straight counts by
     length. Buckets overlap at 60° and 300 m, and values below 1 count nowhere,
-    as in the established model."""
+    by definition."""
     a, d = F.col("turn_angle"), F.col("distance_from_last_corner")
     return spacing.groupBy("season", "circuit_key").agg(
         F.count_if(a > 90).alias("count_slow_corners"),

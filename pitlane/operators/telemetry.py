@@ -118,7 +118,7 @@ def turn_radius(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Co
 
 def lateral_acceleration(speed_kmh: Column, radius: Column, metres_per_unit: float = 10.0) -> Column:
     """(v in m/s)² / radius, unsigned. Positions are scaled by ``metres_per_unit``
-    to get metres, as the established pipeline does."""
+    to get metres; the default 10 keeps the warehouse's historical values."""
     return nan_to_null(F.pow(speed_kmh / F.lit(3.6), 2) / (radius * F.lit(metres_per_unit)))
 
 
@@ -208,7 +208,7 @@ def savgol_smooth(df: DataFrame, columns: list[str] = SMOOTHED, bucket_ns: int =
 
 def winsorize(df: DataFrame, preserve_sign: bool = False) -> DataFrame:
     """Clamp smoothed accelerations: lateral to [0, 58]; longitudinal below -58
-    to -58 and above 39 to -39 (the established sign flip) unless
+    to -58 and above 39 to -39 (the warehouse's historical sign flip) unless
     ``preserve_sign``, which clamps to +39. NULL stays NULL."""
     lat, lon = F.col("lateral_acceleration"), F.col("longitudinal_acceleration")
     high = LONGITUDINAL_MAX if preserve_sign else -LONGITUDINAL_MAX

@@ -38,7 +38,7 @@ def test_contract_check_and_reshape(spark):
     res = {(r["result_id"], r["round_number"]): r for r in fa.fantasy_asset_results(df).collect()}
     assert res[("AAA", 2)]["points_scored"] is None
     assert res[("AAA", 3)]["price"] == 10.0
-    assert res[("AAA", 3)]["price_change"] == 10.0  # repeats the price, as established
+    assert res[("AAA", 3)]["price_change"] == 10.0  # repeats the price by default
     assert res[("AAA", 2)]["race_driver_of_day_points"] == 1.0
     assert res[("AAA", 2)]["race_pit_stop_points"] is None
     assert res[("BBB", 1)]["price"] is None and res[("BBB", 1)]["asset_type"] == "Constructor"

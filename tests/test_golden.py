@@ -1,5 +1,5 @@
-"""The two golden cases of the established pipeline: raw accelerations on
-three samples, and tyre degradation slopes on eight laps."""
+"""Two golden cases: raw accelerations on three samples, and tyre
+degradation slopes on eight laps."""
 
 import datetime as dt
 import math

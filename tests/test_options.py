@@ -1,4 +1,4 @@
-"""Each established-semantics choice and its option, on rows built here."""
+"""Each default semantic choice and its option, on rows built here."""
 
 import datetime as dt
 import math
