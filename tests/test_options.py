@@ -96,3 +96,20 @@ def test_corner_and_zone_classes(spark):
         # 100 km/h is in both the slow and medium ranges; the first match wins.
         ("SLOW_CORNER", "BRAKING_ZONE"), ("SLOW_CORNER", "ACCELERATION_ZONE"), ("MEDIUM_CORNER", "LOW_LONGITUDINAL_LOAD"),
         ("FAST_CORNER", "LOW_LONGITUDINAL_LOAD"), ("STRAIGHT", "LOW_LONGITUDINAL_LOAD")]
+
+
+def test_tyre_models_do_not_depend_on_input_partitioning(spark):
+    from tests.conftest import data_dir
+    from pitlane.sources import read_table
+
+    laps = read_table(spark, data_dir("sf0.001"), "lap_timings")
+    shuffled = laps.repartition(7, "Time").sortWithinPartitions(F.rand(3))
+
+    def rows(df):
+        out = []
+        for r in df.collect():
+            out.append(tuple("nan" if isinstance(v, float) and math.isnan(v) else (round(v, 9) if isinstance(v, float) else v) for v in r))
+        return sorted(out, key=str)
+
+    for build in (lp.tyre_aging_slopes, lp.tyre_stints, lp.lap_intervals):
+        assert rows(build(laps)) == rows(build(shuffled))

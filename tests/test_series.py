@@ -109,3 +109,36 @@ def test_winsorize_flips_large_positive_longitudinal(spark):
     assert out == [(0.0, -39.0), (58.0, -58.0), (10.0, 39.0), (None, None)]
     kept = [tuple(r) for r in tm.winsorize(df, preserve_sign=True).collect()]
     assert kept[0] == (0.0, 39.0)
+
+
+def test_neighbours_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(
+        st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40), st.one_of(st.none(), st.floats(-5, 5))),
+        min_size=1, max_size=40,
+    )
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=rows_strategy, width=st.integers(1, 15), group=st.integers(1, 4),
+           before=st.integers(0, 3), after=st.integers(0, 3))
+    def check(rows, width, group, before, after):
+        data = [(k, p, i, v) for i, (k, p, v) in enumerate(rows)]
+        df = spark.createDataFrame(data, "k string, pos long, id long, v double")
+        order = [F.col("pos"), F.col("id")]
+        w = Window.partitionBy("k").orderBy(*order)
+        want = df.select(
+            "id", *[F.lag("v", i).over(w).alias(f"p{i}") for i in range(1, before + 1)],
+            *[F.lead("v", i).over(w).alias(f"n{i}") for i in range(1, after + 1)],
+            F.row_number().over(w).alias("at"),
+        ).orderBy("id").collect()
+        b = df.withColumn("bucket", F.floor(F.col("pos") / width))
+        got = with_neighbours(b, ["k"], "bucket", order, ["v"], before=before, after=after, group=group).select(
+            "id", *[F.col(prev_name("v", i)).alias(f"p{i}") for i in range(1, before + 1)],
+            *[F.col(next_name("v", i)).alias(f"n{i}") for i in range(1, after + 1)],
+            F.col("series_pos").alias("at"),
+        ).orderBy("id").collect()
+        assert got == want
+
+    check()
