@@ -75,7 +75,10 @@ def with_neighbours(
             x = x.withColumn(f"_lead_{c}_{i}", F.lead(c, i).over(w))
 
     # Per bucket: its row count and its first `after` and last `before` rows.
-    row = F.struct(F.col("_rn").alias("rn"), *[F.col(c) for c in values])
+    # Edge rows carry every input column so that this branch reads the same
+    # shuffle as the rows themselves (the shuffle then runs once).
+    carried = [*values, *[c for c in df.columns if c not in values and c not in part]]
+    row = F.struct(F.col("_rn").alias("rn"), *[F.col(c) for c in carried])
     rn, cnt = F.col("_rn"), F.col("_cnt")
     edge = x.filter((rn <= after) | (rn > cnt - before) | (rn == cnt))
     aggs = [F.max("_cnt").alias("_bcnt")]
@@ -87,9 +90,7 @@ def with_neighbours(
 
     stitched = _stitch(buckets, keys, bucket, before, after, group)
 
-    # A left join (every bucket has a row in ``stitched``) keeps the big side's
-    # plan identical in both branches, so its shuffle is computed once.
-    y = x.join(stitched, on=part, how="left")
+    y = _join_on_keys(x, stitched, part)
     out = [F.col(c) for c in df.columns]
     for i in range(1, before + 1):
         for c in values:
@@ -104,6 +105,18 @@ def with_neighbours(
     return y.select(*out)
 
 
+def _join_on_keys(rows: DataFrame, per_bucket: DataFrame, part: list[str]) -> DataFrame:
+    """Left join of the rows to one summary row per bucket on the bucket
+    keys. The keys compare null-safely, so the optimizer infers no extra
+    filter for either side and both branches keep reading one shuffle."""
+    renamed = per_bucket.select(*[F.col(c).alias(f"_k_{c}") if c in part else F.col(c) for c in per_bucket.columns])
+    cond = None
+    for c in part:
+        eq = rows[c].eqNullSafe(renamed[f"_k_{c}"])
+        cond = eq if cond is None else cond & eq
+    return rows.join(renamed, cond, "left").drop(*[f"_k_{c}" for c in part])
+
+
 def _nearest_first(arrays: Column, k: int) -> Column:
     """The last ``k`` rows of consecutive row lists, nearest (last) first."""
     return F.slice(F.reverse(F.flatten(arrays)), 1, k)
@@ -153,7 +166,7 @@ def _stitch(buckets: DataFrame, keys: list[str], bucket: str, before: int, after
         level2.append(F.slice(later, 1, after).alias("_next2"))
     outer = groups.select(*level2)
 
-    j = inner.join(outer, on=[*keys, "_group"], how="left")
+    j = _join_on_keys(inner, outer, [*keys, "_group"])
     cols = [*[F.col(k) for k in keys], F.col(bucket), (F.col("_off1") + F.col("_off2")).alias("_offset"), F.col(LEN)]
     if before:
         cols.append(F.slice(F.concat(F.col("_prev1"), F.col("_prev2")), 1, before).alias("_prev"))
@@ -213,13 +226,13 @@ def with_nearest(
         *[F.last(f"_gmax_{c}", ignorenulls=True).over(up2).alias(f"_cb2_{c}") for c in values],
         *[F.last(f"_gmin_{c}", ignorenulls=True).over(down2).alias(f"_ca2_{c}") for c in values],
     )
-    j = inner.join(outer, on=[*keys, "_group"], how="left")
+    j = _join_on_keys(inner, outer, [*keys, "_group"])
     carried = j.select(
         *part,
         *[F.coalesce(F.col(f"_cb1_{c}"), F.col(f"_cb2_{c}")).alias(f"_cb_{c}") for c in values],
         *[F.coalesce(F.col(f"_ca1_{c}"), F.col(f"_ca2_{c}")).alias(f"_ca_{c}") for c in values],
     )
-    y = x.join(carried, on=part, how="left")
+    y = _join_on_keys(x, carried, part)
     out = [F.col(c) for c in df.columns]
     for c in values:
         before = F.coalesce(F.col(f"_lb_{c}"), F.col(f"_cb_{c}"))
