@@ -63,6 +63,8 @@ def with_neighbours(
     """
     keys = list(keys)
     part = [*keys, bucket]
+    source = df
+    df = df.filter(_known(part))
     w = Window.partitionBy(*part).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -90,7 +92,9 @@ def with_neighbours(
 
     stitched = _stitch(buckets, keys, bucket, before, after, group)
 
-    y = _join_on_keys(x, stitched, part)
+    # A plain equi-join keeps the rows' hash partitioning on (series, bucket),
+    # so a shuffle join does not move them again.
+    y = x.join(stitched, on=part, how="left")
     out = [F.col(c) for c in df.columns]
     for i in range(1, before + 1):
         for c in values:
@@ -102,13 +106,31 @@ def with_neighbours(
             out.append(F.when(rn + i <= cnt, F.col(f"_lead_{c}_{i}")).otherwise(outside).alias(next_name(c, i)))
     out.append((F.col("_offset") + rn).alias(POS))
     out.append(F.col(LEN))
-    return y.select(*out)
+    result = y.select(*out)
+    return result.unionByName(_orphans(source, part, result))
+
+
+def _known(part: list[str]) -> Column:
+    cond = None
+    for c in part:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return cond
+
+
+def _orphans(source: DataFrame, part: list[str], result: DataFrame) -> DataFrame:
+    """Rows with a NULL series key or bucket belong to no series: they pass
+    through with NULL neighbour and position columns. Filtering them out of
+    both branches explicitly keeps the two branches' plans identical, so they
+    share one shuffle."""
+    extra = [f for f in result.schema.fields if f.name not in source.columns]
+    rows = source.filter(~F.coalesce(_known(part), F.lit(False)))
+    return rows.select(*source.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
 
 
 def _join_on_keys(rows: DataFrame, per_bucket: DataFrame, part: list[str]) -> DataFrame:
-    """Left join of the rows to one summary row per bucket on the bucket
-    keys. The keys compare null-safely, so the optimizer infers no extra
-    filter for either side and both branches keep reading one shuffle."""
+    """Left join of two small per-bucket tables on their keys. The keys
+    compare null-safely, so the optimizer infers no filter that would reach
+    back into the shared shuffle of the rows."""
     renamed = per_bucket.select(*[F.col(c).alias(f"_k_{c}") if c in part else F.col(c) for c in per_bucket.columns])
     cond = None
     for c in part:
@@ -194,6 +216,8 @@ def with_nearest(
     """
     keys = list(keys)
     part = [*keys, bucket]
+    source = df
+    df = df.filter(_known(part))
     asc = Window.partitionBy(*part).orderBy(F.col(position).asc()).rowsBetween(Window.unboundedPreceding, 0)
     desc = Window.partitionBy(*part).orderBy(F.col(position).desc()).rowsBetween(Window.unboundedPreceding, 0)
     x = df
@@ -232,11 +256,12 @@ def with_nearest(
         *[F.coalesce(F.col(f"_cb1_{c}"), F.col(f"_cb2_{c}")).alias(f"_cb_{c}") for c in values],
         *[F.coalesce(F.col(f"_ca1_{c}"), F.col(f"_ca2_{c}")).alias(f"_ca_{c}") for c in values],
     )
-    y = _join_on_keys(x, carried, part)
+    y = x.join(carried, on=part, how="left")
     out = [F.col(c) for c in df.columns]
     for c in values:
         before = F.coalesce(F.col(f"_lb_{c}"), F.col(f"_cb_{c}"))
         after = F.coalesce(F.col(f"_la_{c}"), F.col(f"_ca_{c}"))
         out += [before["v"].alias(f"{c}__before"), before["at"].alias(f"{c}__before_at"),
                 after["v"].alias(f"{c}__after"), after["at"].alias(f"{c}__after_at")]
-    return y.select(*out)
+    result = y.select(*out)
+    return result.unionByName(_orphans(source, part, result))

@@ -142,3 +142,12 @@ def test_neighbours_property(spark):
         assert got == want
 
     check()
+
+
+def test_rows_without_a_series_key_pass_through(spark):
+    df = spark.createDataFrame([("a", 1, 1, 1.0), ("a", 2, 2, 2.0), (None, 3, 3, 3.0)], "k string, pos long, id long, v double")
+    b = df.withColumn("bucket", F.col("pos"))
+    out = {r["id"]: r for r in with_neighbours(b, ["k"], "bucket", [F.col("pos")], ["v"], before=1).collect()}
+    assert len(out) == 3
+    assert out[2][prev_name("v", 1)] == 1.0 and out[2]["series_pos"] == 2
+    assert out[3][prev_name("v", 1)] is None and out[3]["series_pos"] is None
