@@ -71,3 +71,22 @@ def test_landing_rerun_is_idempotent(spark):
     landed = {s: pipelines.read_landed(spark, landing, s).count() for s in pipelines.SIGNALS}
     assert landed == first
     assert pipelines.land_weekend(spark, raw, landing, 1900, 1).count() == 0
+
+
+def test_signal_reader_and_materialize(spark):
+    from pyspark.sql.types import StringType
+
+    from pitlane.sources.files import materialize, read_signal
+
+    raw = data_dir("sf0.001")
+    landing = tempfile.mkdtemp(prefix="signal-")
+    season, rnd = pipelines._weekends(spark, raw)[0]
+    pipelines.land_weekend(spark, raw, landing, season, rnd)
+    laps = read_signal(spark, landing, "laps", pipelines.landed_schema("laps"), casts={"Deleted": "string"})
+    assert laps.schema["Deleted"].dataType == StringType()
+    assert laps.count() == read_table(spark, raw, "lap_timings").count()
+    view = materialize(laps.select("session_id", "Driver"), "landed_laps_view", "view")
+    assert view["rows"] == laps.count() and view["columns"][0] == ("session_id", "bigint")
+    table = materialize(laps.select("session_id"), "landed_laps_table", "table", os.path.join(landing, "t"))
+    assert table["rows"] == view["rows"]
+    assert spark.table("landed_laps_view").count() == view["rows"]
