@@ -51,6 +51,7 @@ def with_neighbours(
     before: int = 0,
     after: int = 0,
     group: int = GROUP,
+    keyed: bool = False,
 ) -> DataFrame:
     """Add each row's neighbours within its series.
 
@@ -59,7 +60,9 @@ def with_neighbours(
     slices of it), and ``order`` the total order of rows. For every column in
     ``values`` the result gains ``{c}__prev{i}`` (i = 1..before) and
     ``{c}__next{i}`` (i = 1..after), NULL where the series has no such row,
-    plus ``series_pos`` (1-based position) and ``series_len``.
+    plus ``series_pos`` (1-based position) and ``series_len``. Rows with a
+    NULL key or bucket pass through with NULL neighbours; a caller whose rows
+    all have them can say ``keyed=True`` to skip that extra read.
     """
     keys = list(keys)
     part = [*keys, bucket]
@@ -107,6 +110,8 @@ def with_neighbours(
     out.append((F.col("_offset") + rn).alias(POS))
     out.append(F.col(LEN))
     result = y.select(*out)
+    if keyed:
+        return result
     return result.unionByName(_orphans(source, part, result))
 
 

@@ -195,13 +195,15 @@ def _savgol(c: str) -> Column:
 SMOOTHED = ["lateral_acceleration", "longitudinal_acceleration"]
 
 
-def savgol_smooth(df: DataFrame, columns: list[str] = SMOOTHED, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+def savgol_smooth(
+    df: DataFrame, columns: list[str] = SMOOTHED, bucket_ns: int = DEFAULT_BUCKET_NS, keyed: bool = False,
+) -> DataFrame:
     """5-point cubic Savitzky-Golay smoothing of ``columns`` along each car's
     series, by row position (time spacing is ignored). The first and last two
     rows take the fit through the first or last five rows; series shorter
     than five rows pass through unchanged."""
     b = df if BUCKET in df.columns else with_time_bucket(df, bucket_ns)
-    x = with_neighbours(b, SERIES, BUCKET, series_order(b), columns, before=4, after=4)
+    x = with_neighbours(b, SERIES, BUCKET, series_order(b), columns, before=4, after=4, keyed=keyed)
     smoothed = {c: _savgol(c).alias(c) for c in columns}
     return x.select(*[smoothed.get(c, F.col(c)) for c in df.columns])
 
@@ -247,7 +249,9 @@ def enrich(
         x = x.checkpoint()
     x = drop_outliers(_with_raw_accelerations(x, metres_per_unit))
     x = x.select(*[c for c in ENRICHED_COLUMNS if c in x.columns], BUCKET)
-    smoothed = savgol_smooth(x, bucket_ns=bucket_ns)
+    # Every kept sample has a series key: a keyless sample gets no lags, so
+    # its accelerations are NULL and the plausibility filter drops it.
+    smoothed = savgol_smooth(x, bucket_ns=bucket_ns, keyed=True)
     out = winsorize(smoothed, preserve_sign=preserve_sign)
     return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns])
 
