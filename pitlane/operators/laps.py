@@ -325,8 +325,15 @@ def _second_bucket(ts: Column, width: int) -> Column:
     return F.floor(F.timestamp_diff("SECOND", epoch, ts) / F.lit(width)).cast("bigint")
 
 
-def attach_laps(samples: DataFrame, laps: DataFrame, bucket_seconds: int = LAP_JOIN_BUCKET_SECONDS) -> DataFrame:
-    """Each sample with the lap whose validity interval holds its timestamp:
+def attach_laps(
+    samples: DataFrame,
+    laps: DataFrame,
+    bucket_seconds: int = LAP_JOIN_BUCKET_SECONDS,
+    time_col: str = "Date",
+    keep: tuple[str, ...] = ("SessionTime", "Date", "Speed"),
+) -> DataFrame:
+    """Each sample with the lap whose validity interval holds its timestamp
+    (``time_col``, the raw ``Date`` by default):
     ``lap_start_timestamp <= Date < end``, where the end is the next lap's
     start, or for a driver's last lap its start plus its lap time. Samples in
     no lap keep NULL lap columns; a sample inside two overlapping intervals
@@ -351,27 +358,30 @@ def attach_laps(samples: DataFrame, laps: DataFrame, bucket_seconds: int = LAP_J
         F.explode(F.sequence(_second_bucket(F.col("lap_start_timestamp"), bucket_seconds),
                              _second_bucket(F.col("lap_end_timestamp"), bucket_seconds))),
     )
-    s = samples.withColumn("_bucket", _second_bucket(F.col("Date"), bucket_seconds))
+    s = samples.withColumn("_bucket", _second_bucket(F.col(time_col), bucket_seconds))
     cond = (
         (s["session_id"] == spread["session_id"]) & (s["car_number"] == spread["_car"]) & (s["_bucket"] == spread["_bucket"])
-        & (s["Date"] >= spread["lap_start_timestamp"]) & (s["Date"] < spread["lap_end_timestamp"])
+        & (s[time_col] >= spread["lap_start_timestamp"]) & (s[time_col] < spread["lap_end_timestamp"])
     )
     j = s.join(spread, cond, "left")
     return j.select(
-        s["session_id"], "car_number", "SessionTime", "Date", "Speed", "lap_number", "lap_start_timestamp",
+        s["session_id"], s["car_number"], *[s[c] for c in keep], "lap_number", "lap_start_timestamp",
         "lap_end_timestamp",
     )
 
 
-# Brute-force reference: every sample against every interval of its car.
-TELEMETRY_LAP_POSITIONS_SQL = f"""
-WITH li AS (
+# Each lap's validity interval, as the brute-force range joins below use it.
+LAP_VALIDITY_SQL = """
   SELECT session_id, DriverNumber, LapNumber AS lap_number, LapStartDate AS lap_start_timestamp,
     coalesce(lead(LapStartDate) OVER (PARTITION BY session_id, Driver ORDER BY LapNumber ASC NULLS FIRST,
       Time ASC NULLS FIRST, LapStartDate ASC NULLS FIRST, LapTime ASC NULLS FIRST, Stint ASC NULLS FIRST,
       TyreLife ASC NULLS FIRST), LapStartDate + to_microseconds(CAST(trunc(LapTime / 1000) AS BIGINT))) AS lap_end_timestamp
   FROM lap_timings
-)
+"""
+
+# Brute-force reference: every sample against every interval of its car.
+TELEMETRY_LAP_POSITIONS_SQL = f"""
+WITH li AS ({LAP_VALIDITY_SQL})
 SELECT t.session_id, t.car_number, t.SessionTime, t.Date, t.Speed, li.lap_number, li.lap_start_timestamp,
   li.lap_end_timestamp
 FROM telemetry_samples t

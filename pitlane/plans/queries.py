@@ -239,6 +239,11 @@ def car_zone_profile(spark: SparkSession, root: str) -> DataFrame:
     return pf.car_zone_profile(fact_accelerations(spark, root))
 
 
+def lap_zone_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The car zone profile broken down by lap (see :func:`pitlane.operators.performance.lap_zone_profile`)."""
+    return pf.lap_zone_profile(fact_accelerations(spark, root), _t(spark, root, "lap_timings"))
+
+
 # --- fantasy ---------------------------------------------------------------------
 
 def fantasy_asset_results(spark: SparkSession, root: str) -> DataFrame:
