@@ -62,12 +62,13 @@ def lap_gap_to_best(laps: DataFrame) -> DataFrame:
     )
 
 
-def least_squares_slope(x: Column, y: Column, complete_cases: bool = False) -> tuple[Column, ...]:
+def least_squares_slope(x: Column, y: Column, complete_cases: bool = False, prefix: str = "_") -> tuple[Column, ...]:
     """Aggregates whose combination is the slope of y on x.
 
     ``n`` counts every row, including rows with a NULL x or y, while each sum
     skips its own NULLs (the warehouse's definition); ``complete_cases``
-    restricts all of them to rows where both are known.
+    restricts all of them to rows where both are known. ``prefix`` names the
+    sums, so several slopes can share one aggregate.
     """
     if complete_cases:
         both = x.isNotNull() & y.isNotNull()
@@ -77,14 +78,15 @@ def least_squares_slope(x: Column, y: Column, complete_cases: bool = False) -> t
     else:
         n = F.count(F.lit(1))
     return (
-        n.alias("_n"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
-        F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"),
+        n.alias(f"{prefix}n"), F.sum(x).alias(f"{prefix}sx"), F.sum(y).alias(f"{prefix}sy"),
+        F.sum(x * y).alias(f"{prefix}sxy"), F.sum(x * x).alias(f"{prefix}sxx"),
     )
 
 
-def slope_from_sums() -> Column:
-    n = F.col("_n").cast("double")
-    return ieee_divide(n * F.col("_sxy") - F.col("_sx") * F.col("_sy"), n * F.col("_sxx") - F.col("_sx") * F.col("_sx"))
+def slope_from_sums(prefix: str = "_") -> Column:
+    n = F.col(f"{prefix}n").cast("double")
+    sx, sy, sxy, sxx = (F.col(f"{prefix}{c}") for c in ("sx", "sy", "sxy", "sxx"))
+    return ieee_divide(n * sxy - sx * sy, n * sxx - sx * sx)
 
 
 def tyre_aging_slopes(laps: DataFrame, complete_cases: bool = False) -> DataFrame:

@@ -244,6 +244,11 @@ def lap_zone_profile(spark: SparkSession, root: str) -> DataFrame:
     return pf.lap_zone_profile(fact_accelerations(spark, root), _t(spark, root, "lap_timings"))
 
 
+def stint_zone_trends(spark: SparkSession, root: str) -> DataFrame:
+    """How each lap measure drifts with tyre age within a stint (see :func:`pitlane.operators.performance.stint_zone_trends`)."""
+    return pf.stint_zone_trends(lap_zone_profile(spark, root), _t(spark, root, "lap_timings"))
+
+
 # --- fantasy ---------------------------------------------------------------------
 
 def fantasy_asset_results(spark: SparkSession, root: str) -> DataFrame:

@@ -72,6 +72,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_accelerations": pf.FACT_ACCELERATIONS_SQL,
     "car_zone_profile": pf.CAR_ZONE_PROFILE_SQL,
     "lap_zone_profile": pf.LAP_ZONE_PROFILE_SQL,
+    "stint_zone_trends": pf.STINT_ZONE_TRENDS_SQL,
     "driver_session_performance": pf.DRIVER_SESSION_PERFORMANCE_SQL,
     "constructor_event_means": pf.CONSTRUCTOR_EVENT_MEANS_SQL,
     "constructor_event_performance": pf.CONSTRUCTOR_EVENT_PERFORMANCE_SQL,
