@@ -33,6 +33,16 @@ def test_scan_pruning_and_pushdown(spark):
 def test_no_single_partition_exchange(spark):
     root = data_dir("sf0.001")
     for name in ("fantasy_ranks", "constructor_event_performance", "lap_intervals", "weather_intervals",
-                 "channel_merge", "tyre_event_performance", "corner_spacing", "fantasy_season_totals"):
+                 "channel_merge", "tyre_event_performance", "corner_spacing", "fantasy_season_totals",
+                 "telemetry_lap_positions", "lap_zone_profile", "stint_zone_trends"):
         text = plan(getattr(q, name)(spark, root))
         assert "SinglePartition" not in text, name
+
+
+def test_lap_profile_plan(spark):
+    text = plan(q.lap_zone_profile(spark, data_dir("sf0.001")))
+    # the range join is an equi-join on the time bucket, never all pairs of a car
+    assert "_bucket" in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    # the lap aggregate combines rows before its shuffle
+    assert "partial_avg" in text and "PythonUDF" not in text
