@@ -53,6 +53,29 @@ def lap_gaps(laps: DataFrame) -> DataFrame:
     ).drop("_best_lap")
 
 
+SECTORS = ["Sector1Time", "Sector2Time", "Sector3Time"]
+
+
+def sector_gap_to_best(laps: DataFrame) -> DataFrame:
+    """Valid laps with each sector time's relative gap to the driver's best
+    valid time in that sector on the same compound in the session (the bests
+    may come from different laps), showing where on the lap a tyre loses
+    time. NULL when the sector time, the compound or the best is NULL, or the
+    best is 0. The bests are one partial aggregate joined back, as for the
+    lap gap."""
+    keys = ["session_id", "Driver", "Compound"]
+    v = valid_laps(laps)
+    best = v.groupBy(*keys).agg(*[F.min(c).alias(f"_best_{c}") for c in SECTORS])
+    j = _join_back(v, best, keys)
+    return j.select(
+        "session_id", "event_id",
+        F.col("Driver").alias("driver_code"), F.col("Compound").alias("tyre_compound"),
+        F.col("LapNumber").alias("lap_number"), F.col("TyreLife").alias("tyre_age_laps"),
+        *[(safe_divide(F.col(c), F.col(f"_best_{c}")) - F.lit(1.0)).alias(f"sector{i}_pct_away_from_best")
+          for i, c in enumerate(SECTORS, start=1)],
+    )
+
+
 def lap_gap_to_best(laps: DataFrame) -> DataFrame:
     return lap_gaps(laps).select(
         "session_id", "event_id",
@@ -235,6 +258,18 @@ SELECT session_id, event_id, Driver AS driver_code, Compound AS tyre_compound,
 FROM ({_GAPS})
 """
 
+SECTOR_GAP_TO_BEST_SQL = f"""
+SELECT v.session_id, v.event_id, v.Driver AS driver_code, v.Compound AS tyre_compound,
+  v.LapNumber AS lap_number, v.TyreLife AS tyre_age_laps,
+  CASE WHEN b.b1 = 0 THEN NULL ELSE v.Sector1Time / b.b1 END - 1.0 AS sector1_pct_away_from_best,
+  CASE WHEN b.b2 = 0 THEN NULL ELSE v.Sector2Time / b.b2 END - 1.0 AS sector2_pct_away_from_best,
+  CASE WHEN b.b3 = 0 THEN NULL ELSE v.Sector3Time / b.b3 END - 1.0 AS sector3_pct_away_from_best
+FROM ({_VALID}) v
+LEFT JOIN (SELECT session_id, Driver, Compound, min(Sector1Time) AS b1, min(Sector2Time) AS b2,
+             min(Sector3Time) AS b3 FROM ({_VALID}) GROUP BY ALL) b
+  ON v.session_id = b.session_id AND v.Driver = b.Driver AND v.Compound = b.Compound
+"""
+
 TYRE_AGING_SLOPES_SQL = f"""
 WITH s AS (
   SELECT session_id, event_id, Team, Driver, Compound, count(*)::DOUBLE AS n,

@@ -139,6 +139,11 @@ def lap_gap_to_best(spark: SparkSession, root: str) -> DataFrame:
     return lp.lap_gap_to_best(_t(spark, root, "lap_timings"))
 
 
+def sector_gap_to_best(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid lap's sector times against the driver's best sectors on the compound."""
+    return lp.sector_gap_to_best(_t(spark, root, "lap_timings"))
+
+
 def tyre_aging_slopes(spark: SparkSession, root: str) -> DataFrame:
     return lp.tyre_aging_slopes(_t(spark, root, "lap_timings"))
 

@@ -33,6 +33,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stg_results": rs.STG_RESULTS_SQL,
     "valid_laps": lp.VALID_LAPS_SQL,
     "lap_gap_to_best": lp.LAP_GAP_TO_BEST_SQL,
+    "sector_gap_to_best": lp.SECTOR_GAP_TO_BEST_SQL,
     "tyre_aging_slopes": lp.TYRE_AGING_SLOPES_SQL,
     "tyre_stints": lp.TYRE_STINTS_SQL,
     "stint_gap_to_best": lp.STINT_GAP_TO_BEST_SQL,
