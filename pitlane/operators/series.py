@@ -225,12 +225,11 @@ def with_nearest(
     df = df.filter(_known(part))
     asc = Window.partitionBy(*part).orderBy(F.col(position).asc()).rowsBetween(Window.unboundedPreceding, 0)
     desc = Window.partitionBy(*part).orderBy(F.col(position).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    x = df
-    for c in values:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col(position).alias("at"), F.col(c).alias("v")))
-        x = x.withColumn(f"_k_{c}", known)
-        x = x.withColumn(f"_lb_{c}", F.last(f"_k_{c}", ignorenulls=True).over(asc))
-        x = x.withColumn(f"_la_{c}", F.last(f"_k_{c}", ignorenulls=True).over(desc))
+    known = {c: F.struct(F.col(position).alias("at"), F.col(c).alias("v")) for c in values}
+    x = df.withColumns({f"_k_{c}": F.when(F.col(c).isNotNull(), known[c]) for c in values})
+    # All columns of one direction together: one sort and one window for each direction.
+    x = x.withColumns({f"_lb_{c}": F.last(f"_k_{c}", ignorenulls=True).over(asc) for c in values})
+    x = x.withColumns({f"_la_{c}": F.last(f"_k_{c}", ignorenulls=True).over(desc) for c in values})
     summary = x.groupBy(*part).agg(
         *[F.max(f"_k_{c}").alias(f"_bmax_{c}") for c in values],
         *[F.min(f"_k_{c}").alias(f"_bmin_{c}") for c in values],

@@ -130,9 +130,8 @@ def landed_schema(signal: str) -> StructType:
 
 
 def read_landed(spark: SparkSession, landing: str, signal: str, partition: dict | None = None) -> DataFrame:
-    """A landed signal, all partitions or one; zero-column and unreadable
-    files are skipped."""
-    return read_parquet_partitions(spark, os.path.join(landing, signal), landed_schema(signal), partition, skip_corrupt=True)
+    """A landed signal, all partitions or one; an unreadable file is an error."""
+    return read_parquet_partitions(spark, os.path.join(landing, signal), landed_schema(signal), partition)
 
 
 def race_weekend_landing(spark: SparkSession, raw: str, season: int | None = None, round_number: int | None = None) -> DataFrame:
@@ -160,7 +159,7 @@ def consolidate(spark: SparkSession, raw: str, out: str) -> DataFrame:
     its consolidated table. Returns row and column counts per signal."""
     rows = []
     for name in CONSOLIDATED:
-        df = spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", "true").parquet(os.path.join(raw, f"{name}.parquet"))
+        df = spark.read.schema(TABLES[name]).parquet(os.path.join(raw, f"{name}.parquet"))
         n = _observed_write(df, lambda d, n=name: load_table(d, os.path.join(out, n)))
         rows.append((name, n, len(df.columns)))
     return spark.createDataFrame(rows, "signal string, row_count bigint, column_count bigint")

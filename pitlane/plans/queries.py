@@ -127,6 +127,10 @@ def event_entrants(spark: SparkSession, root: str) -> DataFrame:
     return rs.event_entrants(_t(spark, root, "session_results"))
 
 
+def championship_standings(spark: SparkSession, root: str) -> DataFrame:
+    return rs.championship_standings(_t(spark, root, "session_results"), _t(spark, root, "race_meetings"))
+
+
 # --- laps and tyres ------------------------------------------------------------
 
 def valid_laps(spark: SparkSession, root: str) -> DataFrame:

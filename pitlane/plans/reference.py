@@ -60,6 +60,8 @@ REFERENCE_SQL: dict[str, str] = {
     "fantasy_contract_check": fa.FANTASY_CONTRACT_CHECK_SQL,
     "json_partition_roundtrip": rt.JSON_PARTITION_ROUNDTRIP_SQL,
     "parquet_partition_roundtrip": rt.PARQUET_PARTITION_ROUNDTRIP_SQL,
+    "drifting_signal_read": rt.DRIFTING_SIGNAL_SQL,
+    "championship_standings": rs.CHAMPIONSHIP_STANDINGS_SQL,
     "csv_lookup_read": rt.CSV_LOOKUP_READ_SQL,
     "fantasy_rounds": fa.FANTASY_ROUNDS_SQL,
     "channel_merge": ch.CHANNEL_MERGE_SQL,

@@ -18,6 +18,7 @@ from pitlane.sources.files import (
     read_csv_lookup,
     read_json_partitions,
     read_parquet_partitions,
+    read_signal,
     write_csv,
     write_json_partitions,
     write_parquet_partitions,
@@ -61,10 +62,30 @@ def parquet_partition_roundtrip(spark: SparkSession, raw: str) -> DataFrame:
     scanned back whole; rows per partition."""
     out = work_dir(spark, "laps_parquet")
     write_parquet_partitions(laps_by_weekend(spark, raw), out, ["season", "round_number"])
-    back = read_parquet_partitions(spark, out, LAPS_PARTITIONED, skip_corrupt=True)
+    back = read_parquet_partitions(spark, out, LAPS_PARTITIONED)
     return back.groupBy("season", "round_number").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def drifting_signal_read(spark: SparkSession, raw: str) -> DataFrame:
+    """Laps landed in two batches, one with ``Deleted`` as boolean and one as text,
+    and read back as one table in which it is text."""
+    out = work_dir(spark, "drifting_laps")
+    laps = read_table(spark, raw, "lap_timings")
+    flag = F.when(F.col("Deleted") == "True", True).when(F.col("Deleted") == "False", False)
+    even = F.col("session_id") % 2 == 0
+    laps.where(even).withColumn("Deleted", flag).write.parquet(f"{out}/laps/batch=flags")
+    laps.where(~even).write.parquet(f"{out}/laps/batch=text")
+    return read_signal(spark, out, "laps", LAP_TIMINGS).select("session_id", "Driver", "LapNumber", "LapTime", "Deleted")
+
+
+#: What ``drifting_signal_read`` returns (DuckDB dialect).
+DRIFTING_SIGNAL_SQL = """
+SELECT session_id, Driver, LapNumber, LapTime, CASE WHEN session_id % 2 = 1 THEN Deleted
+    WHEN Deleted = 'True' THEN 'true' WHEN Deleted = 'False' THEN 'false' END AS Deleted
+FROM lap_timings
+"""
+
+
 def csv_lookup_read(spark: SparkSession, raw: str) -> DataFrame:
     """The lookup written as one CSV file per kind (with a header) and read
     back with the declared schema."""

@@ -11,9 +11,9 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def _partition_path(path: str, values: dict[str, object]) -> str:
@@ -54,16 +54,11 @@ class _dynamic_overwrite:
 
 def read_parquet_partitions(
     spark: SparkSession, path: str, schema: StructType, partition: dict[str, object] | None = None,
-    skip_corrupt: bool = False,
 ) -> DataFrame:
     """Scan one partition or the whole partitioned table with a declared
     schema (partition columns included in ``schema`` or discovered from the
-    path). ``skip_corrupt`` skips unreadable files such as zero-column ones;
-    it is opt-in because it also hides real corruption."""
-    reader = spark.read.schema(schema).option("basePath", path)
-    if skip_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    df = reader.parquet(path)
+    path). A file that cannot be read fails the scan."""
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
     if partition:
         for k, v in partition.items():
             df = df.filter(F.col(k) == F.lit(v))
@@ -75,12 +70,18 @@ def partition_counts(spark: SparkSession, path: str, schema: StructType, keys: S
     return read_parquet_partitions(spark, path, schema).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def write_json_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Write JSON documents partitioned by ``keys`` (dynamic overwrite: only
-    the partitions present in ``df`` are replaced). Each line of a file is one
-    payload; readers also accept one JSON array per file."""
+def write_json_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> dict[tuple, int]:
+    """Write one JSON array document per partition (dynamic overwrite: only
+    the partitions present in ``df`` are replaced) and return the number of
+    payloads in each document. A partition's payloads have to fit one document."""
+    payload = F.struct(*[c for c in df.columns if c not in keys])
+    length = Observation()
+    documents = df.groupBy(*keys).agg(F.collect_list(payload).alias("payloads"))
+    lengths = F.collect_list(F.struct(*keys, F.size("payloads").alias("length")))
+    documents = documents.observe(length, lengths.alias("lengths"))
     with _dynamic_overwrite(df.sparkSession):
-        df.write.mode("overwrite").partitionBy(*keys).json(path)
+        documents.select(*keys, F.to_json("payloads")).write.mode("overwrite").partitionBy(*keys).text(path)
+    return {tuple(row[k] for k in keys): row["length"] for row in length.get["lengths"]}
 
 
 def blank_json_partition(spark: SparkSession, path: str, partition: dict[str, object]) -> None:
@@ -118,7 +119,9 @@ def read_csv_lookup(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """One CSV file with a header; text keeps its outer spaces."""
+    writer = df.coalesce(1).write.mode("overwrite").option("header", True)
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def load_table(df: DataFrame, path: str) -> None:
@@ -127,16 +130,30 @@ def load_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_signal(spark: SparkSession, root: str, signal: str, schema: StructType, casts: dict[str, str] | None = None) -> DataFrame:
-    """Every landed file of one signal over all seasons and rounds
-    (``root/<signal>/season=*/round_number=*``), read with a declared schema;
-    ``casts`` retypes drifting columns (for example a lap's ``Deleted`` flag
-    to text)."""
+def read_signal(spark: SparkSession, root: str, signal: str, schema: StructType) -> DataFrame:
+    """Every landed file of one signal (``root/<signal>/<partition folders>``) as
+    one table of the declared ``schema``, although column types differ between
+    partitions (for example a lap's ``Deleted`` flag, boolean or text).
+
+    Each partition is read with the types that its own files have, then cast.
+    Partitions whose files have no columns (an empty extract) are passed over;
+    any other file that cannot be read fails the scan.
+    """
     path = os.path.join(root, signal)
-    df = spark.read.schema(schema).option("basePath", path).option("ignoreCorruptFiles", "true").parquet(path)
-    for column, dtype in (casts or {}).items():
-        df = df.withColumn(column, F.col(column).cast(dtype))
-    return df
+    files = spark.read.schema(schema).option("basePath", path).parquet(path).inputFiles()
+    alike: dict[str, tuple[StructType, list[str]]] = {}
+    for folder in sorted({f.rpartition("/")[0] for f in files}):
+        found = spark.read.parquet(folder).schema  # reads a footer, no data
+        if found.fields:
+            alike.setdefault(found.simpleString(), (found, []))[1].append(folder)
+    base = next(iter(files), path).partition(f"/{signal}/")[0] + f"/{signal}"
+    table = spark.createDataFrame([], schema)
+    for found, folders in alike.values():
+        types = {f.name: f.dataType for f in found.fields}
+        own = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in schema.fields])
+        rows = spark.read.schema(own).option("basePath", base).parquet(*folders)
+        table = table.unionByName(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    return table
 
 
 def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> dict:

@@ -4,6 +4,7 @@ dynamic overwrite and blanking, and the lookup CSV."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitlane.plans import pipelines, roundtrips
@@ -74,19 +75,54 @@ def test_landing_rerun_is_idempotent(spark):
 
 
 def test_signal_reader_and_materialize(spark):
-    from pyspark.sql.types import StringType
-
     from pitlane.sources.files import materialize, read_signal
 
     raw = data_dir("sf0.001")
     landing = tempfile.mkdtemp(prefix="signal-")
     season, rnd = pipelines._weekends(spark, raw)[0]
     pipelines.land_weekend(spark, raw, landing, season, rnd)
-    laps = read_signal(spark, landing, "laps", pipelines.landed_schema("laps"), casts={"Deleted": "string"})
-    assert laps.schema["Deleted"].dataType == StringType()
+    laps = read_signal(spark, landing, "laps", pipelines.landed_schema("laps"))
     assert laps.count() == read_table(spark, raw, "lap_timings").count()
     view = materialize(laps.select("session_id", "Driver"), "landed_laps_view", "view")
     assert view["rows"] == laps.count() and view["columns"][0] == ("session_id", "bigint")
     table = materialize(laps.select("session_id"), "landed_laps_table", "table", os.path.join(landing, "t"))
     assert table["rows"] == view["rows"]
     assert spark.table("landed_laps_view").count() == view["rows"]
+
+
+def test_signal_keeps_drifting_types_skips_empty_files_and_fails_on_broken_ones(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from pitlane.sources.files import read_signal
+
+    root = tempfile.mkdtemp(prefix="drift-")
+    schema = "id long, Deleted string, season long"
+    schema = spark.createDataFrame([], schema).schema
+    tables = {2022: pa.table({"id": [1, 2], "Deleted": [True, None]}), 2023: pa.table({"id": [3], "Deleted": ["False"]}), 2024: pa.table({})}
+    for season, table in tables.items():
+        os.makedirs(f"{root}/laps/season={season}")
+        pq.write_table(table, f"{root}/laps/season={season}/part.parquet")
+    got = sorted(tuple(r) for r in read_signal(spark, root, "laps", schema).collect())
+    assert got == [(1, "true", 2022), (2, None, 2022), (3, "False", 2023)]
+
+    whole = open(f"{root}/laps/season=2023/part.parquet", "rb").read()
+    with open(f"{root}/laps/season=2023/part.parquet", "wb") as file:
+        file.write(whole[: len(whole) // 2])  # cut off on purpose
+    with pytest.raises(Exception):
+        read_signal(spark, root, "laps", schema).collect()
+
+
+def test_text_and_documents_survive_the_round_trip(spark):
+    from pitlane.sources.files import read_json_partitions, write_csv, write_json_partitions
+
+    out = tempfile.mkdtemp(prefix="trip-")
+    rows = [(" AB ", "name ", 1, None, None)]
+    write_csv(spark.createDataFrame(rows, LOOKUP_CSV), f"{out}/csv")
+    assert [tuple(r) for r in read_csv_lookup(spark, f"{out}/csv", LOOKUP_CSV).collect()] == rows
+
+    data = spark.createDataFrame([(2022, "a", [1.0, None]), (2022, "b", None), (2023, "a", [])], "season long, id string, points array<double>")
+    assert write_json_partitions(data, f"{out}/json", ["season"]) == {(2022,): 2, (2023,): 1}
+    assert spark.read.text(f"{out}/json").count() == 2  # one array for each season
+    back = read_json_partitions(spark, f"{out}/json", data.schema).select(*data.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, data.collect()))
