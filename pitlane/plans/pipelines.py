@@ -177,13 +177,14 @@ def weekend_keys(sessions: DataFrame, meetings: DataFrame) -> DataFrame:
     return sessions.select(F.col("id").alias("session_id"), "event_id").join(m, "event_id", "inner").drop("event_id")
 
 
-def write_enriched(enriched: DataFrame, keys: DataFrame, out: str) -> None:
+def write_enriched(enriched: DataFrame, keys: DataFrame, out: str, partition: dict | None = None) -> None:
     """Write enriched telemetry partitioned by season and round (dynamic
-    overwrite: a rerun of one weekend replaces only that partition)."""
+    overwrite: a rerun of one weekend replaces only that partition). With an
+    explicit ``partition`` that weekend is replaced even if no sample is left."""
     # Left join: samples of a session without a meeting are kept (their
     # partition values are NULL) rather than silently dropped.
     tagged = enriched.join(broadcast_if_small(keys), "session_id", "left")
-    write_parquet_partitions(tagged, out, PARTITION_KEYS)
+    write_parquet_partitions(tagged, out, PARTITION_KEYS, partition)
 
 
 ENRICHED_SCHEMA = StructType(
@@ -349,7 +350,7 @@ def enrich_landed(spark: SparkSession, landing: str, out: str, partition: dict |
     """Enrich landed telemetry (all weekends, or one) into ``out``."""
     t = read_landed(spark, landing, "telemetry", partition)
     keys = t.select("session_id", "season", "round_number").distinct()
-    write_enriched(tm.enrich(t.drop("event_id", *PARTITION_KEYS)), keys, out)
+    write_enriched(tm.enrich(t.drop("event_id", *PARTITION_KEYS)), keys, out, partition)
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -46,3 +46,8 @@ def test_lap_profile_plan(spark):
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     # the lap aggregate combines rows before its shuffle
     assert "partial_avg" in text and "PythonUDF" not in text
+
+
+def test_channel_merge_sorts_once_for_each_direction(spark):
+    text = q.channel_merge(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert text.count(" Window [") <= 8

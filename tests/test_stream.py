@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pitlane.operators import telemetry as tm
+from pitlane.plans import pipelines
 from pitlane.sources import read_table
 from pitlane.streaming import telemetry_stream as ts
 from tests.conftest import data_dir
@@ -35,3 +36,33 @@ def test_stream_with_late_samples_equals_batch(spark):
     q = ts.start(spark, source, out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
     assert ts.read_enriched(spark, out).count() == want.count()
+
+
+def test_series_without_plausible_samples_lose_their_old_rows(spark):
+    samples = read_table(spark, data_dir("sf0.001"), "telemetry_samples")
+    first = samples.where("Speed > 0").groupBy("session_id", "car_number").count().orderBy("session_id", "car_number").limit(1)
+    series = samples.join(first.drop("count"), ["session_id", "car_number"]).select(*samples.columns).limit(40)
+    series = spark.createDataFrame(series.collect(), samples.schema)
+    # Made up: a late sample just before each real one, at an impossible speed.
+    late = series.withColumns({"SessionTime": F.col("SessionTime") - 1000, "Speed": F.col("Speed") + 300})
+    out = tempfile.mkdtemp(prefix="late-")
+    run = ts._process_batch(out, 120 * 10**9)
+    run(series, 0)
+    before = ts.read_enriched(spark, out).count()
+    run(late, 1)
+    want = tm.enrich(series.unionByName(late)).count()
+    assert ts.read_enriched(spark, out).count() == want < before
+
+
+def test_weekend_without_samples_loses_its_old_rows(spark):
+    raw, base = data_dir("sf0.001"), tempfile.mkdtemp(prefix="blank-")
+    landing, out = f"{base}/landing", f"{base}/enriched"
+    season, number = pipelines._weekends(spark, raw)[0]
+    weekend = {"season": season, "round_number": number}
+    pipelines.land_weekend(spark, raw, landing, season, number)
+    pipelines.enrich_landed(spark, landing, out, weekend)
+    assert pipelines.read_enriched(spark, out).count() > 0
+    none = pipelines.read_landed(spark, landing, "telemetry").limit(0)
+    pipelines.write_parquet_partitions(none, f"{landing}/telemetry", pipelines.PARTITION_KEYS, weekend)
+    pipelines.enrich_landed(spark, landing, out, weekend)
+    assert pipelines.read_enriched(spark, out).count() == 0
