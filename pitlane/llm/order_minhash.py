@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.runs import let, word_runs
-from pitlane.llm.tables import unused_name
+from pitlane.llm.tables import unused_name, written
 
 #: Entries of a fingerprint.
 ENTRIES = 32
@@ -105,7 +105,8 @@ def with_next_row(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -
     firsts = docs.groupBy(F.col(at).alias("at")).agg(F.max(id_col).alias("first_id"))
     before = F.lag("at").over(Window.orderBy(F.desc("at")))
     wrapped = F.coalesce(before, F.min("at").over(Window.partitionBy()))
-    firsts = firsts.select(F.col("at").alias("of"), "first_id", wrapped.alias(to))
+    # Written, its size is known before the join, which then need not move the texts.
+    firsts = written(firsts.select(F.col("at").alias("of"), "first_id", wrapped.alias(to)), "range-starts")
     sent = docs.join(firsts, (F.col(at) == F.col("of")) & F.col(id_col).eqNullSafe(F.col("first_id")), "left")
     sent = sent.drop("of", "first_id")
     own = F.struct(F.col(at).alias("at"), F.lit(False).alias("guest"))
