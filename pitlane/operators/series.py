@@ -52,6 +52,7 @@ def with_neighbours(
     after: int = 0,
     group: int = GROUP,
     keyed: bool = False,
+    bucket_source: str | None = None,
 ) -> DataFrame:
     """Add each row's neighbours within its series.
 
@@ -61,8 +62,10 @@ def with_neighbours(
     ``values`` the result gains ``{c}__prev{i}`` (i = 1..before) and
     ``{c}__next{i}`` (i = 1..after), NULL where the series has no such row,
     plus ``series_pos`` (1-based position) and ``series_len``. Rows with a
-    NULL key or bucket pass through with NULL neighbours; a caller whose rows
-    all have them can say ``keyed=True`` to skip that extra read.
+    NULL key or bucket pass through with NULL neighbours; ``keyed=True`` leaves
+    them out and so skips that extra read. ``bucket_source`` names the column
+    that the bucket is computed from, NULL in the same rows: the filter of the
+    extra read then reaches the files.
     """
     keys = list(keys)
     part = [*keys, bucket]
@@ -112,7 +115,7 @@ def with_neighbours(
     result = y.select(*out)
     if keyed:
         return result
-    return result.unionByName(_orphans(source, part, result))
+    return result.unionByName(_orphans(source, [*keys, bucket_source or bucket], result))
 
 
 def _known(part: list[str]) -> Column:
@@ -128,7 +131,7 @@ def _orphans(source: DataFrame, part: list[str], result: DataFrame) -> DataFrame
     both branches explicitly keeps the two branches' plans identical, so they
     share one shuffle."""
     extra = [f for f in result.schema.fields if f.name not in source.columns]
-    rows = source.filter(~F.coalesce(_known(part), F.lit(False)))
+    rows = source.filter(~_known(part))
     return rows.select(*source.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
 
 

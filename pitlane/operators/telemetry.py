@@ -64,9 +64,11 @@ def with_time_bucket(df: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataF
     return df.withColumn(BUCKET, F.floor(F.col("SessionTime") / F.lit(bucket_ns)).cast("bigint"))
 
 
-def _lagged(df: DataFrame, values: list[str], before: int, bucket_ns: int) -> DataFrame:
+def _lagged(df: DataFrame, values: list[str], before: int, bucket_ns: int, keyed: bool = False) -> DataFrame:
     b = with_time_bucket(df, bucket_ns)
-    return with_neighbours(b, SERIES, BUCKET, series_order(b), values, before=before)
+    return with_neighbours(
+        b, SERIES, BUCKET, series_order(b), values, before=before, keyed=keyed, bucket_source="SessionTime"
+    )
 
 
 def _position_lag_columns(fill: float | None) -> list[Column]:
@@ -109,11 +111,19 @@ def turn_radius(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Co
     NULL when the points are collinear (including repeated points) or any
     coordinate is NULL.
     """
-    a = F.sqrt(F.pow(x - x1, 2) + F.pow(y - y1, 2))
-    b = F.sqrt(F.pow(x1 - x2, 2) + F.pow(y1 - y2, 2))
-    c = F.sqrt(F.pow(x - x2, 2) + F.pow(y - y2, 2))
-    cross = (x1 - x) * (y2 - y) - (y1 - y) * (x2 - x)
-    return F.when(cross != 0, a * b * c / (F.lit(2.0) * F.abs(cross)))
+
+    def radius(p: Column) -> Column:
+        a = F.sqrt(F.pow(p["x"] - p["x1"], 2) + F.pow(p["y"] - p["y1"], 2))
+        b = F.sqrt(F.pow(p["x1"] - p["x2"], 2) + F.pow(p["y1"] - p["y2"], 2))
+        c = F.sqrt(F.pow(p["x"] - p["x2"], 2) + F.pow(p["y"] - p["y2"], 2))
+        cross = (p["x1"] - p["x"]) * (p["y2"] - p["y"]) - (p["y1"] - p["y"]) * (p["x2"] - p["x"])
+        return F.when(cross != 0, a * b * c / (F.lit(2.0) * F.abs(cross)))
+
+    # A lambda variable holds the points. As plain columns, the expressions behind them
+    # would be copied into every place above once a filter on the result moves down.
+    named = {"x": x, "y": y, "x1": x1, "y1": y1, "x2": x2, "y2": y2}
+    points = F.struct(*[c.alias(n) for n, c in named.items()])
+    return F.get(F.transform(F.array(points), radius), F.lit(0))
 
 
 def lateral_acceleration(speed_kmh: Column, radius: Column, metres_per_unit: float = 10.0) -> Column:
@@ -129,13 +139,15 @@ def longitudinal_acceleration(delta_speed: Column, delta_time_ns: Column) -> Col
 
 def accelerations(
     df: DataFrame, fill: float | None = 0.0, metres_per_unit: float = 10.0,
-    bucket_ns: int = DEFAULT_BUCKET_NS,
+    bucket_ns: int = DEFAULT_BUCKET_NS, keyed: bool = False,
 ) -> DataFrame:
     """Raw lateral and longitudinal acceleration per sample, with both deltas.
 
     The position lags are used and dropped; every other input column is kept.
+    Samples without session, car or time have no accelerations; ``keyed``
+    leaves them out, which saves a read of the input.
     """
-    x = _lagged(df, ["X", "Y", "SessionTime", "Speed"], 2, bucket_ns)
+    x = _lagged(df, ["X", "Y", "SessionTime", "Speed"], 2, bucket_ns, keyed)
     x = x.select(*x.columns, *_position_lag_columns(fill), *_delta_columns())
     return _with_raw_accelerations(x, metres_per_unit).select(
         *df.columns, "delta_time", "delta_speed", "lateral_acceleration", "longitudinal_acceleration"
@@ -166,6 +178,19 @@ def drop_outliers(df: DataFrame) -> DataFrame:
     return df.filter(plausible(F.col("lateral_acceleration"), F.col("longitudinal_acceleration")))
 
 
+def plausible_samples(
+    telemetry: DataFrame, fill: float | None = 0.0, metres_per_unit: float = 10.0, bucket_ns: int = DEFAULT_BUCKET_NS,
+) -> DataFrame:
+    """Samples with plausible raw accelerations, written once to the shared
+    checkpoint folder (``spark.checkpoint.dir``): the smoothing pass reads its
+    input more than once, and would compute the lags again each time.
+    """
+    shared_dir(telemetry.sparkSession)
+    # A sample without a series key has no accelerations and would be dropped here.
+    x = drop_outliers(accelerations(telemetry, fill, metres_per_unit, bucket_ns, keyed=True))
+    return with_time_bucket(x, bucket_ns).checkpoint()
+
+
 def _weighted(weights: tuple[int, ...], values: list[Column]) -> Column:
     total = None
     for w, v in zip(weights, values):
@@ -225,34 +250,17 @@ def winsorize(df: DataFrame, preserve_sign: bool = False) -> DataFrame:
 
 def enrich(
     telemetry: DataFrame, fill: float | None = 0.0, metres_per_unit: float = 10.0,
-    preserve_sign: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS, checkpoint: bool = True,
+    preserve_sign: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS,
 ) -> DataFrame:
     """Merged car samples -> enriched samples with smoothed accelerations.
 
     Drops ``Time``; lags, deltas and raw accelerations are computed on every
     sample, implausible samples are dropped, and smoothing and clamping see
-    only the kept samples. Each pass shuffles the samples once. With
-    ``checkpoint`` the lagged samples are written once to the shared
-    checkpoint folder (``spark.checkpoint.dir``), so the smoothing pass, which
-    reads them twice, does not recompute the lag pass.
+    only the kept samples. Each pass shuffles the samples once, and the
+    input is read once.
     """
-    cols = [c for c in telemetry.columns if c != "Time"]
-    b = with_time_bucket(telemetry, bucket_ns)
-    x = with_neighbours(b, SERIES, BUCKET, series_order(b), ["X", "Y", "SessionTime", "Speed"], before=2)
-    x = x.select(*cols, BUCKET, *_position_lag_columns(fill), *_delta_columns())
-    if checkpoint:
-        # A reliable checkpoint of the lagged samples: the acceleration maths
-        # then runs over plain columns, and the smoothing pass, which reads
-        # the kept samples twice (rows and bucket edges), does not recompute
-        # the lag pass.
-        shared_dir(x.sparkSession)
-        x = x.checkpoint()
-    x = drop_outliers(_with_raw_accelerations(x, metres_per_unit))
-    x = x.select(*[c for c in ENRICHED_COLUMNS if c in x.columns], BUCKET)
-    # Every kept sample has a series key: a keyless sample gets no lags, so
-    # its accelerations are NULL and the plausibility filter drops it.
-    smoothed = savgol_smooth(x, bucket_ns=bucket_ns, keyed=True)
-    out = winsorize(smoothed, preserve_sign=preserve_sign)
+    kept = plausible_samples(telemetry.drop("Time"), fill, metres_per_unit, bucket_ns)
+    out = winsorize(savgol_smooth(kept, bucket_ns=bucket_ns, keyed=True), preserve_sign=preserve_sign)
     return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns])
 
 

@@ -21,7 +21,7 @@ from pitlane.operators import performance as pf
 from pitlane.operators import results as rs
 from pitlane.operators import sessions as ss
 from pitlane.operators import telemetry as tm
-from pitlane.operators.quality import Check, quality_report
+from pitlane.operators.quality import Check, quality_report, warn_failures
 from pitlane.plans import queries as q
 from pitlane.plans.joins import broadcast_if_small
 from pitlane.schemas import TABLES
@@ -307,6 +307,38 @@ def warehouse_build(spark: SparkSession, raw: str) -> DataFrame:
     return report
 
 
+def publish_table(model: DataFrame, name: str, parents: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write a gold or mart model to ``path``, run the checks declared for it on
+    the written rows and return them. A failing check logs a warning; the table
+    stays. ``parents`` holds the models that relationship checks look up."""
+    load_table(model, path)
+    table = model.sparkSession.read.parquet(path)
+    checks = [c for c in declared_checks() if c.model == name]
+    warn_failures(quality_report({**parents, name: table}, checks).collect())
+    return table
+
+
+def driver_session_performance(spark: SparkSession, raw: str) -> DataFrame:
+    """The written and checked table of loads and top speed per driver and session."""
+    parents = {"dim_assets": q.dim_assets(spark, raw), "dim_events": q.dim_events(spark, raw), "dim_sessions": q.dim_sessions(spark, raw)}
+    model = q.driver_session_performance(spark, raw)
+    return publish_table(model, "driver_session_performance", parents, work_dir(spark, "driver_session_performance"))
+
+
+def tyre_event_performance(spark: SparkSession, raw: str) -> DataFrame:
+    """The written and checked table of tyre degradation per meeting and compound."""
+    model = q.tyre_event_performance(spark, raw)
+    parents = {"dim_events": q.dim_events(spark, raw)}
+    return publish_table(model, "tyre_event_performance", parents, work_dir(spark, "tyre_event_performance"))
+
+
+def constructor_event_performance(spark: SparkSession, raw: str) -> DataFrame:
+    """The written and checked mart of constructor scores per meeting."""
+    model = q.constructor_event_performance(spark, raw)
+    parents = {"dim_events": q.dim_events(spark, raw)}
+    return publish_table(model, "constructor_event_performance", parents, work_dir(spark, "constructor_event_performance"))
+
+
 def quality_report_query(spark: SparkSession, raw: str) -> DataFrame:
     """Counts of failing rows per declared check over freshly built models.
     The enriched telemetry is checkpointed once so the three models that read

@@ -185,20 +185,28 @@ def stg_laps(spark: SparkSession, root: str) -> DataFrame:
 
 # --- telemetry -----------------------------------------------------------------
 
+def _motion(spark: SparkSession, root: str) -> DataFrame:
+    """The columns that order a car's samples and give its accelerations. Samples
+    that agree in all of them are interchangeable, so no other column is moved."""
+    return _t(spark, root, "telemetry_samples").select(
+        "session_id", "car_number", "SessionTime", "Date", "Source", "X", "Y", "Speed"
+    )
+
+
 def position_lags(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root, "telemetry_samples")
+    t = _motion(spark, root)
     return tm.position_lags(t).select(
         "session_id", "car_number", "SessionTime", "X", "Y", "x_prev_1", "y_prev_1", "x_prev_2", "y_prev_2"
     )
 
 
 def sample_deltas(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root, "telemetry_samples")
+    t = _motion(spark, root)
     return tm.sample_deltas(t).select("session_id", "car_number", "SessionTime", "Speed", "delta_time", "delta_speed")
 
 
 def telemetry_accelerations(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root, "telemetry_samples")
+    t = _motion(spark, root)
     return tm.accelerations(t).select(
         "session_id", "car_number", "SessionTime", "Speed", "delta_time", "delta_speed",
         "lateral_acceleration", "longitudinal_acceleration",
@@ -206,25 +214,23 @@ def telemetry_accelerations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def acceleration_outlier_filter(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root, "telemetry_samples")
-    return tm.drop_outliers(tm.accelerations(t)).select(
+    return tm.drop_outliers(tm.accelerations(_motion(spark, root), keyed=True)).select(
         "session_id", "car_number", "SessionTime", "lateral_acceleration", "longitudinal_acceleration"
     )
 
 
-def _kept(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root, "telemetry_samples")
-    return tm.drop_outliers(tm.accelerations(t))
+def _smoothed(spark: SparkSession, root: str) -> DataFrame:
+    return tm.savgol_smooth(tm.plausible_samples(_motion(spark, root)), keyed=True)
 
 
 def savgol_smoothing(spark: SparkSession, root: str) -> DataFrame:
-    return tm.savgol_smooth(_kept(spark, root)).select(
+    return _smoothed(spark, root).select(
         "session_id", "car_number", "SessionTime", "lateral_acceleration", "longitudinal_acceleration"
     )
 
 
 def acceleration_winsorize(spark: SparkSession, root: str) -> DataFrame:
-    return tm.winsorize(tm.savgol_smooth(_kept(spark, root))).select(
+    return tm.winsorize(_smoothed(spark, root)).select(
         "session_id", "car_number", "SessionTime", "lateral_acceleration", "longitudinal_acceleration"
     )
 
