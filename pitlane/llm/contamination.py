@@ -22,7 +22,6 @@ def _sketches(items: DataFrame, size: int, least: float) -> DataFrame:
     at least one hash of its sketch.
     """
     hashes = word_runs(F.col("words"), size, F.xxhash64)
-    hashes = word_runs(F.col("words"), size, F.xxhash64)
     hashes = items.select("item", F.array_sort(F.array_distinct(hashes)).alias("hashes"))
     left_out = F.floor((1 - least) * F.size("hashes") + 1e-9).cast("int")
     return hashes.select("item", F.explode(F.slice("hashes", F.lit(1), left_out + 1)).alias("hash"))
