@@ -83,6 +83,18 @@ def _model(words: list, runs: list) -> LanguageModel:
     return LanguageModel(languages, index[0], index[1], table)
 
 
+class LongestRuns(dict):
+    """The table row of the longest known run that some characters start with."""
+
+    def __init__(self, model: LanguageModel):
+        self.runs, self.none = model.runs, len(model.table) - 1
+
+    def __missing__(self, characters: str) -> int:
+        shorter = (characters[:k] for k in range(len(characters), 0, -1))
+        self[characters] = row = next((self.runs[r] for r in shorter if r in self.runs), self.none)
+        return row
+
+
 class LanguageScorer:
     """Scores texts in one worker; remembers up to ``memory`` unseen words."""
 
@@ -92,23 +104,23 @@ class LanguageScorer:
 
     def _forget(self) -> None:
         self.rows = dict(self.model.words)
+        self.longest = LongestRuns(self.model)
         self.table = np.concatenate([self.model.table, np.zeros((1024, len(self.model.languages)))])
         self.used = len(self.model.table)
 
-    def _unseen(self, word: str) -> int:
-        """The row of a word that training did not have: at each place the longest
+    def _add(self, words: list[str]) -> None:
+        """Give rows to words that training did not have: at each place the longest
         known run that starts there, averaged over the places."""
-        if self.used == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        marked, runs, last = f"<{word}>", self.model.runs, len(self.model.table) - 1
-        found = []
-        for start in range(len(marked)):
-            longest = min(LONGEST_RUN, len(marked) - start)
-            found.append(next((runs[r] for k in range(longest, 0, -1) if (r := marked[start : start + k]) in runs), last))
-        self.table[self.used] = self.model.table[found].mean(axis=0)
-        self.rows[word] = self.used
-        self.used += 1
-        return self.used - 1
+        marked = [f"<{word}>" for word in words]
+        found = [self.longest[m[i : i + LONGEST_RUN]] for m in marked for i in range(len(m))]
+        places = np.array([len(m) for m in marked])
+        sums = np.add.reduceat(self.model.table[found], np.cumsum(places) - places, axis=0)
+        end = self.used + len(words)
+        if end > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((end, self.table.shape[1]))])
+        self.table[self.used : end] = sums / places[:, None]
+        self.rows.update(zip(words, range(self.used, end)))
+        self.used = end
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall((text or "").lower())
@@ -121,7 +133,8 @@ class LanguageScorer:
             part = words[start : start + (1 << 16)]
             rows = list(map(self.rows.get, part))
             if None in rows:
-                rows = [self.rows[w] if w in self.rows else self._unseen(w) for w in part]
+                self._add(list({w for w, row in zip(part, rows) if row is None}))
+                rows = list(map(self.rows.get, part))
             total += self.table.take(rows, axis=0).sum(axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
