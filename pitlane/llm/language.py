@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.llm.tables import written
+
 #: Runs of letters; text is lower-cased first.
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_RUN = 4
@@ -53,6 +55,7 @@ def train_language_model(
         .groupBy("lang", "entry")
         .agg(F.count("*").alias("n"))
     )
+    words = written(words, "word-counts")
     run_at = f"""flatten(transform(sequence(1, {LONGEST_RUN}), k -> transform(
         sequence(1, greatest(length(entry) + 3 - k, 1)), i -> substring(concat('<', entry, '>'), i, k))))"""
     runs = words.select("lang", F.explode(F.expr(run_at)).alias("entry"), "n").groupBy("lang", "entry")
