@@ -15,34 +15,28 @@ ENTRIES = 32
 def order_fingerprint(text: Column, words: int = 3) -> Column:
     """The order MinHash fingerprint of a text (array<bigint>).
 
-    Every run of ``words`` words is hashed. Runs whose hash lies below a level set by
-    the length of the text (about 128 to 256 of them; all, in short texts and where
-    repetition leaves fewer) are numbered by occurrence and dealt by hash to 32
-    entries. The two smallest of an entry, in the order in which they stand in the
-    text, give its value. Moving, replacing or reordering text changes entries in
-    proportion. A text with fewer words is one run; null and texts without words have
-    an empty fingerprint. Equal texts have equal fingerprints.
+    Every run of ``words`` words is hashed with the number of its occurrence and dealt
+    by that hash to one of 32 entries. The two smallest of an entry, in the order in
+    which they stand in the text, give its value. Moving, replacing or reordering text
+    changes entries in proportion, whatever the length of the text. A text with fewer
+    words is one run; null and texts without words have an empty fingerprint. Equal
+    texts have equal fingerprints.
     """
     split = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    return let(word_runs(split, words, F.xxhash64), lambda runs: _entries(_numbered(_chosen(runs))))
-
-
-def _chosen(runs: Column) -> Column:
-    """The run hashes to choose from, in text order. Texts of similar length share a level."""
-    doublings = F.ceil(F.log2(F.size(runs) + F.lit(1.0))) - 8
-    level = F.when(doublings > 0, F.pow(F.lit(2.0), 64 - doublings) - 2.0**63)
-    low = let(level.cast("long"), lambda top: F.filter(runs, lambda run: run < top))
-    return let(low, lambda few: F.when(F.size(few) >= 2 * ENTRIES, few).otherwise(runs))
+    return let(word_runs(split, words, F.xxhash64), lambda runs: _entries(_numbered(runs)))
 
 
 def _numbered(runs: Column) -> Column:
     """(mark, place) of each run, where the mark is a hash of the run and its occurrence."""
+    jumps = F.transform(F.sequence(F.floor(F.log2(F.size(runs))), F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
 
-    def number(order: Column) -> Column:
+    def number(order: Column, jumps: Column) -> Column:
         def of(hashes: Column) -> Column:
             def mark(x: Column, i: Column) -> Column:
-                again = F.get(hashes, i - 1) == x["run"]
-                occurrence = F.when(again, i + 1 - F.array_position(hashes, x["run"])).otherwise(0)
+                # Equal runs are neighbours: the farthest equal one before is found by bisection.
+                equal = lambda back: F.get(hashes, i - back) == x["run"]
+                before = F.aggregate(jumps, F.lit(0), lambda n, jump: F.when(equal(n + jump), n + jump).otherwise(n))
+                occurrence = F.when(equal(F.lit(1)), before).otherwise(0)
                 return F.struct(F.xxhash64(x["run"], occurrence).alias("mark"), x["place"].alias("place"))
 
             return F.transform(order, mark)
@@ -50,7 +44,7 @@ def _numbered(runs: Column) -> Column:
         return let(F.transform(order, lambda x: x["run"]), of)
 
     placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("place")))
-    return let(F.array_sort(placed), number)
+    return let(jumps, lambda steps: let(F.sort_array(placed), lambda order: number(order, steps)))
 
 
 def _entries(marks: Column) -> Column:
@@ -71,7 +65,7 @@ def _entries(marks: Column) -> Column:
         entry = F.pmod(x["mark"], F.lit(ENTRIES))
         return F.struct(entry.alias("entry"), x["mark"].alias("mark"), x["place"].alias("place"))
 
-    found = let(F.array_sort(F.transform(marks, deal)), values)
+    found = let(F.sort_array(F.transform(marks, deal)), values)
     return F.transform(found, lambda v: v.bitwiseAND(F.lit(0xFFFFFFFF)))
 
 

@@ -79,6 +79,14 @@ def test_order_fingerprints_follow_edits(spark):
     assert {r.id: len(r.print) for r in rows.collect()}[7] == 0
 
 
+def test_order_fingerprints_of_texts_that_differ_by_a_word(spark):
+    texts = [(n, " ".join(f"w{i}" for i in range(n + 2))) for n in (255, 256, 1023, 1024, 4095, 4096)]  # n runs of 3 words
+    prints = order_fingerprint(F.col("text"))
+    longer = order_fingerprint(F.concat("text", F.lit(" more")))
+    rows = spark.createDataFrame(texts, "runs int, text string").select("runs", likeness(prints, longer).alias("near"))
+    assert {r.runs: r.near > 0.9 for r in rows.collect()} == {n: True for n, _ in texts}
+
+
 def test_next_row_in_descending_order(spark):
     rng = random.Random(6)
     ids = rng.sample(range(-(10**12), 10**12), 150) + list(range(40))
