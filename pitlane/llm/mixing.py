@@ -11,6 +11,8 @@ from pitlane.llm.tables import unused_name, written
 
 #: Steps of the histogram that narrows down where a source's sample ends.
 STEPS = 1 << 14
+#: A sample is complete when one document more brings it this close to its words.
+CLOSE = 0.005
 
 
 def word_count(text: Column) -> Column:
@@ -60,8 +62,9 @@ def mix_sources(
     A source that has to yield r times its words takes every document floor(r) times.
     The rest comes from a Pareto order sample: documents are ranked by random odds
     divided by their inclusion odds and taken in that order until the next one would
-    pass the target; the one document that best fills the remaining gap completes the
-    sample. Random numbers are a hash of id and text: reruns agree, and rows that
+    pass the target. That one is passed over, and the search goes on behind it among
+    documents of at most half the gap, until a single document can fill the gap. So a very long document neither ends a
+    sample early nor carries it far above its target. Random numbers are a hash of id and text: reruns agree, and rows that
     repeat both are taken together. A null source is a source of its own; null and
     empty texts have size 0. Columns of ``docs`` with the names of new ones are replaced.
 
@@ -81,7 +84,7 @@ def mix_sources(
         plan, F.col(source_col).eqNullSafe(F.col(of))
     )
     rank = _rank(F.col(draw_name), F.col("part"))
-    taken = (F.col("part") > 0) & ((rank <= F.col("last")) | rank.eqNullSafe(F.col("filler")))
+    taken = (F.col("part") > 0) & _in_sample(rank, F.col(size_name))
     copies = F.col("whole") + F.coalesce(taken, F.lit(False)).cast("int")
     return joined.select(*docs.columns, size_name, "source_size", "target", copies.cast("int").alias("copies"))
 
@@ -92,38 +95,83 @@ def _rank(draw: Column, part: Column) -> Column:
     return ours / (ours + against)
 
 
+def _in_sample(rank: Column, size: Column) -> Column:
+    """Whether a document is in one of ``spans`` or among the ``fillers``.
+
+    Later spans reach further and take only smaller documents, so none needs a start.
+    """
+    spanned = F.exists("spans", lambda s: (rank <= s["last"]) & (size <= s["most"]))
+    return spanned | F.array_contains("fillers", rank)
+
+
 def _sample_ends(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole copies, inclusion probability of one more (``part``), the last
-    rank that is taken, and the rank of the document that fills the gap."""
+    """Per source: whole copies, inclusion probability of one more (``part``), and the
+    sample of that: ``spans`` (last rank, most words of a document) and ``fillers`` (ranks)."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(ratio)).withColumn("part", ratio - F.col("whole"))
-    targets = targets.withColumn("wanted", F.col("part") * F.col("source_size"))
-    of = targets.select(F.col("source").alias("of"), "part", "wanted")
-    ranked = rows.join(of, F.col("source").eqNullSafe(F.col("of"))).where("part > 0")
-    ranked = ranked.select("of", "wanted", "size", _rank(F.col("draw"), F.col("part")).alias("rank"))
-    ranked = ranked.withColumn("step", F.floor(F.col("rank") * STEPS))
-
-    steps = ranked.groupBy("of", "step").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-    so_far = F.sum("words").over(Window.partitionBy("of").orderBy("step"))
-    steps = steps.select("of", "step", "wanted", (so_far - F.col("words")).alias("before"), so_far.alias("through"))
-    last_step = steps.where("before <= wanted and through > wanted").select(
-        F.col("of").alias("in"), F.col("step").alias("at"), "before"
+    targets = written(targets.withColumn("wanted", F.col("part") * F.col("source_size")), "mix-targets")
+    ends = targets.where("part > 0").selectExpr(
+        "source as of", "part", "wanted", "wanted as gap", "wanted as most", "0D as last", "true as open",
+        "cast(array() as array<struct<last: double, most: double>>) as spans", "cast(array() as array<double>) as fillers",
     )
-    inside = ranked.join(last_step, F.col("of").eqNullSafe(F.col("in")) & (F.col("step") == F.col("at")))
-    through = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("rank"))
-    ends = inside.withColumn("through", through).groupBy("of").agg(
-        F.coalesce(F.max(F.when(F.col("through") <= F.col("wanted"), F.col("rank"))), F.min("at") / STEPS).alias("last"),
-        (F.first("wanted") - F.max(F.when(F.col("through") <= F.col("wanted"), F.col("through")).otherwise(F.col("before")))).alias("gap"),
+    # Each round at least halves the gap or comes to the end of the source.
+    while not ends.where("open").isEmpty():
+        if not ends.where("open and last < 1").isEmpty():
+            ends = written(_next_span(rows, ends), "mix-spans")
+        ends = written(_next_filler(rows, ends), "mix-fillers")
+    return targets.join(ends.select("of", "spans", "fillers"), F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "source_size", "target", "whole", "part", "spans", "fillers"
     )
-    ends = ends.select(F.col("of").alias("in"), "last", "gap")
-    off = F.abs(F.col("gap") - F.col("size"))
-    fillers = (
-        ranked.join(ends, F.col("of").eqNullSafe(F.col("in")))
-        .where((F.col("rank") > F.col("last")) & (off < F.col("gap")))
-        .groupBy("of")
-        .agg(F.min_by("rank", F.struct(off, "rank")).alias("filler"))
+
+
+def _ranked(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """The documents of sources whose sample is still open, with their rank."""
+    open_ends = ends.where("open")
+    return rows.join(open_ends, F.col("source").eqNullSafe(F.col("of"))).withColumn("rank", _rank(F.col("draw"), F.col("part")))
+
+
+def _next_span(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """``ends`` after one more span: documents behind ``last`` with at most ``most``
+    words, in rank order, up to the first that does not fit into the gap."""
+    left = _ranked(rows, ends).where((F.col("rank") > F.col("last")) & (F.col("size") <= F.col("most")))
+    left = left.select("of", "gap", "size", "rank", F.floor(F.col("rank") * STEPS).alias("step"))
+    steps = left.groupBy("of", "step").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+    steps = steps.withColumn("through", F.sum("words").over(Window.partitionBy("of").orderBy("step")))
+    cut = steps.groupBy(F.col("of").alias("in")).agg(
+        F.min(F.when(F.col("through") > F.col("gap"), F.col("step"))).alias("at"),
+        F.coalesce(F.max(F.when(F.col("through") <= F.col("gap"), F.col("through"))), F.lit(0)).alias("before"),
     )
-    ends = ends.join(fillers, F.col("in").eqNullSafe(F.col("of")), "left").select("in", "last", "filler")
-    return targets.join(ends, F.col("source").eqNullSafe(F.col("in")), "left").select(
-        "source", "source_size", "target", "whole", "part", "last", "filler"
+    cut = written(cut, "mix-steps")
+    inside = left.join(cut, F.col("of").eqNullSafe(F.col("in")) & (F.col("step") == F.col("at")))
+    through = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("rank"))
+    inside = inside.withColumn("through", through).where("through <= gap")
+    inside = inside.groupBy(F.col("of").alias("within")).agg(F.max("rank").alias("reached"), F.max("through").alias("words"))
+
+    found = ends.join(cut, F.col("of").eqNullSafe(F.col("in")), "left")
+    found = found.join(inside, F.col("of").eqNullSafe(F.col("within")), "left")
+    step_start = F.greatest(F.col("last"), F.col("at") / STEPS)
+    last = F.when(F.col("at").isNull(), 1.0).otherwise(F.coalesce("reached", step_start))
+    gap = F.col("gap") - F.coalesce("words", "before", F.lit(0))
+    spans = F.concat("spans", F.array(F.struct(last.alias("last"), F.col("most"))))
+    new = {"gap": gap, "most": gap / 2, "last": last, "open": gap > 0, "spans": spans}
+    kept = {c: F.when(F.col("open"), new[c]).otherwise(F.col(c)) if c in new else F.col(c) for c in ends.columns}
+    return found.select(*(value.alias(c) for c, value in kept.items()))
+
+
+def _next_filler(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """``ends`` with the one document more that brings each open source closest to its
+    target, if that is close or no span can follow."""
+    off = F.abs(F.col("gap") - F.col("size"))
+    best = (
+        _ranked(rows, ends)
+        .where((off < F.col("gap")) & ~_in_sample(F.col("rank"), F.col("size")))
+        .groupBy(F.col("of").alias("in"))
+        .agg(F.min(F.struct(off.alias("off"), "rank", "size")).alias("best"))
     )
+    found = ends.join(best, F.col("of").eqNullSafe(F.col("in")), "left")
+    close = CLOSE * F.col("wanted")
+    fills = F.coalesce((F.col("best.off") <= close) | (F.col("last") >= 1), F.lit(False)) & F.col("best").isNotNull()
+    gap = F.when(fills, F.col("gap") - F.col("best.size")).otherwise(F.col("gap"))
+    fillers = F.when(fills, F.concat("fillers", F.array("best.rank"))).otherwise(F.col("fillers"))
+    new = {"gap": gap, "open": F.col("open") & (gap > close) & (fills | (F.col("last") < 1)), "fillers": fillers}
+    return found.select(*(new.get(c, F.col(c)).alias(c) for c in ends.columns))

@@ -51,6 +51,17 @@ def test_targets_and_samples(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_very_long_document_leaves_the_sample_at_its_target(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join("w" * rng.randint(1, 60)), "a") for i in range(600)]
+    rows += [(5000, "v " * 9000, "a")] + [(9000 + i, "u " * 100, "b") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(6):
+        mixed = mix_sources(docs, weights=(1, 1), share=0.6, seed=seed).groupBy("source")
+        for r in mixed.agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
+            assert abs(r.taken - r.target) <= (5 if r.source == "a" else 50), (seed, r)
+
+
 def test_shards_have_no_gaps_and_grow_into_the_new_one(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit(9).alias("part"))
     docs = docs.unionByName(docs.limit(50)).unionByName(docs.limit(20).withColumn("doc_id", F.lit(None).cast("long")))
