@@ -2,7 +2,9 @@
 
 A window is compared only with windows that have the same minimiser, the smallest
 hash among the short word runs inside it. Neighbouring windows mostly share it, so
-they travel together as one packed string to the bucket of that minimiser.
+they travel together as one packed string to the bucket of that minimiser. Where very
+many windows have one minimiser, as at the edges of a common footer, each travels alone
+to the bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -21,11 +23,16 @@ BLOCK = 8 << 20
 #: Words in the runs that minimisers are chosen from.
 RUN = 4
 LEAST_BUCKETS = 1024
+#: Windows with one minimiser from which on they are dealt by their own hash.
+CROWD = 1 << 19
+#: One in so many documents is read to find such minimisers.
+COUNTED = 32
 #: Base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 STRIDE = 1 << 20
 NO_ID = (1 << 63) - 1
 
+COUNT = pa.schema([("least", pa.int64()), ("n", pa.int64())])
 PARCEL = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("starts", pa.binary()), ("data", pa.binary())])
 RANGE = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
 
@@ -149,7 +156,49 @@ def _cut(text: bytes, size: int) -> Iterator[tuple[int, bytes]]:
     yield word, text[start:]
 
 
-def _pack(pieces: list[tuple[int, int, bytes]], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Pieces (id, words before it, text) of rows (id, text), about ``BLOCK`` bytes at a time."""
+    pieces: list[tuple[int, int, bytes]] = []
+    held = 0
+    for batch in batches:
+        texts = batch.column(1).cast(pa.large_binary())
+        for key, text in zip(batch.column(0).to_pylist(), texts):
+            for before, piece in _cut(b" ".join((text.as_py() or b"").split()), size):
+                if piece.count(b" ") < size - 1:
+                    continue
+                pieces.append((NO_ID if key is None else key, before, piece))
+                held += len(piece)
+                if held >= BLOCK:
+                    yield pieces
+                    pieces, held = [], 0
+    if pieces:
+        yield pieces
+
+
+def _crowded(rows: DataFrame, size: int) -> np.ndarray:
+    """The minimisers of about ``CROWD`` or more different windows, in order.
+
+    They are estimated from a part of the documents. That decides only where windows
+    meet: equal ones have the same minimiser and so meet in any case.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _blocks(batches, size):
+            words = Words([p[2] for p in pieces])
+            at = words.windows(size)
+            first = np.unique(words.runs(size)[at], return_index=True)[1]
+            least, n = np.unique(_minimisers(words, size)[at[first]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64)), pa.array(n)], schema=COUNT)
+
+    part = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(COUNTED)) == 0)
+    counts = part.mapInArrow(count, "least long, n long").groupBy("least").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= CROWD // COUNTED).select("least").collect()
+    return np.sort(np.array([r["least"] for r in found], np.int64).view(np.uint64))
+
+
+def _pack(
+    pieces: list[tuple[int, int, bytes]], size: int, buckets: int, crowded: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Parcels for the windows of some pieces (id, words before it, text).
 
     Windows that repeat among these pieces are settled here: only the first of them
@@ -170,7 +219,9 @@ def _pack(pieces: list[tuple[int, int, bytes]], size: int, buckets: int) -> Iter
         rows.append((int(of[0]) % buckets, of.tobytes(), np.stack([start, stop]).tobytes(), None))
     least = _minimisers(words, size)[at[~repeated]]
     at, ids, places = at[~repeated], ids[~repeated], places[~repeated]
-    new = (np.diff(at) != 1) | (np.diff(least) != 0) | (np.diff(words.piece[at]) != 0)
+    alone = np.isin(least, crowded)
+    least = np.where(alone, words.runs(size)[at], least)
+    new = (np.diff(at) != 1) | (np.diff(least) != 0) | (np.diff(words.piece[at]) != 0) | alone[1:]
     first = np.flatnonzero(np.concatenate([[True], new]))[: len(at)]
     last = np.concatenate([first[1:], [len(at)]])[: len(first)] - 1
     bucket = (_mixed(least[first]) % np.uint64(buckets)).astype(np.int64)
@@ -220,26 +271,15 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, 3 * total // BLOCK)
 
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # A word takes two bytes at least, so a small corpus has no crowd.
+    crowded = _crowded(rows, size) if total >= 2 * CROWD else np.empty(0, np.uint64)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: list[tuple[int, int, bytes]] = []
-        held = 0
-        for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
-            for key, text in zip(batch.column(0).to_pylist(), texts):
-                for before, piece in _cut(b" ".join((text.as_py() or b"").split()), size):
-                    if piece.count(b" ") < size - 1:
-                        continue
-                    pieces.append((NO_ID if key is None else key, before, piece))
-                    held += len(piece)
-                    if held >= BLOCK:
-                        yield from _pack(pieces, size, buckets)
-                        pieces, held = [], 0
-        if pieces:
-            yield from _pack(pieces, size, buckets)
-
-    parcels = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        pack, "bucket long, ids binary, starts binary, data binary"
-    )
+        for pieces in _blocks(batches, size):
+            yield from _pack(pieces, size, buckets, crowded)
+
+    parcels = rows.mapInArrow(pack, "bucket long, ids binary, starts binary, data binary")
     return parcels.groupBy("bucket").applyInArrow(
         lambda table: _settle(table, size), "id long, start long, stop long"
     )

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+import zstandard
 
 from pitlane.llm import passages
 from pitlane.llm.passages import without_repeated_passages
@@ -58,3 +59,25 @@ def test_no_rows_and_rows_without_id(spark, monkeypatch):
     docs = spark.createDataFrame([(None, text), (4, text)], "doc_id long, text string")
     assert {r.id: r.n_removed for r in without_repeated_passages(docs).collect()} == {4: 0, None: 25}
     assert without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_windows_around_a_common_footer_are_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(passages, "LEAST_BUCKETS", 64)
+    monkeypatch.setattr(passages, "CROWD", 100)
+    monkeypatch.setattr(passages, "COUNTED", 1)
+    footer = " ".join(f"footer{i}" for i in range(25))
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(30)) + f" {footer}") for i in range(400)]
+    rows += [(1000 + i, rows[i][1]) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.id: (r.n_words, r.n_removed, r.kept) for r in without_repeated_passages(docs).collect()}
+    assert got == by_scan(rows, 20)
+
+    crowded = passages._crowded(docs, 20)
+    assert len(crowded)
+
+    def fullest(crowded):
+        pieces = [(key, 0, text.encode()) for key, text in rows]
+        parcels = [p for b in passages._pack(pieces, 20, 64, crowded) for p in b.to_pylist() if p["data"]]
+        return max(len(zstandard.ZstdDecompressor().decompress(p["data"]).split()) for p in parcels)
+
+    assert fullest(crowded) < fullest(crowded[:0]) / 2
