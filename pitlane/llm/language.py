@@ -36,19 +36,26 @@ def train_language_model(
     lang_col: str = "lang",
     max_documents: int = 20_000,
     max_entries: int = 30_000,
+    least_documents: int = 200,
 ) -> LanguageModel:
     """Count words and character runs per language in labelled documents.
 
-    About ``max_documents`` documents are used, chosen by a hash of their text;
-    the model keeps the ``max_entries`` most frequent words and runs of each
+    About ``max_documents`` documents are used, chosen by a hash of their text. All
+    languages have the same limit, which is as high as that allows but never below
+    ``least_documents``; a language with fewer documents is used whole, so rare ones
+    are learned from a corpus of any size. The model keeps the ``max_entries`` most frequent words and runs of each
     language, which bounds what reaches the driver and the workers. Rows with a
     null text or language are left out; without any row the model knows no
     language and every prediction is ``und``.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    share = max_documents / max(rows.count(), 1)
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    limit = max(_common_limit(list(sizes.values()), max_documents), least_documents)
+    below = [(lang, int(min(limit / n, 1) * (1 << 20)) + 1) for lang, n in sizes.items()]
+    shares = labelled.sparkSession.createDataFrame(below, "of string, below long")
+    rows = rows.join(F.broadcast(shares), F.col("lang") == F.col("of"))
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("below"))
     words = (
         rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
         .where("entry != ''")
@@ -68,6 +75,17 @@ def train_language_model(
     return _model(*tables)
 
 
+def _common_limit(sizes: list[int], total: int) -> float:
+    """The limit for each size at which the sizes, so cut, add up to ``total``; the
+    largest size if they never exceed it."""
+    left = total
+    for k, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - k) > left:
+            return left / (len(sizes) - k)
+        left -= size
+    return max(sizes, default=0)
+
+
 def _model(words: list, runs: list) -> LanguageModel:
     languages = sorted({r["lang"] for r in words})
     column = {lang: k for k, lang in enumerate(languages)}

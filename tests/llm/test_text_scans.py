@@ -43,6 +43,12 @@ def test_licence_scan(spark):
     assert [(e.licenses, e.permitted) for e in got[1].expressions] == [(["gpl-2.0", "mit"], True)]
 
 
+def test_rare_languages_are_learned_from_a_large_corpus(spark):
+    rows = [("xx", f"kalo mita {i}") for i in range(3000)] + [("yy", f"noch egal {i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert train_language_model(docs, max_documents=20, least_documents=5).languages == ["xx", "yy"]
+
+
 def test_language_of_texts_that_training_did_not_have(spark):
     rng = random.Random(1)
     syllables = {"xx": ["ka", "lo", "mi", "ta"], "yy": ["ße", "rü", "noch", "eg"], "zz": ["çao", "ê", "lo", "ion"]}
