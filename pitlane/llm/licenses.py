@@ -28,7 +28,9 @@ MORE_NOTICES = {
 }
 #: The words of an ``SPDX-License-Identifier:`` tag.
 TAG = "spdx license identifier"
-TAGGED = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)")
+TAGGED = re.compile(rb"spdx-license-identifier:[ \t*/#>\"'-]*")
+#: A parenthesis or a name in an expression, with nothing attached that would change the name.
+TOKEN = re.compile(rb"[ \t]*([()]|[a-z0-9.+:-]++(?![\w\x80-\xff]|/[a-z0-9]))")
 PERMISSIVE = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc-by-4.0", "cc0-1.0", "unlicense"})
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 #: Bytes that are no part of a word become spaces; bytes from 0x80 on are.
@@ -71,6 +73,31 @@ def postfix(expression: str) -> list[str] | None:
     return out + waiting[::-1]
 
 
+def leading_expression(text: bytes, start: int = 0) -> str:
+    """The longest well-formed licence expression from ``start`` on in a lower-case
+    text, within its line; empty if there is none. What follows it is ignored."""
+    end, depth, operand_next, at = start, 0, True, start
+    while match := TOKEN.match(text, at):
+        token, at = match[1].decode(), match.end()
+        name = token.rstrip(".:-")  # the end of a sentence is no part of a name
+        if token == "(" and operand_next:
+            depth += 1
+        elif token == ")" and not operand_next and depth:
+            depth -= 1
+        elif token in PRECEDENCE and not operand_next:
+            operand_next = True
+        elif name and name not in PRECEDENCE and token not in "()" and operand_next:
+            operand_next = False
+            at -= len(token) - len(name)
+        else:
+            break
+        if not operand_next and not depth:
+            end = at
+        if name != token:
+            break
+    return text[start:end].decode().strip()
+
+
 def permits(steps: list[str], allowed: frozenset[str]) -> bool:
     """Whether a postfix licence expression can be met with ``allowed`` licences. An
     exception (``with``) only widens what its licence grants."""
@@ -105,7 +132,7 @@ def _scan(text: bytes | None, automaton: ahocorasick.Automaton, allowed: frozens
         if phrase != TAG:
             notices.append({"phrase": phrase, "label": label, "word": word})
     for match in TAGGED.finditer(lowered) if tagged else ():
-        expression = match[1].decode("utf-8", "replace").strip(" \t*/#->\"'")
+        expression = leading_expression(lowered, match.end())
         if steps := postfix(expression):
             names = sorted({s for s in steps if s not in PRECEDENCE})
             expressions.append({"expression": expression, "licenses": names, "permitted": permits(steps, allowed)})

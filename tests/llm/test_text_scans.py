@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.contamination import contained_items, without_items
 from pitlane.llm.language import in_known_language, predicted_language, train_language_model
-from pitlane.llm.licenses import license_scan, permits, postfix
+from pitlane.llm.licenses import leading_expression, license_scan, permits, postfix
 
 
 def test_licence_expressions():
@@ -43,6 +43,23 @@ def test_licence_scan(spark):
     assert [(e.licenses, e.permitted) for e in got[1].expressions] == [(["gpl-2.0", "mit"], True)]
 
 
+def test_licence_expression_in_joined_lines(spark):
+    for text, want in {
+        b"mit copyright 2020 someone": "mit",
+        b"(gpl-2.0 or mit) and isc. all rights": "(gpl-2.0 or mit) and isc",
+        b"apache-2.0 with llvm-exception */ int main()": "apache-2.0 with llvm-exception",
+        b"mit or\nisc": "mit",
+        b"mit) or isc": "mit",
+        b"(mit copyright": "",
+        b"mit_like": "",
+        b"": "",
+    }.items():
+        assert leading_expression(text) == want
+    text = "SPDX-License-Identifier: MIT Copyright 2020 // SPDX-License-Identifier: GPL-2.0 int main"
+    rows = spark.createDataFrame([(text,)], "text string").select(license_scan(F.col("text")).alias("s"))
+    assert [(e.licenses, e.permitted) for e in rows.first().s.expressions] == [(["mit"], True), (["gpl-2.0"], False)]
+
+
 def test_rare_languages_are_learned_from_a_large_corpus(spark):
     rows = [("xx", f"kalo mita {i}") for i in range(3000)] + [("yy", f"noch egal {i}") for i in range(3)]
     docs = spark.createDataFrame(rows, "lang string, text string")
