@@ -1,4 +1,4 @@
-"""Mixing sources to target weights by Pareto order sampling."""
+"""Mixing sources to target weights by random order sampling."""
 
 from __future__ import annotations
 
@@ -60,8 +60,8 @@ def mix_sources(
     times that the mix takes each document.
 
     A source that has to yield r times its words takes every document floor(r) times.
-    The rest comes from a Pareto order sample: documents are ranked by random odds
-    divided by their inclusion odds and taken in that order until the next one would
+    The rest comes from a random order sample, in which all documents of a source have
+    the same odds: they are ranked at random and taken in that order until the next one would
     pass the target. That one is passed over, and the search goes on behind it among
     documents of at most half the gap, until a single document can fill the gap. So a very long document neither ends a
     sample early nor carries it far above its target. Random numbers are a hash of id and text: reruns agree, and rows that
