@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane.llm.byte_pairs import byte_pair_codec
+from pitlane.llm.clustering import k_means
 from pitlane.llm.contamination import contained_items
+from pitlane.llm.importance import importance_ranks
 from pitlane.llm.language import predicted_language, train_language_model
 from pitlane.llm.licenses import NOTICES, license_scan
 from pitlane.llm.mixing import mix_sources
@@ -147,3 +151,43 @@ def order_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         "near_next",
     )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the twentieth drawn by it."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return importance_ranks(documents(spark, data_dir), target).withColumnRenamed("id", "doc_id")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it is from the centroid, and how far all are."""
+    found, centroids = k_means(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    inertia = [0] * len(centroids)
+    for r in found.groupBy("cluster").agg(F.sum("distance").alias("n")).collect():
+        inertia[r["cluster"]] = r["n"]
+    digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    of_cluster = lambda values, kind: F.get(F.lit(values).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        of_cluster(inertia, "long").alias("cluster_inertia"),
+        F.lit(sum(inertia)).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the token ids of every document and of the text they decode to.
+
+    ``tokenizer_dir`` holds the tokenizer files; by default TOKENIZER_DIR names it.
+    """
+    docs = documents(spark, data_dir)
+    encode, decode = byte_pair_codec(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = docs.select("doc_id", encode("text").alias("ids"))
+    return rows.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-#: How byte-level BPE vocabularies split a text before merging.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How byte-level BPE vocabularies split a text of ``PLAIN`` characters before merging:
+#: words, short endings behind an apostrophe, numbers, other signs and white space.
+NUMBER = "0-9²³¹¼½¾"
+PIECES = re.compile(
+    rf" ?[^\W_{NUMBER}]+|'(?:[stmd]|re|ve|ll)| ?[{NUMBER}]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+)
 #: Texts with other characters go to the tokenizer whole: libraries differ in what
 #: they take for a letter or a space there.
-PLAIN = regex.compile(r"[\x00-\x1B\x20-\x84\x86-ɏͰ-ͳΑ-ΡΣ-ώЀ-ҁ‐-‧‰-⁞₠-₿]*")
+PLAIN = re.compile(r"[\x00-\x1B\x20-\x84\x86-ɏͰ-ͳΑ-ΡΣ-ώЀ-ҁ‐-‧‰-⁞₠-₿]*")
 
 
 class TokenCounter:
@@ -28,36 +32,38 @@ class TokenCounter:
     """
 
     def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], memory: int = 400_000):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self.tokenizer, self.frequent, self.memory = tokenizer, frequent, memory
         self.lengths = dict(frequent)
         added: list[AddedToken] = list(tokenizer.get_added_tokens_decoder().values())
-        self.special = regex.compile("|".join(regex.escape(t.content) for t in added)) if added else None
+        self.special = re.compile("|".join(re.escape(t.content) for t in added)) if added else None
 
     def count(self, text: str) -> int:
         if PLAIN.fullmatch(text) is None:
-            return self._encode([text])[0]
+            return self.lengths_of([text])[0]
         if self.special is None or not (parts := self.special.split(text))[1:]:
             return self._plain(text)
         return len(parts) - 1 + sum(map(self._plain, parts))
 
     def _plain(self, text: str) -> int:
         total = 0
-        for pieces in _in_blocks(text):
+        for pieces in in_blocks(text):
             found = list(map(self.lengths.get, pieces))
             if None in found:
                 new = list({p for p, n in zip(pieces, found) if n is None})
                 if len(self.lengths) > len(self.frequent) + self.memory:
                     self.lengths = dict(self.frequent)
-                self.lengths.update(zip(new, self._encode(new)))
+                self.lengths.update(zip(new, self.lengths_of(new)))
                 found = [self.lengths[p] if n is None else n for p, n in zip(pieces, found)]
             total += sum(found)
         return total
 
-    def _encode(self, texts: list[str]) -> list[int]:
+    def lengths_of(self, texts: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _in_blocks(text: str, block: int = 1 << 16) -> Iterator[list[str]]:
+def in_blocks(text: str, block: int = 1 << 16) -> Iterator[list[str]]:
     """The pieces of a text, some at a time, so that a long text needs little memory."""
     if len(text) < 8 * block:
         yield PIECES.findall(text)
@@ -86,7 +92,7 @@ def frequent_pieces(docs: DataFrame, text_col: str = "text", sampled: int = 4_00
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                for pieces in _in_blocks(text):
+                for pieces in in_blocks(text):
                     seen.update(pieces)
         top = seen.most_common(most)
         yield pa.RecordBatch.from_arrays(
@@ -106,9 +112,8 @@ def token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text") ->
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    tokenizer = Tokenizer.from_str(definition)
     pieces = frequent_pieces(docs, text_col)
-    lengths = [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    lengths = TokenCounter(Tokenizer.from_str(definition), {}).lengths_of(pieces)
     shared = docs.sparkSession.sparkContext.broadcast((definition, dict(zip(pieces, lengths))))
     counter: list[TokenCounter] = []
 
