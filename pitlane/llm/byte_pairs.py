@@ -13,7 +13,8 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ from tokenizers import Tokenizer
 from pitlane.llm.tokens import PLAIN, in_blocks
 
 NEVER = np.iinfo(np.int64).max
-NO_RULE = (NEVER, -1)
 #: Words whose tokens are looked up together.
 GROUP = 1 << 16
 
@@ -49,7 +49,7 @@ class BytePairs:
     inside a text become these tokens.
     """
 
-    def __init__(self, definition: str, memory: int = 1_000_000, longest: int = 64):
+    def __init__(self, definition: str, memory: int = 800_000, longest: int = 64):
         parts = json.loads(definition)
         model, splitter = parts["model"], parts["pre_tokenizer"] or {}
         unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -101,8 +101,10 @@ class BytePairs:
         order = np.argsort(pairs)
         self.pairs = pairs[order]
         self.rules = np.array([rule for rule, _ in self.merged.values()] + [NEVER])[order]
+        self.made = np.array([both for _, both in self.merged.values()])
+        self.of_byte = np.array([self.ids[bytes([b])] for b in range(256)])
         # An entry is sound if its own bytes are merged to it and not to something else.
-        self.sound = (self.made_by >= 0) | np.isin(np.arange(self.n), [i for b, i in self.ids.items() if len(b) == 1])
+        self.sound = (self.made_by >= 0) | np.isin(np.arange(self.n), self.of_byte)
         made = np.flatnonzero(self.made_by >= 0)
         made = made[np.argsort(self.made_by[made])]
         good = self.apart(self.left[made], self.right[made], self.made_by[made])
@@ -122,9 +124,7 @@ class BytePairs:
         while len(rows):
             inner, start, start_until = np.arange(len(rows)), b[rows], limit[rows]
             while len(inner):
-                pair = end[inner] * self.n + start
-                at = np.searchsorted(self.pairs, pair)
-                rule = np.where(self.pairs[at] == pair, self.rules[at], NEVER)
+                rule = self._rules(end[inner] * self.n + start)
                 last = limit[rows[inner]]
                 joined = (rule < end_until[inner]) & (rule <= start_until) & (rule < last)
                 good[rows[inner[joined]]] = False
@@ -147,25 +147,39 @@ class BytePairs:
             at = min(stop, end)
         return found
 
-    def _merge(self, word: bytes) -> list[int]:
-        """All merges of a word, in the order of the rules and from left to right."""
-        ids = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        if len(ids) > 200:
-            return self._merge_long(ids)
-        rule = lambda at: self.merged.get((ids[at], ids[at + 1]), NO_RULE)
-        rules = [*map(rule, range(len(ids) - 1)), NO_RULE]
-        while (first := min(rules)) is not NO_RULE:
-            at = rules.index(first)
-            ids[at : at + 2] = [first[1]]
-            del rules[at]
-            if at < len(ids) - 1:
-                rules[at] = rule(at)
-            if at:
-                rules[at - 1] = rule(at - 1)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a heap, whose cost for each merge hardly grows with the word."""
+    def _rules(self, pairs: np.ndarray) -> np.ndarray:
+        """The rule that merges each pair of entries, NEVER if there is none."""
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.rules[at], NEVER)
+
+    def _merge_all(self, words: list[bytes]) -> list[list[int]]:
+        """All merges of many words: in each step, the first that is due in every word."""
+        ids = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), list(map(len, words)))
+        done_ids, done_words = [], []
+        while len(ids):
+            rules = np.append(np.where(word[1:] == word[:-1], self._rules(ids[:-1] * self.n + ids[1:]), NEVER), NEVER)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            due = np.minimum.reduceat(rules, starts)
+            lengths = np.diff(starts, append=len(word))
+            at = np.flatnonzero((rules == np.repeat(due, lengths)) & (rules < NEVER))
+            at = at[np.flatnonzero(np.diff(word[at], prepend=-1))]
+            ids[at] = self.made[rules[at]]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            done = np.repeat(due == NEVER, lengths)
+            done_ids.append(ids[done])
+            done_words.append(word[done])
+            ids, word = ids[kept & ~done], word[kept & ~done]
+        word = np.concatenate(done_words)
+        merged = np.concatenate(done_ids)[np.argsort(word, kind="stable")]
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        merged = merged.tolist()
+        return [merged[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The same for one long word, at a cost that hardly grows with each merge."""
+        ids = self.of_byte[np.frombuffer(word, np.uint8)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         waiting: list[tuple[int, int, int, int]] = []
 
@@ -195,8 +209,13 @@ class BytePairs:
         inside = np.flatnonzero(word[1:] == word[:-1])
         pairs, which = np.unique(flat[inside] * self.n + flat[inside + 1], return_inverse=True)
         good = self.apart(pairs // self.n, pairs % self.n)[which]
-        for failed in np.unique(word[inside[~good]]).tolist():
-            found[failed] = self._merge(words[failed])
+        failed = np.unique(word[inside[~good]]).tolist()
+        short = [i for i in failed if len(words[i]) <= self.longest]
+        for i, ids in zip(short, self._merge_all([words[i] for i in short]) if short else []):
+            found[i] = ids
+        for i in failed:
+            if len(words[i]) > self.longest:
+                found[i] = self._merge_long(words[i])
         return list(map(_packed, found))
 
     def _words(self, text: str) -> Iterator[list[str]]:
@@ -242,7 +261,14 @@ class BytePairs:
         return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def byte_pair_codec(docs: DataFrame, tokenizer_file: str):
+@lru_cache(maxsize=1)
+def _codec(definition: str) -> BytePairs:
+    """One codec for all tasks of a worker, with the words it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
+    return BytePairs(definition)
+
+
+def byte_pair_codec(docs: DataFrame, tokenizer_file: str) -> tuple[Callable, Callable]:
     """Two functions from column to column, ``encode`` and ``decode``.
 
     ``encode`` gives the token ids of a text, packed as little-endian unsigned 32-bit
@@ -251,20 +277,14 @@ def byte_pair_codec(docs: DataFrame, tokenizer_file: str):
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    made: list[BytePairs] = []
-
-    def codec() -> BytePairs:
-        if not made:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
-            made.append(BytePairs(shared.value))
-        return made[0]
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(codec().encode(t or "" for t in texts.to_pylist()), pa.binary())
+        return pa.array(_codec(shared.value).encode(t.as_py() or "" for t in texts), pa.binary())
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([codec().decode(i or b"") for i in ids.to_pylist()], pa.string())
+        codec = _codec(shared.value)
+        return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.string())
 
     return encode, decode
