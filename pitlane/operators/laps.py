@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions import ieee_divide, safe_divide
+from pitlane.operators.as_of import join_as_of
 from pitlane.operators.series import next_name, with_neighbours
 
 LAP_SERIES = ["session_id", "Driver"]
@@ -209,6 +210,29 @@ def lap_intervals(laps: DataFrame) -> DataFrame:
     )
 
 
+# Lap starts and weather samples meet in buckets of this many nanoseconds (30 minutes).
+WEATHER_BUCKET_NS = 1_800_000_000_000
+
+
+def lap_weather(laps: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each lap with the weather of its session when it started: the latest sample not
+    after the start. Laps before the first sample, without a start or in a session
+    without weather have NULL measures. Samples at the same time are averaged; it rains
+    if any of them says so."""
+    measures = {
+        "air_temperature": F.avg("AirTemp"),
+        "track_temperature": F.avg("TrackTemp"),
+        "humidity": F.avg("Humidity"),
+        "wind_speed": F.avg("WindSpeed"),
+        "is_raining": F.bool_or("Rainfall"),
+    }
+    rows = laps.select("session_id", "Driver", "LapNumber", "LapTime", "LapStartTime")
+    return join_as_of(rows, "LapStartTime", weather, "Time", ["session_id"], measures, WEATHER_BUCKET_NS).select(
+        "session_id", F.col("Driver").alias("driver_code"), F.col("LapNumber").alias("lap_number"),
+        F.col("LapTime").alias("lap_time"), *measures,
+    )
+
+
 def stage_laps(laps: DataFrame) -> DataFrame:
     """Laps with their public column names and validity interval."""
     x = with_lap_intervals(laps)
@@ -324,6 +348,17 @@ SELECT session_id, Driver AS driver_code, LapNumber AS lap_number, Time AS sessi
 FROM lap_timings
 """
 
+LAP_WEATHER_SQL = """
+WITH w AS (
+  SELECT session_id, Time, avg(AirTemp) AS air_temperature, avg(TrackTemp) AS track_temperature,
+    avg(Humidity) AS humidity, avg(WindSpeed) AS wind_speed, bool_or(Rainfall) AS is_raining
+  FROM weather_samples WHERE Time IS NOT NULL GROUP BY ALL
+)
+SELECT l.session_id, l.Driver AS driver_code, l.LapNumber AS lap_number, l.LapTime AS lap_time,
+  w.air_temperature, w.track_temperature, w.humidity, w.wind_speed, w.is_raining
+FROM lap_timings l ASOF LEFT JOIN w ON l.session_id = w.session_id AND l.LapStartTime >= w.Time
+"""
+
 STG_LAPS_SQL = f"""
 SELECT l.session_id, l.event_id, l.Driver AS driver_code, l.LapNumber AS lap_number, l.LapTime AS lap_time,
   l.Compound AS tyre_compound, l.TyreLife AS tyre_age_laps, l.TrackStatus AS track_status,

@@ -17,6 +17,8 @@ from pitlane.operators import performance as pf
 from pitlane.operators import results as rs
 from pitlane.operators import sessions as ss
 from pitlane.operators import telemetry as tm
+from pitlane.operators.corners import corner_apex_speeds as apex_speeds
+from pitlane.operators.corners import session_corners
 from pitlane.operators.quality import (
     check_accepted_values,
     check_at_least,
@@ -24,6 +26,7 @@ from pitlane.operators.quality import (
     check_not_null,
     check_relationships,
 )
+from pitlane.operators.teams import best_teams
 from pitlane.sources import read_table
 
 # Cut-off date for "completed" meetings when no date is given.
@@ -176,6 +179,11 @@ def lap_intervals(spark: SparkSession, root: str) -> DataFrame:
     return lp.lap_intervals(_t(spark, root, "lap_timings"))
 
 
+def lap_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Each lap with the weather in force when it started."""
+    return lp.lap_weather(_t(spark, root, "lap_timings"), _t(spark, root, "weather_samples"))
+
+
 def stg_laps(spark: SparkSession, root: str) -> DataFrame:
     return lp.stage_laps(_t(spark, root, "lap_timings")).select(
         "session_id", "event_id", "driver_code", "lap_number", "lap_time", "tyre_compound",
@@ -264,6 +272,12 @@ def stint_zone_trends(spark: SparkSession, root: str) -> DataFrame:
     return pf.stint_zone_trends(lap_zone_profile(spark, root), _t(spark, root, "lap_timings"))
 
 
+def corner_apex_speeds(spark: SparkSession, root: str) -> DataFrame:
+    """Each car's usual lowest speed at every corner, and the gap to the session's best."""
+    corners = session_corners(*(_t(spark, root, n) for n in ("track_sessions", "race_meetings", "circuit_corners")))
+    return apex_speeds(_t(spark, root, "telemetry_samples"), _t(spark, root, "lap_timings"), corners)
+
+
 # --- fantasy ---------------------------------------------------------------------
 
 def fantasy_asset_results(spark: SparkSession, root: str) -> DataFrame:
@@ -290,6 +304,11 @@ def fantasy_value_leaders(spark: SparkSession, root: str) -> DataFrame:
     return fa.value_leaders(fa.fantasy_ranks(fa.points_per_price(fantasy_asset_results(spark, root))))
 
 
+def fantasy_best_team(spark: SparkSession, root: str) -> DataFrame:
+    """The team that would have scored most within the budget, for each round."""
+    return best_teams(fantasy_asset_results(spark, root))
+
+
 def fantasy_season_totals(spark: SparkSession, root: str) -> DataFrame:
     return fa.season_totals(fa.points_per_price(fantasy_asset_results(spark, root)))
 

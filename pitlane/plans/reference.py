@@ -15,6 +15,7 @@ from pitlane.operators import performance as pf
 from pitlane.operators import results as rs
 from pitlane.operators import sessions as ss
 from pitlane.operators import telemetry as tm
+from pitlane.operators.corners import CORNER_APEX_SPEEDS_SQL
 from pitlane.plans import queries as q
 from pitlane.plans import roundtrips as rt
 
@@ -41,6 +42,8 @@ REFERENCE_SQL: dict[str, str] = {
     "tyre_event_constructor": lp.TYRE_EVENT_CONSTRUCTOR_SQL,
     "tyre_event_performance": lp.TYRE_EVENT_PERFORMANCE_SQL,
     "lap_intervals": lp.LAP_INTERVALS_SQL,
+    "lap_weather": lp.LAP_WEATHER_SQL,
+    "corner_apex_speeds": CORNER_APEX_SPEEDS_SQL,
     "telemetry_lap_positions": lp.TELEMETRY_LAP_POSITIONS_SQL,
     "stg_laps": lp.STG_LAPS_SQL,
     "position_lags": tm.POSITION_LAGS_SQL,
