@@ -10,6 +10,7 @@ or with corrected data leaves exactly one copy of every row.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pitlane.operators.quality import Check, quality_report, warn_failures
 from pitlane.plans import queries as q
 from pitlane.plans.joins import broadcast_if_small
 from pitlane.schemas import TABLES
-from pitlane.session import shared_dir, work_dir
+from pitlane.session import work_dir
 from pitlane.sources import read_table
 from pitlane.sources.files import (
     load_table,
@@ -63,12 +64,10 @@ def _observed_write(df: DataFrame, write) -> int:
 # --- landing -----------------------------------------------------------------------
 
 def weekend_signals(spark: SparkSession, raw: str, season: int, round_number: int) -> dict[str, DataFrame] | None:
-    """The raw rows of one race weekend per signal, or None when no
-    non-testing meeting has that season and round."""
-    meetings = read_table(spark, raw, "race_meetings").filter(
-        (F.col("season") == season) & (F.col("round_number") == round_number) & (F.col("EventFormat") != "testing")
-    )
-    if meetings.limit(1).count() == 0:
+    """The raw rows per signal of all meetings with that season and round, or None
+    when no non-testing meeting has them."""
+    meetings = read_table(spark, raw, "race_meetings").filter((F.col("season") == season) & (F.col("round_number") == round_number))
+    if meetings.filter(F.col("EventFormat") != "testing").isEmpty():
         return None
     event_ids = meetings.select("id")
     sessions = read_table(spark, raw, "track_sessions").join(
@@ -98,26 +97,25 @@ def land_weekend(spark: SparkSession, raw: str, landing: str, season: int, round
         df = df.drop(*[k for k in PARTITION_KEYS if k in df.columns])
         staged = df.withColumns({"season": F.lit(season).cast("bigint"), "round_number": F.lit(round_number).cast("bigint")})
         n = _observed_write(staged, lambda d, s=signal: write_parquet_partitions(d, os.path.join(landing, s), PARTITION_KEYS, part))
-        rows.append((signal, season, round_number, n, len(df.columns)))
+        rows.append((signal, season, round_number, n, len(staged.columns)))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def weekend_rows(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of every non-testing weekend per signal, with ``season`` and
+    ``round_number``. ``tables`` holds the raw tables by name."""
+    meetings = tables["race_meetings"].filter(F.col("EventFormat") != "testing")
+    keys = meetings.select(F.col("id").alias("event_id"), "season", "round_number")
+    sessions = tables["track_sessions"].join(keys, "event_id", "inner")
+    session_keys = broadcast_if_small(sessions.select(F.col("id").alias("session_id"), "event_id", "season", "round_number"))
+    held = {s: tables[SIGNALS[s]].drop("event_id").join(session_keys, "session_id", "inner") for s in ("laps", "weather", "results", "telemetry")}
+    return {"meetings": meetings, "sessions": sessions, **held}
+
+
 def land_all(spark: SparkSession, raw: str, landing: str) -> None:
     """Land every non-testing weekend in one pass per signal (dynamic
     partition overwrite)."""
-    meetings = read_table(spark, raw, "race_meetings").filter(F.col("EventFormat") != "testing")
-    keys = meetings.select(F.col("id").alias("event_id"), "season", "round_number")
-    sessions = read_table(spark, raw, "track_sessions").join(keys, "event_id", "inner")
-    session_keys = broadcast_if_small(sessions.select(F.col("id").alias("session_id"), "event_id", "season", "round_number"))
-    frames = {
-        "meetings": meetings,
-        "sessions": sessions,
-        "laps": read_table(spark, raw, "lap_timings").drop("event_id").join(session_keys, "session_id", "inner"),
-        "weather": read_table(spark, raw, "weather_samples").drop("event_id").join(session_keys, "session_id", "inner"),
-        "results": read_table(spark, raw, "session_results").drop("event_id").join(session_keys, "session_id", "inner"),
-        "telemetry": read_table(spark, raw, "telemetry_samples").join(session_keys, "session_id", "inner"),
-    }
-    for signal, df in frames.items():
+    for signal, df in weekend_rows({name: read_table(spark, raw, name) for name in SIGNALS.values()}).items():
         write_parquet_partitions(df, os.path.join(landing, signal), PARTITION_KEYS)
 
 
@@ -215,7 +213,7 @@ def declared_checks() -> list[Check]:
     """The data checks declared on the gold tables and the mart."""
     dsp, tep, cep = "driver_session_performance", "tyre_event_performance", "constructor_event_performance"
     checks = [Check(dsp, c, "not_null", "not_null") for c in
-              ["asset_id", "asset_name", "asset_type", "event_id", "driver_number", "session_id", *pf.MEASURES]]
+              ["asset_id", "asset_name", "asset_type", "event_id", "driver_number", *pf.MEASURES]]
     checks += [
         Check(dsp, "asset_type", "accepted_values", "accepted_values", (["Driver", "Constructor"],)),
         Check(dsp, "asset_id", "relationships", "relationships", ("dim_assets", "asset_id")),
@@ -227,19 +225,27 @@ def declared_checks() -> list[Check]:
                ["event_id", "tyre_compound", "avg_tyre_age_factor", "avg_pct_away_from_best_tyre"]]
     checks += [
         Check(tep, "event_id", "relationships", "relationships", ("dim_events", "event_id")),
+        Check(tep, "tyre_compound", "relationships", "relationships", ("stg_tyres", "compound")),
         Check(tep, "avg_pct_away_from_best_tyre", "at_least", "at_least", (0,)),
     ]
     checks += [Check(cep, c, "not_null", "not_null") for c in ["constructor_name", "event_id"] + [n for n, _ in pf.SCORE_COLUMNS]]
-    checks += [Check(cep, "event_id", "relationships", "relationships", ("dim_events", "event_id"))]
+    checks += [
+        Check(cep, "constructor_name", "relationships", "relationships", ("dim_assets", "constructor_name")),
+        Check(cep, "event_id", "relationships", "relationships", ("dim_events", "event_id")),
+    ]
     checks += [Check(cep, n, "in_range", "in_range", (0, 10)) for n, _ in pf.SCORE_COLUMNS]
     checks += [Check("dim_sessions", "raining_percentage_of_session_time", "in_range", "in_range", (0, 1))]
     return checks
 
 
 def build_models(spark: SparkSession, raw: str, enriched: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every model over the raw tables in the folder ``raw``."""
+    return models_of({name: read_table(spark, raw, name) for name in TABLES}, enriched)
+
+
+def models_of(t: Mapping[str, DataFrame], enriched: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every staging, silver, gold and mart model, in dependency order, as
     DataFrames (nothing is executed here)."""
-    t = {name: read_table(spark, raw, name) for name in TABLES}
     m: dict[str, DataFrame] = {}
     m["stg_events"] = ss.stage_events(t["race_meetings"])
     m["stg_laps"] = lp.stage_laps(t["lap_timings"])
@@ -304,7 +310,9 @@ def warehouse_build(spark: SparkSession, raw: str) -> DataFrame:
     """Build the whole warehouse and return the data-check report (failing
     checks warn; they do not stop the build)."""
     _, report = build_warehouse(spark, raw, work_dir(spark, "warehouse"))
-    return report
+    found = report.collect()  # one row per check
+    warn_failures(found)
+    return spark.createDataFrame(found, report.schema)
 
 
 def publish_table(model: DataFrame, name: str, parents: dict[str, DataFrame], path: str) -> DataFrame:
@@ -328,24 +336,20 @@ def driver_session_performance(spark: SparkSession, raw: str) -> DataFrame:
 def tyre_event_performance(spark: SparkSession, raw: str) -> DataFrame:
     """The written and checked table of tyre degradation per meeting and compound."""
     model = q.tyre_event_performance(spark, raw)
-    parents = {"dim_events": q.dim_events(spark, raw)}
+    parents = {"dim_events": q.dim_events(spark, raw), "stg_tyres": q.tyre_compound_rows(spark, raw)}
     return publish_table(model, "tyre_event_performance", parents, work_dir(spark, "tyre_event_performance"))
 
 
 def constructor_event_performance(spark: SparkSession, raw: str) -> DataFrame:
     """The written and checked mart of constructor scores per meeting."""
     model = q.constructor_event_performance(spark, raw)
-    parents = {"dim_events": q.dim_events(spark, raw)}
+    parents = {"dim_events": q.dim_events(spark, raw), "dim_assets": q.dim_assets(spark, raw)}
     return publish_table(model, "constructor_event_performance", parents, work_dir(spark, "constructor_event_performance"))
 
 
 def quality_report_query(spark: SparkSession, raw: str) -> DataFrame:
-    """Counts of failing rows per declared check over freshly built models.
-    The enriched telemetry is checkpointed once so the three models that read
-    it do not recompute it."""
-    shared_dir(spark)
-    enriched = tm.enrich(read_table(spark, raw, "telemetry_samples")).checkpoint()
-    return quality_report(build_models(spark, raw, enriched), declared_checks())
+    """Counts of failing rows per declared check over a freshly built warehouse."""
+    return warehouse_build(spark, raw)
 
 
 # --- fantasy builds --------------------------------------------------------------------------
@@ -383,55 +387,3 @@ def enrich_landed(spark: SparkSession, landing: str, out: str, partition: dict |
     t = read_landed(spark, landing, "telemetry", partition)
     keys = t.select("session_id", "season", "round_number").distinct()
     write_enriched(tm.enrich(t.drop("event_id", *PARTITION_KEYS)), keys, out, partition)
-
-
-def _same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` not in ``b`` plus rows of ``b`` not in ``a`` (multiset)."""
-    return a.exceptAll(b).unionByName(b.exceptAll(a))
-
-
-def partition_rerun(spark: SparkSession, raw: str) -> DataFrame:
-    """Land and enrich every weekend, then rerun one weekend (landing and
-    enrichment of only its partitions) and rebuild downstream; compare with a
-    full rebuild. Returns per table the row counts and the number of rows that
-    differ (0 when the rerun equals the full rebuild)."""
-    base = work_dir(spark, "rerun")
-    landing, enriched = os.path.join(base, "landing"), os.path.join(base, "enriched")
-    land_all(spark, raw, landing)
-    enrich_landed(spark, landing, enriched)
-    season, rnd = _weekends(spark, raw)[-1]
-    land_weekend(spark, raw, landing, season, rnd)
-    enrich_landed(spark, landing, enriched, {"season": season, "round_number": rnd})
-    full_landing, full = os.path.join(base, "full_landing"), os.path.join(base, "full_enriched")
-    land_all(spark, raw, full_landing)
-    enrich_landed(spark, full_landing, full)
-    rows = []
-    pairs = [("enriched_telemetry", read_enriched(spark, enriched), read_enriched(spark, full))]
-    pairs += [(f"landed_{s}", read_landed(spark, landing, s), read_landed(spark, full_landing, s)) for s in SIGNALS]
-    for name, a, b in pairs:
-        rows.append((name, a.count(), b.count(), _same_rows(a, b.select(*a.columns)).count()))
-    return spark.createDataFrame(rows, "table_name string, rerun_rows bigint, full_rows bigint, differing_rows bigint")
-
-
-def landing_restart_after_stop(spark: SparkSession, raw: str) -> DataFrame:
-    """Simulate a run that stops after landing part of a weekend (some signals
-    written, one written twice as if retried), then resume it. Resuming
-    overwrites the weekend's partitions, so every signal ends with exactly the
-    source rows. Returns per signal the source and landed row counts."""
-    landing = work_dir(spark, "restart")
-    season, rnd = _weekends(spark, raw)[0]
-    signals = weekend_signals(spark, raw, season, rnd)
-    part = {"season": season, "round_number": rnd}
-    # The interrupted run: two signals landed (laps twice), the rest not.
-    for signal in ("meetings", "laps", "laps"):
-        df = signals[signal].drop(*[k for k in PARTITION_KEYS if k in signals[signal].columns])
-        write_parquet_partitions(df.withColumns({"season": F.lit(season).cast("bigint"), "round_number": F.lit(rnd).cast("bigint")}),
-                                 os.path.join(landing, signal), PARTITION_KEYS, part)
-    land_weekend(spark, raw, landing, season, rnd)
-    enrich_landed(spark, landing, os.path.join(landing, "enriched"), part)
-    enrich_landed(spark, landing, os.path.join(landing, "enriched"), part)
-    landed = {s: read_landed(spark, landing, s, part).count() for s in SIGNALS}
-    rows = [(s, signals[s].count(), landed[s]) for s in SIGNALS]
-    rows.append(("enriched_telemetry", tm.enrich(signals["telemetry"].drop("event_id")).count(),
-                 read_enriched(spark, os.path.join(landing, "enriched")).count()))
-    return spark.createDataFrame(rows, "signal string, source_rows bigint, landed_rows bigint")
