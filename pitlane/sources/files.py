@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def _partition_path(path: str, values: dict[str, object]) -> str:
     return os.path.join(path, *[f"{k}={v}" for k, v in values.items()])
 
