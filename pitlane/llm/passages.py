@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that a worker handles at once, and that a bucket is sized for.
@@ -33,8 +33,10 @@ STRIDE = 1 << 20
 NO_ID = (1 << 63) - 1
 
 COUNT = pa.schema([("least", pa.int64()), ("n", pa.int64())])
+#: A document (id and hash of its text), words before a piece of it, and that piece.
+Piece = tuple[tuple[int, int], int, bytes]
 PARCEL = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("starts", pa.binary()), ("data", pa.binary())])
-RANGE = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
+RANGE = "id long, text_hash long, start long, stop long"
 
 
 @cache
@@ -142,6 +144,12 @@ def _ranges(ids: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray,
     return ids[new], places[new], places[last] + size
 
 
+def _numbered(documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows (id, text hash) in order, and the place of each row among them."""
+    distinct, places = np.unique(documents, axis=0, return_inverse=True)
+    return distinct, places.reshape(-1)
+
+
 def _cut(text: bytes, size: int) -> Iterator[tuple[int, bytes]]:
     """A text as pieces of bounded length that share all but one word of a window,
     each with the number of words before it."""
@@ -156,17 +164,17 @@ def _cut(text: bytes, size: int) -> Iterator[tuple[int, bytes]]:
     yield word, text[start:]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Pieces (id, words before it, text) of rows (id, text), about ``BLOCK`` bytes at a time."""
-    pieces: list[tuple[int, int, bytes]] = []
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[Piece]]:
+    """Pieces of rows (id, text hash, text), about ``BLOCK`` bytes at a time."""
+    pieces: list[Piece] = []
     held = 0
     for batch in batches:
-        texts = batch.column(1).cast(pa.large_binary())
-        for key, text in zip(batch.column(0).to_pylist(), texts):
+        texts = batch.column(2).cast(pa.large_binary())
+        for key, text in zip(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), texts):
             for before, piece in _cut(b" ".join((text.as_py() or b"").split()), size):
                 if piece.count(b" ") < size - 1:
                     continue
-                pieces.append((NO_ID if key is None else key, before, piece))
+                pieces.append((key, before, piece))
                 held += len(piece)
                 if held >= BLOCK:
                     yield pieces
@@ -197,9 +205,9 @@ def _crowded(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _pack(
-    pieces: list[tuple[int, int, bytes]], size: int, buckets: int, crowded: np.ndarray
+    pieces: list[Piece], size: int, buckets: int, crowded: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Parcels for the windows of some pieces (id, words before it, text).
+    """Parcels for the windows of some pieces.
 
     Windows that repeat among these pieces are settled here: only the first of them
     travels, so a passage that many documents share reaches its bucket once for each
@@ -210,13 +218,14 @@ def _pack(
     at = words.windows(size)
     if not len(at):
         return
-    ids = np.array([p[0] for p in pieces])[words.piece[at]]
+    owners, own = _numbered(np.array([p[0] for p in pieces]))
+    ids = own[words.piece[at]]
     places = at - words.first[words.piece[at]] + np.array([p[1] for p in pieces])[words.piece[at]]
     repeated = _repeats(words, at, size, ids, places)
     rows: list[tuple] = []
     if repeated.any():
         of, start, stop = _ranges(ids[repeated], places[repeated], size)
-        rows.append((int(of[0]) % buckets, of.tobytes(), np.stack([start, stop]).tobytes(), None))
+        rows.append((int(owners[of[0], 0]) % buckets, owners[of].tobytes(), np.stack([start, stop]).tobytes(), None))
     least = _minimisers(words, size)[at[~repeated]]
     at, ids, places = at[~repeated], ids[~repeated], places[~repeated]
     alone = np.isin(least, crowded)
@@ -230,9 +239,9 @@ def _pack(
     packer, text = zstandard.ZstdCompressor(level=1), words.text
     edges = np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0, [True]]))
     for lo, hi in zip(edges[:-1], edges[1:]) if len(order) else ():
-        own = order[lo:hi]
-        data = packer.compress(b"\n".join([text[begins[k] : ends[k]] for k in own.tolist()]))
-        rows.append((int(bucket[own[0]]), ids[first[own]].tobytes(), places[first[own]].tobytes(), data))
+        part = order[lo:hi]
+        data = packer.compress(b"\n".join([text[begins[k] : ends[k]] for k in part.tolist()]))
+        rows.append((int(bucket[part[0]]), owners[ids[first[part]]].tobytes(), places[first[part]].tobytes(), data))
     for k in range(0, len(rows), 4096):
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[k : k + 4096]), PARCEL)], schema=PARCEL)
 
@@ -241,37 +250,48 @@ def _settle(parcels: pa.Table, size: int) -> pa.Table:
     """The ranges of words in one bucket that repeat an earlier window."""
     unpack = zstandard.ZstdDecompressor().decompress
     pieces: list[bytes] = []
-    ids, places, done = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+    documents, places, done = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)], [np.empty((0, 4), np.int64)]
     for row in parcels.select(["ids", "starts", "data"]).to_pylist():
-        of, start = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["starts"], np.int64)
+        of, start = np.frombuffer(row["ids"], np.int64).reshape(-1, 2), np.frombuffer(row["starts"], np.int64)
         if row["data"] is None:
-            done.append((of, *start.reshape(2, -1)))
+            done.append(np.hstack([of, start.reshape(2, -1).T]))
             continue
         pieces += unpack(row["data"]).split(b"\n")
-        ids.append(of)
+        documents.append(of)
         places.append(start)
     if pieces:
         words = Words(pieces)
         at = words.windows(size)
-        own = words.piece[at]
-        of, place = np.concatenate(ids)[own], np.concatenate(places)[own] + at - words.first[own]
-        repeated = _repeats(words, at, size, of, place)
-        done.append(_ranges(of[repeated], place[repeated], size))
-    columns = [np.concatenate(c) for c in zip(*done)] if done else [np.empty(0, np.int64)] * 3
-    return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=RANGE)
+        piece = words.piece[at]
+        owners, own = _numbered(np.concatenate(documents))
+        ids, place = own[piece], np.concatenate(places)[piece] + at - words.first[piece]
+        repeated = _repeats(words, at, size, ids, place)
+        ids, start, stop = _ranges(ids[repeated], place[repeated], size)
+        done.append(np.column_stack([owners[ids], start, stop]))
+    found = np.concatenate(done).T
+    return pa.table({name: pa.array(np.ascontiguousarray(c)) for name, c in zip(("id", "text_hash", "start", "stop"), found)})
 
 
-def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 20) -> DataFrame:
-    """(id, start, stop): ranges of words, from 0, covered by windows of ``size`` words
-    that also start earlier in the corpus (smaller id, or same id and earlier place).
+def _text_hash(text_col: str) -> Column:
+    """Tells documents apart that share an id or have none."""
+    return F.xxhash64(text_col)
 
-    Ranges of a document may overlap. Rows without an id come last. Rows that share
-    an id count as one document: of windows at the same place neither is earlier.
+
+def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 20) -> DataFrame:
+    """(id, text_hash, start, stop): ranges of words, from 0, covered by windows of
+    ``size`` words that also start earlier in the corpus (smaller id, or same document
+    and earlier place).
+
+    Ranges of a document may overlap. Rows without an id come last. Different texts
+    with the same id, or none, are documents of their own, in the order of a hash; rows
+    that repeat both id and text count as one document, so none of them loses words to
+    another.
     """
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, 3 * total // BLOCK)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    rows = docs.select(key.alias("id"), _text_hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     # A word takes two bytes at least, so a small corpus has no crowd.
     crowded = _crowded(rows, size) if total >= 2 * CROWD else np.empty(0, np.uint64)
 
@@ -281,7 +301,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     parcels = rows.mapInArrow(pack, "bucket long, ids binary, starts binary, data binary")
     return parcels.groupBy("bucket").applyInArrow(
-        lambda table: _settle(table, size), "id long, start long, stop long"
+        lambda table: _settle(table, size), RANGE
     )
 
 
@@ -297,7 +317,7 @@ def without_repeated_passages(
     table gives an empty result; other columns are ignored.
     """
     ranges = repeated_ranges(docs, id_col, text_col, size)
-    ranges = ranges.groupBy(F.col("id").alias("of")).agg(
+    ranges = ranges.groupBy(F.col("id").alias("of"), F.col("text_hash").alias("of_hash")).agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
     )
 
@@ -320,5 +340,6 @@ def without_repeated_passages(
         )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    joined = rows.join(ranges, F.coalesce(F.col("id"), F.lit(NO_ID)) == F.col("of"), "left")
+    own = (F.coalesce(F.col("id").cast("long"), F.lit(NO_ID)) == F.col("of")) & (_text_hash("text") == F.col("of_hash"))
+    joined = rows.join(ranges, own, "left")
     return joined.select("id", keep("text", "starts", "stops").alias("found")).select("id", "found.*")
