@@ -10,7 +10,7 @@ from pitlane.llm.language import in_known_language, train_language_model
 from pitlane.llm.mixing import mix_sources
 from pitlane.llm.sharding import shard_documents
 from pitlane.llm.simhash import one_of_each_group
-from pitlane.llm.tables import unused_name, written
+from pitlane.llm.tables import written
 
 SHARDS = 24
 
@@ -32,10 +32,9 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of words."""
-    copy = unused_name(docs, "copy")
-    mixed = mix_sources(docs)
-    mixed = mixed.where("copies > 0").withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return mixed.select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")  # a row's own columns stay as they are
+    mixed = mix_sources(rows).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

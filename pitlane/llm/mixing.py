@@ -11,8 +11,10 @@ from pitlane.llm.tables import unused_name, written
 
 #: Steps of the histogram that narrows down where a source's sample ends.
 STEPS = 1 << 14
-#: A sample is complete when one document more brings it this close to its words.
-CLOSE = 0.005
+#: Documents at the end of a sample of which one may be replaced to meet its words.
+LAST = 100
+#: Documents with more than this share of the words wanted from a source are drawn first.
+LONG = 0.1
 
 
 def word_count(text: Column) -> Column:
@@ -60,13 +62,19 @@ def mix_sources(
     times that the mix takes each document.
 
     A source that has to yield r times its words takes every document floor(r) times.
-    The rest comes from a random order sample, in which all documents of a source have
-    the same odds: they are ranked at random and taken in that order until the next one would
-    pass the target. That one is passed over, and the search goes on behind it among
-    documents of at most half the gap, until a single document can fill the gap. So a very long document neither ends a
-    sample early nor carries it far above its target. Random numbers are a hash of id and text: reruns agree, and rows that
-    repeat both are taken together. A null source is a source of its own; null and
-    empty texts have size 0. Columns of ``docs`` with the names of new ones are replaced.
+    The words still wanted, a share f of the source, come from a random order sample in
+    which long documents are rarer: the odds that a document is in it fall in a straight
+    line with its length, from at most f(2 - f) to at least f * f, such that f of all words
+    are expected. Documents are ranked by their random odds divided by these inclusion
+    odds (Pareto sampling) and taken in that order until the words are reached; one more
+    document, which may replace one of the last, closes the gap. Those with more than a tenth of the
+    wanted words are drawn first, with the same odds, and the others make up for them. A
+    document longer than all words wanted can't be part of their sample; the others
+    then have its share.
+
+    Random numbers are a hash of id and text: reruns agree, and rows that repeat both
+    are taken together. A null source is a source of its own; null and empty texts have
+    size 0. Columns of ``docs`` with the names of new ones are replaced.
 
     The end of a sample is found in a histogram of rank and then within one of its
     steps, so no task ranks a whole source.
@@ -76,102 +84,123 @@ def mix_sources(
     size = word_count(F.col(text_col))
     rows = written(docs.select(F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw")), "sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = written(_sample_ends(rows, source_targets(totals, weights, share, most_copies)), "mix-plan")
+    plan = written(_samples(rows, source_targets(totals, weights, share, most_copies), seed), "mix-plan")
 
     of, size_name, draw_name = (unused_name(docs, n) for n in ("of_source", "size", "draw"))
     plan = plan.withColumnRenamed("source", of)
-    joined = docs.withColumns({size_name: size, draw_name: draw}).join(
-        plan, F.col(source_col).eqNullSafe(F.col(of))
-    )
-    rank = _rank(F.col(draw_name), F.col("part"))
-    taken = (F.col("part") > 0) & _in_sample(rank, F.col(size_name))
-    copies = F.col("whole") + F.coalesce(taken, F.lit(False)).cast("int")
+    joined = docs.withColumns({size_name: size, draw_name: draw}).join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col(of)))
+    copies = F.col("whole") + _in_sample(F.col(size_name), F.col(draw_name)).cast("int")
     return joined.select(*docs.columns, size_name, "source_size", "target", copies.cast("int").alias("copies"))
 
 
-def _rank(draw: Column, part: Column) -> Column:
+def inclusion_odds(size: Column) -> Column:
+    """How often a sample should hold a document of ``size`` words, given the share
+    ``part`` of the source that it takes, its ``longest`` document and ``lean``, the mean
+    of size by ``longest`` over all words, which keeps the expected words at ``part``."""
+    part = F.col("part")
+    return part + part * (1 - part) * (F.col("lean") - size / F.greatest("longest", F.lit(1)))
+
+
+def _rank(size: Column, draw: Column) -> Column:
     """Random odds divided by inclusion odds, q, as q / (1 + q): from 0 to 1."""
-    ours, against = draw * (1 - part), (1 - draw) * part
+    odds = inclusion_odds(size)
+    ours, against = draw * (1 - odds), (1 - draw) * odds
     return ours / (ours + against)
 
 
-def _in_sample(rank: Column, size: Column) -> Column:
-    """Whether a document is in one of ``spans`` or among the ``fillers``.
-
-    Later spans reach further and take only smaller documents, so none needs a start.
-    """
-    spanned = F.exists("spans", lambda s: (rank <= s["last"]) & (size <= s["most"]))
-    return spanned | F.array_contains("fillers", rank)
+def _in_sample(size: Column, draw: Column) -> Column:
+    short = (size <= LONG * F.col("wanted")) & (_rank(size, draw) <= F.col("last")) & ~draw.eqNullSafe(F.col("dropped"))
+    return F.coalesce((F.col("part") > 0) & (short | F.array_contains("picked", draw)), F.lit(False))
 
 
-def _sample_ends(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole copies, inclusion probability of one more (``part``), and the
-    sample of that: ``spans`` (last rank, most words of a document) and ``fillers`` (ranks)."""
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = targets.withColumn("whole", F.floor(ratio)).withColumn("part", ratio - F.col("whole"))
-    targets = written(targets.withColumn("wanted", F.col("part") * F.col("source_size")), "mix-targets")
-    ends = targets.where("part > 0").selectExpr(
-        "source as of", "part", "wanted", "wanted as gap", "wanted as most", "0D as last", "true as open",
-        "cast(array() as array<struct<last: double, most: double>>) as spans", "cast(array() as array<double>) as fillers",
-    )
-    # Each round at least halves the gap or comes to the end of the source.
-    while not ends.where("open").isEmpty():
-        if not ends.where("open and last < 1").isEmpty():
-            ends = written(_next_span(rows, ends), "mix-spans")
-        ends = written(_next_filler(rows, ends), "mix-fillers")
-    return targets.join(ends.select("of", "spans", "fillers"), F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "source_size", "target", "whole", "part", "spans", "fillers"
-    )
+def _of_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows with the plan of their source, which is one row each."""
+    plan = plan.withColumnRenamed("source", "of")
+    return rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
 
-def _ranked(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """The documents of sources whose sample is still open, with their rank."""
-    open_ends = ends.where("open")
-    return rows.join(open_ends, F.col("source").eqNullSafe(F.col("of"))).withColumn("rank", _rank(F.col("draw"), F.col("part")))
+def _add(plan: DataFrame, found: DataFrame) -> DataFrame:
+    """``plan`` with further columns per source, null where a source has none."""
+    found = found.withColumnRenamed("source", "of")
+    return plan.join(found, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
-def _next_span(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """``ends`` after one more span: documents behind ``last`` with at most ``most``
-    words, in rank order, up to the first that does not fit into the gap."""
-    left = _ranked(rows, ends).where((F.col("rank") > F.col("last")) & (F.col("size") <= F.col("most")))
-    left = left.select("of", "gap", "size", "rank", F.floor(F.col("rank") * STEPS).alias("step"))
-    steps = left.groupBy("of", "step").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
-    steps = steps.withColumn("through", F.sum("words").over(Window.partitionBy("of").orderBy("step")))
-    cut = steps.groupBy(F.col("of").alias("in")).agg(
-        F.min(F.when(F.col("through") > F.col("gap"), F.col("step"))).alias("at"),
-        F.coalesce(F.max(F.when(F.col("through") <= F.col("gap"), F.col("through"))), F.lit(0)).alias("before"),
+def _samples(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Per source: whole copies, and what tells which documents are taken once more:
+    the ``last`` rank and the draws of single documents that were ``picked``."""
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    plan = targets.withColumn("whole", F.floor(ratio)).withColumn("wanted", (ratio - F.floor(ratio)) * F.col("source_size"))
+    plan = written(plan, "mix-targets")
+    fitting = _of_source(rows, plan).where("size <= wanted").groupBy("source").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("size").alias("fitting"), F.max("size").alias("longest"), F.sum(F.col("size").cast("double") * F.col("size")).alias("squares")
+    )
+    plan = _add(plan, fitting).withColumns({
+        "part": F.when(F.col("fitting") > 0, F.least(F.col("wanted") / F.col("fitting"), F.lit(1.0))).otherwise(0.0),
+        "lean": F.try_divide("squares", F.col("fitting") * F.col("longest")),
+    })
+    plan = written(plan.drop("fitting", "squares"), "mix-odds")
+    plan = written(_add(plan, _long_ones(rows, plan, seed)), "mix-long")
+    plan = plan.withColumn("gap", F.greatest(F.col("wanted") - F.coalesce("long_words", F.lit(0)), F.lit(0.0)))
+    plan = written(_add(plan, _last_rank(rows, plan)), "mix-ends")
+    plan = plan.withColumns({
+        "last": F.coalesce("last", F.lit(0.0)),
+        "gap": F.col("gap") - F.coalesce("words", F.lit(0)),
+        "picked": F.coalesce("picked", F.array().cast("array<double>")),
+        "dropped": F.lit(None).cast("double"),
+    })
+    plan = written(_add(plan, _last_ones(rows, plan)), "mix-last")
+    # One document more, in place of one of the last or of none, closes the gap.
+    off = lambda old: F.struct(F.abs(F.col("gap") + old["size"] - F.col("size")).alias("off"), old["draw"].alias("draw"))
+    none = F.array(F.struct(F.lit(0).cast("long").alias("size"), F.lit(None).cast("double").alias("draw")))
+    old = F.concat(none, F.coalesce("last_ones", F.array().cast("array<struct<size: bigint, draw: double>>")))
+    others = _of_source(rows, plan).where(~_in_sample(F.col("size"), F.col("draw")) & (F.col("size") <= LONG * F.col("wanted")))
+    fit = others.select("source", "draw", F.array_min(F.transform(old, off)).alias("fit"))
+    plan = _add(plan, fit.groupBy("source").agg(F.min(F.struct("fit", "draw")).alias("best")))
+    better = F.coalesce(F.col("best.fit.off") < F.col("gap"), F.lit(False))
+    plan = plan.withColumns({
+        "dropped": F.when(better, F.col("best.fit.draw")),
+        "picked": F.when(better, F.concat("picked", F.array("best.draw"))).otherwise(F.col("picked")),
+    })
+    return plan.select("source", "source_size", "target", "whole", "wanted", "part", "lean", "longest", "last", "picked", "dropped")
+
+
+def _last_ones(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per source, about ``LAST`` documents that were taken just before the end."""
+    near = (F.col("rank") <= F.col("last")) & (F.col("rank") > F.col("last") - LAST / F.col("documents"))
+    ranked = _of_source(rows, plan).where((F.col("part") > 0) & (F.col("size") <= LONG * F.col("wanted")))
+    found = ranked.withColumn("rank", _rank(F.col("size"), F.col("draw"))).where(near)
+    return found.groupBy("source").agg(F.collect_set(F.struct("size", "draw")).alias("last_ones"))
+
+
+def _long_ones(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Per source, the long documents in the sample (at most ``1 / LONG``) and their words.
+
+    Sorted by length, one is taken whenever the sum of inclusion odds passes a whole
+    number, from a random start, so that their words follow the odds closely.
+    """
+    long = _of_source(rows, plan).where((F.col("size") > LONG * F.col("wanted")) & (F.col("size") <= F.col("wanted")))
+    long = long.groupBy("source", "size", "draw").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"), F.first(inclusion_odds(F.col("size"))).alias("odds"))
+    order = Window.partitionBy("source").orderBy("size", "draw")
+    start = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
+    long = long.withColumn("upto", start + F.sum("odds").over(order)).where(F.floor("upto") > F.floor(F.col("upto") - F.col("odds")))
+    long = long.withColumn("total", F.sum("words").over(order)).where("total <= wanted")
+    return long.groupBy("source").agg(F.collect_list("draw").alias("picked"), F.max("total").alias("long_words"))
+
+
+def _last_rank(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per source, the rank up to which the other documents fill the gap, and their words."""
+    ranked = _of_source(rows, plan).where((F.col("part") > 0) & (F.col("size") <= LONG * F.col("wanted")))
+    ranked = ranked.select("source", "gap", "size", _rank(F.col("size"), F.col("draw")).alias("rank")).withColumn("step", F.floor(F.col("rank") * STEPS))
+    steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+    steps = steps.withColumn("through", F.sum("words").over(Window.partitionBy("source").orderBy("step")))
+    full = F.col("through") <= F.col("gap")
+    cut = steps.groupBy("source").agg(
+        F.min(F.when(~full, F.col("step"))).alias("at"), F.coalesce(F.max(F.when(full, F.col("through"))), F.lit(0)).alias("before")
     )
     cut = written(cut, "mix-steps")
-    inside = left.join(cut, F.col("of").eqNullSafe(F.col("in")) & (F.col("step") == F.col("at")))
-    through = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("rank"))
+    inside = _of_source(ranked, cut).where("step = at")
+    through = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
     inside = inside.withColumn("through", through).where("through <= gap")
-    inside = inside.groupBy(F.col("of").alias("within")).agg(F.max("rank").alias("reached"), F.max("through").alias("words"))
-
-    found = ends.join(cut, F.col("of").eqNullSafe(F.col("in")), "left")
-    found = found.join(inside, F.col("of").eqNullSafe(F.col("within")), "left")
-    step_start = F.greatest(F.col("last"), F.col("at") / STEPS)
-    last = F.when(F.col("at").isNull(), 1.0).otherwise(F.coalesce("reached", step_start))
-    gap = F.col("gap") - F.coalesce("words", "before", F.lit(0))
-    spans = F.concat("spans", F.array(F.struct(last.alias("last"), F.col("most"))))
-    new = {"gap": gap, "most": gap / 2, "last": last, "open": gap > 0, "spans": spans}
-    kept = {c: F.when(F.col("open"), new[c]).otherwise(F.col(c)) if c in new else F.col(c) for c in ends.columns}
-    return found.select(*(value.alias(c) for c, value in kept.items()))
-
-
-def _next_filler(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """``ends`` with the one document more that brings each open source closest to its
-    target, if that is close or no span can follow."""
-    off = F.abs(F.col("gap") - F.col("size"))
-    best = (
-        _ranked(rows, ends)
-        .where((off < F.col("gap")) & ~_in_sample(F.col("rank"), F.col("size")))
-        .groupBy(F.col("of").alias("in"))
-        .agg(F.min(F.struct(off.alias("off"), "rank", "size")).alias("best"))
-    )
-    found = ends.join(best, F.col("of").eqNullSafe(F.col("in")), "left")
-    close = CLOSE * F.col("wanted")
-    fills = F.coalesce((F.col("best.off") <= close) | (F.col("last") >= 1), F.lit(False)) & F.col("best").isNotNull()
-    gap = F.when(fills, F.col("gap") - F.col("best.size")).otherwise(F.col("gap"))
-    fillers = F.when(fills, F.concat("fillers", F.array("best.rank"))).otherwise(F.col("fillers"))
-    new = {"gap": gap, "open": F.col("open") & (gap > close) & (fills | (F.col("last") < 1)), "fillers": fillers}
-    return found.select(*(new.get(c, F.col(c)).alias(c) for c in ends.columns))
+    inside = inside.groupBy("source").agg(F.max("rank").alias("reached"), F.max("through").alias("reached_words"))
+    last = F.when(F.col("at").isNull(), 1.0).otherwise(F.coalesce("reached", F.col("at") / STEPS))
+    return _add(cut, inside).select("source", last.alias("last"), F.coalesce("reached_words", "before").alias("words"))

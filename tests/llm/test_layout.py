@@ -62,6 +62,22 @@ def test_a_very_long_document_leaves_the_sample_at_its_target(spark):
             assert abs(r.taken - r.target) <= (5 if r.source == "a" else 50), (seed, r)
 
 
+def test_documents_are_taken_as_often_as_stated(spark):
+    sizes = [4 + i % 37 for i in range(300)] + [200, 400, 900]
+    docs = spark.createDataFrame([(i, " ".join("w" * n), "a") for i, n in enumerate(sizes)] + [(999, "v " * 20000, "b")], "doc_id long, text string, source string")
+    seeds, taken = 8, Counter()
+    for seed in range(seeds):
+        for r in mix_sources(docs, weights=(1,), share=0.4, most_copies=0.5, seed=seed).where("source = 'a'").collect():
+            taken[r.doc_id] += r.copies
+    wanted = 0.5 * sum(sizes)
+    part, longest = 0.5, max(sizes)
+    lean = sum(n * n for n in sizes) / longest / sum(sizes)
+    assert max(sizes) < wanted
+    for ids in (range(0, 100), range(100, 200), range(200, 300), [i for i in range(300) if sizes[i] > 30], [i for i in range(300) if sizes[i] < 10], [300], [301], [302]):
+        want = sum(part + part * (1 - part) * (lean - sizes[i] / longest) for i in ids) / len(ids)
+        assert abs(sum(taken[i] for i in ids) / seeds / len(ids) - want) < (0.06 if len(ids) > 1 else 0.45), ids
+
+
 def test_shards_have_no_gaps_and_grow_into_the_new_one(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit(9).alias("part"))
     docs = docs.unionByName(docs.limit(50)).unionByName(docs.limit(20).withColumn("doc_id", F.lit(None).cast("long")))
