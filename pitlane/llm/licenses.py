@@ -24,8 +24,22 @@ MORE_NOTICES = {
     "eclipse public license": "epl",
     "bsd license": "bsd",
     "isc license": "isc",
+    "boost software license": "bsl",
+    "gnu free documentation license": "gfdl",
+    "artistic license": "artistic",
+    "zlib license": "zlib",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
 }
+#: Identifiers of licences and exceptions; other words in an expression are prose.
+IDENTIFIER = re.compile(
+    r"(?:[al]?gpl|gfdl|mpl|epl|eupl|cddl|osl|afl|ecl|apache|artistic|bsl|ofl|zpl|lppl|psf|php)-\d[\d.]*(?:-only|-or-later)?\+?"
+    r"|bsd-\d-clause(?:-[a-z]+)*|0bsd|cc0-1\.0|cc-by(?:-nc)?(?:-sa|-nd)?-\d\.\d|mit(?:-0)?|isc|unlicense|zlib|wtfpl|ncsa|x11"
+    r"|postgresql|openssl|ms-[pr]l|python-2\.0|(?:documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+|[a-z0-9.+-]+-exception(?:-[\d.]+)?"
+)
 #: The words of an ``SPDX-License-Identifier:`` tag.
 TAG = "spdx license identifier"
 TAGGED = re.compile(rb"spdx-license-identifier:[ \t*/#>\"'-]*")
@@ -74,8 +88,8 @@ def postfix(expression: str) -> list[str] | None:
 
 
 def leading_expression(text: bytes, start: int = 0) -> str:
-    """The longest well-formed licence expression from ``start`` on in a lower-case
-    text, within its line; empty if there is none. What follows it is ignored."""
+    """The longest well-formed expression of known licences from ``start`` on in a
+    lower-case text, within its line; empty if there is none. What follows is ignored."""
     end, depth, operand_next, at = start, 0, True, start
     while match := TOKEN.match(text, at):
         token, at = match[1].decode(), match.end()
@@ -86,7 +100,7 @@ def leading_expression(text: bytes, start: int = 0) -> str:
             depth -= 1
         elif token in PRECEDENCE and not operand_next:
             operand_next = True
-        elif name and name not in PRECEDENCE and token not in "()" and operand_next:
+        elif operand_next and IDENTIFIER.fullmatch(name):
             operand_next = False
             at -= len(token) - len(name)
         else:
@@ -126,10 +140,11 @@ def _scan(text: bytes | None, automaton: ahocorasick.Automaton, allowed: frozens
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
     notices, expressions, tagged, at, word = [], [], False, 0, 0
     hits = [(end + 1 - len(phrase) - 2, phrase, label) for end, (phrase, label) in automaton.iter(line)]
-    for start, phrase, label in sorted(hits):
+    for start, phrase, label in sorted(hits, key=lambda hit: (hit[0], -len(hit[1]))):
+        longer = start == at and notices  # a longer phrase that starts here says more
         word, at = word + line.count(" ", at, start), start
         tagged |= phrase == TAG
-        if phrase != TAG:
+        if phrase != TAG and (phrase in NOTICES or not longer):
             notices.append({"phrase": phrase, "label": label, "word": word})
     for match in TAGGED.finditer(lowered) if tagged else ():
         expression = leading_expression(lowered, match.end())

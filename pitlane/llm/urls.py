@@ -10,8 +10,9 @@ PERIOD = "month"
 
 
 def host_of(url: Column) -> Column:
-    """The lower-case host of a URL, without user, port and final dot; null if there is none."""
-    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """The lower-case host of a URL, without user, port and final dot; null if there is
+    none. IPv6 addresses keep their brackets."""
+    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1)
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 

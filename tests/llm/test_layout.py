@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitlane.llm.mixing import mix_sources, source_targets
 from pitlane.llm.order_minhash import likeness, order_fingerprint, with_next_row
 from pitlane.llm.sharding import jump_shard, shard_documents
-from pitlane.llm.urls import screen_urls
+from pitlane.llm.urls import host_of, screen_urls
 
 
 def targets_by_rounds(sizes, weights, share, most):
@@ -125,6 +125,12 @@ def test_next_row_in_descending_order(spark):
     assert with_next_row(docs.limit(0), ["text"]).count() == 0
 
 
+def test_hosts(spark):
+    urls = {"http://[2001:db8::1]/a": "[2001:db8::1]", "http://me@[2001:DB8::2]:80/": "[2001:db8::2]", "https://a.example.:8/x": "a.example", "http:///x": None}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.host for r in rows.select("url", host_of(F.col("url")).alias("host")).collect()} == urls
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     day = lambda m, d: dt.datetime(2024, m, d)
     entries = spark.createDataFrame(

@@ -52,6 +52,10 @@ def test_licence_expression_in_joined_lines(spark):
         b"mit) or isc": "mit",
         b"(mit copyright": "",
         b"mit_like": "",
+        b"mit and this file is free": "mit",
+        b"mit or see the license file": "mit",
+        b"this file is free": "",
+        b"gpl-2.0-or-later with classpath-exception-2.0 or licenseref-own": "gpl-2.0-or-later with classpath-exception-2.0 or licenseref-own",
         b"": "",
     }.items():
         assert leading_expression(text) == want
@@ -60,6 +64,13 @@ def test_licence_expression_in_joined_lines(spark):
     assert [(e.licenses, e.permitted) for e in rows.first().s.expressions] == [(["mit"], True), (["gpl-2.0"], False)]
 
 
+def test_the_longest_phrase_names_the_licence(spark):
+    texts = ["Creative Commons Attribution-NonCommercial 4.0", "Creative Commons Attribution 4.0. Creative Commons Attribution-ShareAlike"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    got = rows.select("id", license_scan(F.col("text")).alias("s")).orderBy("id").collect()
+    assert [[n.label for n in r.s.notices] for r in got] == [["cc-by-nc"], ["cc-by", "cc-by-sa"]]
+
+
 def test_rare_languages_are_learned_from_a_large_corpus(spark):
     rows = [("xx", f"kalo mita {i}") for i in range(3000)] + [("yy", f"noch egal {i}") for i in range(3)]
     docs = spark.createDataFrame(rows, "lang string, text string")
