@@ -15,6 +15,10 @@ times the rate of the others does not pile up in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +36,9 @@ LATERAL_MAX = 58.0
 LONGITUDINAL_MIN = -58.0
 LONGITUDINAL_MAX = 39.0
 
-# Savitzky-Golay weights (times 70) of a 5-point cubic fit: the interior row
-# uses rows -2..+2; the first and second rows use the first five rows of the
-# series, the last two rows mirror them on the last five.
-SAVGOL_DIVISOR = 70.0
-SAVGOL_INTERIOR = (-6, 24, 34, 24, -6)
-SAVGOL_FIRST = (69, 4, -6, 4, -1)
-SAVGOL_SECOND = (4, 54, 24, -16, 4)
-SAVGOL_SECOND_LAST = (4, -16, 24, 54, 4)
-SAVGOL_LAST = (-1, 4, -6, 4, 69)
+# Rows that smoothing fits a polynomial to, and its order.
 SAVGOL_WINDOW = 5
+SAVGOL_ORDER = 3
 
 ENRICHED_COLUMNS = [
     "session_id", "car_number", "Date", "SessionTime", "RPM", "Speed", "nGear", "Throttle",
@@ -191,30 +188,27 @@ def plausible_samples(
     return with_time_bucket(x, bucket_ns).checkpoint()
 
 
-def _weighted(weights: tuple[int, ...], values: list[Column]) -> Column:
-    total = None
-    for w, v in zip(weights, values):
-        term = F.lit(float(w)) * v
-        total = term if total is None else total + term
-    return total / F.lit(SAVGOL_DIVISOR)
+def savgol_weights(window: int, order: int) -> np.ndarray:
+    """Row i holds the weights that give point i of the polynomial of ``order`` fitted by
+    least squares to ``window`` evenly spaced points."""
+    if window % 2 == 0 or not 0 <= order < window:
+        raise ValueError("the window must be odd and longer than the order")
+    basis, _ = np.linalg.qr(np.vander(np.linspace(-1, 1, window), order + 1))
+    return basis @ basis.T
 
 
-def _savgol(c: str) -> Column:
-    def at(k: int) -> Column:
-        if k == 0:
-            return F.col(c)
-        return F.col(prev_name(c, -k)) if k < 0 else F.col(next_name(c, k))
+def _savgol(c: str, weights: np.ndarray) -> Column:
+    window = len(weights)
 
-    pos, n = F.col(POS), F.col(LEN)
-    from_end = n - pos + 1
-    return (
-        F.when(n < SAVGOL_WINDOW, F.col(c))
-        .when(pos == 1, _weighted(SAVGOL_FIRST, [at(k) for k in range(0, 5)]))
-        .when(pos == 2, _weighted(SAVGOL_SECOND, [at(k) for k in range(-1, 4)]))
-        .when(from_end == 1, _weighted(SAVGOL_LAST, [at(k) for k in range(-4, 1)]))
-        .when(from_end == 2, _weighted(SAVGOL_SECOND_LAST, [at(k) for k in range(-3, 2)]))
-        .otherwise(_weighted(SAVGOL_INTERIOR, [at(k) for k in range(-2, 3)]))
-    )
+    def fitted(i: int) -> Column:
+        """The fit at place i of the window around it."""
+        points = [prev_name(c, i - k) if k < i else next_name(c, k - i) if k > i else c for k in range(window)]
+        return reduce(add, (F.lit(float(w)) * F.col(p) for w, p in zip(weights[i], points)))
+
+    value = F.when(F.col(LEN) < window, F.col(c))
+    for i in range(window // 2):
+        value = value.when(F.col(POS) == i + 1, fitted(i)).when(F.col(LEN) - F.col(POS) == i, fitted(window - 1 - i))
+    return value.otherwise(fitted(window // 2))
 
 
 SMOOTHED = ["lateral_acceleration", "longitudinal_acceleration"]
@@ -222,14 +216,16 @@ SMOOTHED = ["lateral_acceleration", "longitudinal_acceleration"]
 
 def savgol_smooth(
     df: DataFrame, columns: list[str] = SMOOTHED, bucket_ns: int = DEFAULT_BUCKET_NS, keyed: bool = False,
+    window: int = SAVGOL_WINDOW, order: int = SAVGOL_ORDER,
 ) -> DataFrame:
-    """5-point cubic Savitzky-Golay smoothing of ``columns`` along each car's
-    series, by row position (time spacing is ignored). The first and last two
-    rows take the fit through the first or last five rows; series shorter
-    than five rows pass through unchanged."""
+    """Savitzky-Golay smoothing of ``columns`` along each car's series, by row
+    position (time spacing is ignored): each row takes the value of the polynomial of
+    ``order`` fitted to the ``window`` rows around it. Rows near an end take the fit
+    through the first or last ``window`` rows; shorter series pass through unchanged."""
+    weights = savgol_weights(window, order)
     b = df if BUCKET in df.columns else with_time_bucket(df, bucket_ns)
-    x = with_neighbours(b, SERIES, BUCKET, series_order(b), columns, before=4, after=4, keyed=keyed)
-    smoothed = {c: _savgol(c).alias(c) for c in columns}
+    x = with_neighbours(b, SERIES, BUCKET, series_order(b), columns, before=window - 1, after=window - 1, keyed=keyed)
+    smoothed = {c: _savgol(c, weights).alias(c) for c in columns}
     return x.select(*[smoothed.get(c, F.col(c)) for c in df.columns])
 
 

@@ -61,17 +61,13 @@ def lap(event, team, driver, number, end, lap_time, compound, age, pit_out, stat
 
 
 def test_golden_tyre_aging(spark):
-    laps = spark.createDataFrame([
-        lap(1, "Mercedes", "HAM", "44", 90000, 90, "Soft", 0, None, "1"),
-        lap(1, "Mercedes", "HAM", "44", 95000, 95, "Soft", 1, None, "1"),
-        lap(1, "Mercedes", "HAM", "44", 195000, 100, "Soft", 2, None, "1"),
-        lap(1, "Ferrari", "VET", "5", 90000, 90, "Medium", 5, None, "1"),
-        lap(1, "Ferrari", "VET", "5", 181000, 91, "Medium", 6, None, "1"),
-        lap(2, "Red Bull", "RIC", "3", 90000, 90, "Soft", 0, None, "1"),
-        lap(2, "Red Bull", "RIC", "3", 181000, 91, "Soft", 1, None, "0"),
-        lap(2, "Red Bull", "RIC", "3", 273000, 92, "Soft", 2, 0, "1"),
-    ], LAP_TIMINGS)
-    out = {r["driver_code"]: r["tyre_age_factor"] for r in lp.tyre_aging_slopes(laps).collect()}
-    assert close(out["HAM"], 0.05555555555555558)
-    assert close(out["VET"], 0.011111111111111072)
-    assert math.isnan(out["RIC"])
+    # Gaps to the best lap are 0, 5/90 and 10/90 at ages 0, 1 and 2: a slope of 5/90.
+    laps = [lap(1, "North", "ANA", "7", 1000 + 100 * age, time, "Soft", age, None, "1") for age, time in enumerate((90, 95, 100))]
+    # 80, 84, 82 and 90 s: gaps 0, 4, 2 and 10 eightieths around age 4.5. The slope is
+    # (0 * -1.5 + 4 * -0.5 + 2 * 0.5 + 10 * 1.5) / 80 / 5 = 14 / 400.
+    laps += [lap(1, "South", "BEN", "8", 2000 + 100 * age, time, "Hard", age, None, "1") for age, time in zip((3, 4, 5, 6), (80, 84, 82, 90))]
+    # A yellow flag and a pit exit leave one lap, which has no slope.
+    laps += [lap(2, "West", "CEM", "9", 3000, 70, "Wet", 4, None, "1"), lap(2, "West", "CEM", "9", 3100, 60, "Wet", 5, None, "2"),
+             lap(2, "West", "CEM", "9", 3200, 75, "Wet", 6, 3150, "1")]
+    out = {r["driver_code"]: r["tyre_age_factor"] for r in lp.tyre_aging_slopes(spark.createDataFrame(laps, LAP_TIMINGS)).collect()}
+    assert close(out["ANA"], 5 / 90) and close(out["BEN"], 14 / 400) and math.isnan(out["CEM"])

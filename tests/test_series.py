@@ -5,6 +5,8 @@ change results."""
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,20 @@ def test_savgol_keeps_a_cubic(spark):
         assert abs(got - want) < 1e-9 * max(1, abs(want))
 
 
+def test_savgol_keeps_polynomials_up_to_its_order(spark):
+    for window, order in ((3, 1), (7, 2), (9, 4), (5, 0)):
+        values = [sum((k + 1) * (x / 10) ** k for k in range(order + 1)) for x in range(23)]
+        df = samples(spark, values).withColumn("lateral_acceleration", F.col("Y")).withColumn("longitudinal_acceleration", F.col("Y"))
+        out = tm.savgol_smooth(df, bucket_ns=4_000_000_000, window=window, order=order).orderBy("SessionTime").collect()
+        assert all(abs(r["lateral_acceleration"] - v) < 1e-9 for r, v in zip(out, values)), (window, order)
+    noisy = [(-1) ** i for i in range(9)]
+    df = samples(spark, noisy).withColumn("lateral_acceleration", F.col("Y")).withColumn("longitudinal_acceleration", F.col("Y"))
+    out = tm.savgol_smooth(df, window=3, order=1).orderBy("SessionTime").collect()
+    assert abs(out[4]["lateral_acceleration"] + 1 / 3) < 1e-12  # the mean of -1, 1 and -1
+    with pytest.raises(ValueError):
+        tm.savgol_weights(4, 2)
+
+
 def test_short_series_pass_through(spark):
     df = samples(spark, [1, 2, 3, 4]).withColumn("lateral_acceleration", F.col("Y")).withColumn("longitudinal_acceleration", F.col("X"))
     out = tm.savgol_smooth(df).orderBy("SessionTime").collect()
