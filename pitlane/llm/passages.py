@@ -30,12 +30,13 @@ COUNTED = 32
 #: Base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 STRIDE = 1 << 20
-NO_ID = (1 << 63) - 1
+#: Documents without an id are numbered from here on.
+NO_ID = 1 << 62
 
 COUNT = pa.schema([("least", pa.int64()), ("n", pa.int64())])
 #: A document (id and hash of its text), words before a piece of it, and that piece.
 Piece = tuple[tuple[int, int], int, bytes]
-PARCEL = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("starts", pa.binary()), ("data", pa.binary())])
+PARCEL = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("hashes", pa.binary()), ("starts", pa.binary()), ("data", pa.binary())])
 RANGE = "id long, text_hash long, start long, stop long"
 
 
@@ -150,6 +151,11 @@ def _numbered(documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places.reshape(-1)
 
 
+def _bytes(documents: np.ndarray) -> tuple[bytes, bytes]:
+    """Ids and text hashes, packed for the way."""
+    return documents[:, 0].tobytes(), documents[:, 1].astype(np.uint32).tobytes()
+
+
 def _cut(text: bytes, size: int) -> Iterator[tuple[int, bytes]]:
     """A text as pieces of bounded length that share all but one word of a window,
     each with the number of words before it."""
@@ -225,7 +231,7 @@ def _pack(
     rows: list[tuple] = []
     if repeated.any():
         of, start, stop = _ranges(ids[repeated], places[repeated], size)
-        rows.append((int(owners[of[0], 0]) % buckets, owners[of].tobytes(), np.stack([start, stop]).tobytes(), None))
+        rows.append((int(owners[of[0], 0]) % buckets, *_bytes(owners[of]), np.stack([start, stop]).astype(np.int32).tobytes(), None))
     least = _minimisers(words, size)[at[~repeated]]
     at, ids, places = at[~repeated], ids[~repeated], places[~repeated]
     alone = np.isin(least, crowded)
@@ -241,7 +247,7 @@ def _pack(
     for lo, hi in zip(edges[:-1], edges[1:]) if len(order) else ():
         part = order[lo:hi]
         data = packer.compress(b"\n".join([text[begins[k] : ends[k]] for k in part.tolist()]))
-        rows.append((int(bucket[part[0]]), owners[ids[first[part]]].tobytes(), places[first[part]].tobytes(), data))
+        rows.append((int(bucket[part[0]]), *_bytes(owners[ids[first[part]]]), places[first[part]].astype(np.int32).tobytes(), data))
     for k in range(0, len(rows), 4096):
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[k : k + 4096]), PARCEL)], schema=PARCEL)
 
@@ -251,8 +257,9 @@ def _settle(parcels: pa.Table, size: int) -> pa.Table:
     unpack = zstandard.ZstdDecompressor().decompress
     pieces: list[bytes] = []
     documents, places, done = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)], [np.empty((0, 4), np.int64)]
-    for row in parcels.select(["ids", "starts", "data"]).to_pylist():
-        of, start = np.frombuffer(row["ids"], np.int64).reshape(-1, 2), np.frombuffer(row["starts"], np.int64)
+    for row in parcels.select(["ids", "hashes", "starts", "data"]).to_pylist():
+        of = np.column_stack([np.frombuffer(row["ids"], np.int64), np.frombuffer(row["hashes"], np.uint32).astype(np.int64)])
+        start = np.frombuffer(row["starts"], np.int32).astype(np.int64)
         if row["data"] is None:
             done.append(np.hstack([of, start.reshape(2, -1).T]))
             continue
@@ -272,9 +279,12 @@ def _settle(parcels: pa.Table, size: int) -> pa.Table:
     return pa.table({name: pa.array(np.ascontiguousarray(c)) for name, c in zip(("id", "text_hash", "start", "stop"), found)})
 
 
-def _text_hash(text_col: str) -> Column:
-    """Tells documents apart that share an id or have none."""
-    return F.xxhash64(text_col)
+def _document(id_col: str, text_col: str) -> tuple[Column, Column]:
+    """Tells documents apart by id and 32 bits of a text hash; the hash also stands in
+    for an id that is null, above all usual ids."""
+    hashed = F.xxhash64(text_col)
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(hashed, 2))
+    return key, F.pmod(hashed, F.lit(1 << 32))
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 20) -> DataFrame:
@@ -290,8 +300,8 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, 3 * total // BLOCK)
 
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    rows = docs.select(key.alias("id"), _text_hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    key, text_hash = _document(id_col, text_col)
+    rows = docs.select(key.alias("id"), text_hash.alias("text_hash"), F.col(text_col).alias("text"))
     # A word takes two bytes at least, so a small corpus has no crowd.
     crowded = _crowded(rows, size) if total >= 2 * CROWD else np.empty(0, np.uint64)
 
@@ -299,7 +309,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for pieces in _blocks(batches, size):
             yield from _pack(pieces, size, buckets, crowded)
 
-    parcels = rows.mapInArrow(pack, "bucket long, ids binary, starts binary, data binary")
+    parcels = rows.mapInArrow(pack, "bucket long, ids binary, hashes binary, starts binary, data binary")
     return parcels.groupBy("bucket").applyInArrow(
         lambda table: _settle(table, size), RANGE
     )
@@ -340,6 +350,6 @@ def without_repeated_passages(
         )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    own = (F.coalesce(F.col("id").cast("long"), F.lit(NO_ID)) == F.col("of")) & (_text_hash("text") == F.col("of_hash"))
-    joined = rows.join(ranges, own, "left")
+    key, text_hash = _document("id", "text")
+    joined = rows.join(ranges, (key == F.col("of")) & (text_hash == F.col("of_hash")), "left")
     return joined.select("id", keep("text", "starts", "stops").alias("found")).select("id", "found.*")
