@@ -88,7 +88,7 @@ def mix_sources(
 
     of, size_name, draw_name = (unused_name(docs, n) for n in ("of_source", "size", "draw"))
     plan = plan.withColumnRenamed("source", of)
-    joined = docs.withColumns({size_name: size, draw_name: draw}).join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col(of)))
+    joined = docs.withColumns({size_name: size, draw_name: draw}).join(plan, F.col(source_col).eqNullSafe(F.col(of)))
     copies = F.col("whole") + _in_sample(F.col(size_name), F.col(draw_name)).cast("int")
     return joined.select(*docs.columns, size_name, "source_size", "target", copies.cast("int").alias("copies"))
 
@@ -116,7 +116,7 @@ def _in_sample(size: Column, draw: Column) -> Column:
 def _of_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows with the plan of their source, which is one row each."""
     plan = plan.withColumnRenamed("source", "of")
-    return rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
 
 def _add(plan: DataFrame, found: DataFrame) -> DataFrame:
