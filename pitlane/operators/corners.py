@@ -35,7 +35,7 @@ def session_corners(sessions: DataFrame, meetings: DataFrame, corners: DataFrame
     circuits = placed.groupBy(F.col("year").alias("season"), F.col("circuit_key").alias("Circuit_Key")).agg(
         F.collect_set(site).alias("corners")
     )
-    held = meetings.select(F.col("id").alias("event_id"), "season", "Circuit_Key").join(F.broadcast(circuits), ["season", "Circuit_Key"])
+    held = meetings.select(F.col("id").alias("event_id"), "season", "Circuit_Key").join(broadcast_if_small(circuits), ["season", "Circuit_Key"])
     return sessions.select(F.col("id").alias("session_id"), "event_id").join(held, "event_id").select("session_id", "corners").distinct()
 
 
