@@ -229,6 +229,14 @@ def savgol_smooth(
     return x.select(*[smoothed.get(c, F.col(c)) for c in df.columns])
 
 
+def smoothed_speed(df: DataFrame, window: int, order: int, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    """Add ``smoothed_speed``: the Savitzky-Golay fit along the car's samples with a known
+    speed. Samples without a speed keep their rows, with NULL."""
+    known = df.filter("Speed is not null").withColumn("smoothed_speed", F.col("Speed"))
+    rest = df.filter("Speed is null").withColumn("smoothed_speed", F.col("Speed"))
+    return savgol_smooth(known, ["smoothed_speed"], bucket_ns, keyed=True, window=window, order=order).unionByName(rest)
+
+
 def winsorize(df: DataFrame, preserve_sign: bool = False) -> DataFrame:
     """Clamp smoothed accelerations: lateral to [0, 58]; longitudinal below -58
     to -58 and above 39 to -39 (the warehouse's historical sign flip) unless

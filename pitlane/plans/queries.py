@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import fantasy as fa
 from pitlane.operators import laps as lp
 from pitlane.operators import performance as pf
+from pitlane.operators import races as rc
 from pitlane.operators import results as rs
 from pitlane.operators import sessions as ss
 from pitlane.operators import telemetry as tm
@@ -184,6 +185,32 @@ def lap_weather(spark: SparkSession, root: str) -> DataFrame:
     return lp.lap_weather(_t(spark, root, "lap_timings"), _t(spark, root, "weather_samples"))
 
 
+def _race_laps(spark: SparkSession, root: str) -> DataFrame:
+    return rc.race_laps(_t(spark, root, "lap_timings"), _t(spark, root, "track_sessions"))
+
+
+def race_lap_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver's place, gaps and passes at the end of every race lap."""
+    return rc.race_lap_chart(_race_laps(spark, root))
+
+
+def pit_stop_losses(spark: SparkSession, root: str) -> DataFrame:
+    """The time each pit stop of a race cost, and the tyres changed."""
+    return rc.pit_stop_losses(_race_laps(spark, root))
+
+
+def tyre_adjusted_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers ranked per session and compound by pace without the effect of tyre age."""
+    return rc.tyre_adjusted_pace(_t(spark, root, "lap_timings"), rc.compound_ageing(tyre_event_constructor(spark, root)))
+
+
+def race_tyre_strategy(spark: SparkSession, root: str) -> DataFrame:
+    """The tyre plan that would have been fastest in each race."""
+    laps, ageing = _race_laps(spark, root), rc.compound_ageing(tyre_event_constructor(spark, root))
+    pace = rc.tyre_adjusted_pace(laps, ageing)
+    return rc.race_tyre_strategy(laps, _t(spark, root, "track_sessions"), pace, ageing, rc.pit_stop_losses(laps))
+
+
 def stg_laps(spark: SparkSession, root: str) -> DataFrame:
     return lp.stage_laps(_t(spark, root, "lap_timings")).select(
         "session_id", "event_id", "driver_code", "lap_number", "lap_time", "tyre_compound",
@@ -237,6 +264,13 @@ def savgol_smoothing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def speed_trace_smoothing(spark: SparkSession, root: str, window: int = 11, order: int = 5) -> DataFrame:
+    """Each car's speed trace smoothed with a window and polynomial order of choice."""
+    return tm.smoothed_speed(_motion(spark, root), window, order).select(
+        "session_id", "car_number", "SessionTime", "Speed", "smoothed_speed"
+    )
+
+
 def acceleration_winsorize(spark: SparkSession, root: str) -> DataFrame:
     return tm.winsorize(_smoothed(spark, root)).select(
         "session_id", "car_number", "SessionTime", "lateral_acceleration", "longitudinal_acceleration"

@@ -12,6 +12,7 @@ from pitlane.operators import channels as ch
 from pitlane.operators import fantasy as fa
 from pitlane.operators import laps as lp
 from pitlane.operators import performance as pf
+from pitlane.operators import races as rc
 from pitlane.operators import results as rs
 from pitlane.operators import sessions as ss
 from pitlane.operators import telemetry as tm
@@ -43,6 +44,9 @@ REFERENCE_SQL: dict[str, str] = {
     "tyre_event_performance": lp.TYRE_EVENT_PERFORMANCE_SQL,
     "lap_intervals": lp.LAP_INTERVALS_SQL,
     "lap_weather": lp.LAP_WEATHER_SQL,
+    "race_lap_chart": rc.RACE_LAP_CHART_SQL,
+    "pit_stop_losses": rc.PIT_STOP_LOSSES_SQL,
+    "tyre_adjusted_pace": rc.tyre_adjusted_pace_sql(lp.TYRE_EVENT_CONSTRUCTOR_SQL),
     "corner_apex_speeds": CORNER_APEX_SPEEDS_SQL,
     "telemetry_lap_positions": lp.TELEMETRY_LAP_POSITIONS_SQL,
     "stg_laps": lp.STG_LAPS_SQL,
