@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from pitlane.functions import offset_seconds
 from pitlane.operators.series import next_name, with_neighbours
@@ -298,12 +298,14 @@ def _flatten(prefix: str, struct_type: StructType, path: str) -> list:
 
 
 def flatten_events(session_info: DataFrame, season: int | None = None, round_number: int | None = None,
-                   session_number: str = "4") -> DataFrame:
+                   session_number: str | None = "4") -> DataFrame:
     """Meeting rows from nested session-info records (one per session): the
     meeting's ``Key`` and ``Name`` become ``id`` and ``name``, nested structs
     such as ``Country`` and ``Circuit`` are flattened with ``_``; the record
-    of ``session_number`` represents the weekend."""
-    info = session_info.filter(F.col("Number").cast("string") == session_number) if "Number" in session_info.columns else session_info
+    of ``session_number`` represents the weekend. Without a session number every
+    record counts, and a meeting takes its row from the one that knows most of it."""
+    one = session_number is not None and "Number" in session_info.columns
+    info = session_info.filter(F.col("Number").cast("string") == session_number) if one else session_info
     meeting = info.schema["Meeting"].dataType
     cols = []
     for f in meeting.fields:
@@ -316,6 +318,10 @@ def flatten_events(session_info: DataFrame, season: int | None = None, round_num
         else:
             cols.append(F.col(f"Meeting.{f.name}").alias(f.name))
     out = info.select(*cols)
+    if session_number is None:
+        unknown = sum((F.col(c).isNull().cast("int") for c in out.columns), F.lit(0))
+        fullest = F.min(F.struct(unknown.alias("unknown"), *out.columns)).alias("m")
+        out = out.filter("id is not null").groupBy(F.col("id").alias("meeting")).agg(fullest).select(*(f"m.{c}" for c in out.columns))
     if season is not None:
         out = out.withColumn("season", F.lit(season).cast("bigint"))
     if round_number is not None:
@@ -325,12 +331,16 @@ def flatten_events(session_info: DataFrame, season: int | None = None, round_num
 
 def session_records(session_info: DataFrame) -> DataFrame:
     """Session rows from nested session-info records: id, number, meeting,
-    name, type, ISO local start and end and the UTC offset as text."""
+    name, type, ISO local start and end and the UTC offset as text. Starts and
+    ends that are text already stay as they are."""
+    def iso(c: str) -> Column:
+        is_text = isinstance(session_info.schema[c].dataType, StringType)
+        return F.col(c) if is_text else F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss")
+
     return session_info.select(
         F.col("Key").alias("id"), F.col("Number").cast("string").alias("session_number"),
         F.col("Meeting.Key").alias("event_id"), F.col("Name").alias("name"), F.col("Type").alias("type"),
-        F.date_format(F.col("StartDate"), "yyyy-MM-dd'T'HH:mm:ss").alias("start_date"),
-        F.date_format(F.col("EndDate"), "yyyy-MM-dd'T'HH:mm:ss").alias("end_date"),
+        iso("StartDate").alias("start_date"), iso("EndDate").alias("end_date"),
         F.col("GmtOffset").cast("string").alias("local_timezone_utc_offset"),
     )
 

@@ -103,6 +103,16 @@ FANTASY_LOOKUP = _struct(
 # The hand-kept lookup file as landed: one CSV per kind, with a header.
 LOOKUP_CSV = _struct(("id", S), ("name", S), ("active", L), ("team_id", L), ("parent_team", S))
 
+# One session's record, as served by the timing service. Keys may come as text.
+SESSION_RECORD = _struct(
+    ("Key", L), ("Number", S), ("Name", S), ("Type", S), ("StartDate", S), ("EndDate", S), ("GmtOffset", S),
+    ("Meeting", _struct(
+        ("Key", L), ("Name", S),
+        ("Country", _struct(("Key", L), ("Code", S), ("Name", S))),
+        ("Circuit", _struct(("Key", L), ("ShortName", S))),
+    )),
+)
+
 _ASSET_LIST = ArrayType(_struct(("abbreviation", S)), True)
 FANTASY_CURRENT = _struct(("season", L), ("drivers", _ASSET_LIST), ("constructors", _ASSET_LIST))
 

@@ -177,3 +177,16 @@ def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) ->
     else:
         raise ValueError(f"unknown kind {kind!r}")
     return {"model": name, "kind": kind, "rows": rows, "columns": [(f.name, f.dataType.simpleString()) for f in df.schema.fields]}
+
+
+def read_drifting_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """JSON documents, one a line, whose fields and types differ from one to the next.
+
+    Each document is read as a variant and then brought to ``schema``: a field that it
+    lacks, or whose value does not fit, is NULL, and numbers written as text are numbers.
+    No document is lost, and text stays as it is.
+    """
+    reader = spark.read.option("singleVariantColumn", "document").option("recursiveFileLookup", "true")
+    return reader.json(path).select(F.try_variant_get("document", "$", schema.simpleString()).alias("d")).select(
+        *(F.col(f"d.{f.name}") for f in schema.fields)
+    )
