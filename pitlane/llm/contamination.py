@@ -10,8 +10,8 @@ from pitlane.llm.tables import unused_name, written
 
 
 def words_of(text: Column) -> Column:
-    """Runs of letters and digits of a text, lower-cased."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Runs of letters, combining marks and digits of a text, lower-cased."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{Nd}]+"), "")
 
 
 def _sketches(items: DataFrame, size: int, least: float) -> DataFrame:
@@ -43,16 +43,17 @@ def contained_items(
     Documents are searched by containment, so their length does not matter: of a
     document's shingle hashes, those below the largest one in any sketch are looked up
     among the items' MinHash sketches. Each text found is then compared with the item
-    shingle by shingle, as text.
+    shingle by shingle. Only texts that hold a sketch hash are moved for that: as long as
+    the keys of the texts found are few enough for Spark to broadcast, all others stay
+    where they are, and beyond that size they are joined by a shuffle.
 
-    An item with fewer than ``size`` words is a single shingle and matches only a
-    document of just these words. Items without words, null or empty texts match
+    Items and documents with fewer than ``size`` words, null and empty texts match
     nothing; repeated items count once and repeated documents each have their rows.
     ``text_key`` is the SHA-256 of the text, which also names documents without an id.
     """
     items = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("item_text")).distinct()
     items = items.select("item_id", F.xxhash64("item_id", "item_text").alias("item"), words_of(F.col("item_text")).alias("words"))
-    items = items.where(F.size("words") > 0)
+    items = items.where(F.size("words") >= size)
     sketches = written(_sketches(items, size, least), "item-sketches")
     highest = sketches.agg(F.max("hash")).first()[0]
 
@@ -67,7 +68,8 @@ def contained_items(
 
     wanted = items.select("item_id", "item", F.array_distinct(shingles(F.col("words"))).alias("item_shingles"))
     wanted = found.join(wanted, "item").select("key", "item_id", "item_shingles")
-    pairs = rows.withColumn("key", F.xxhash64("text")).join(wanted, "key")
+    suspects = rows.withColumn("key", F.xxhash64("text")).join(found.select("key"), "key", "left_semi")
+    pairs = suspects.join(wanted, "key")
     shared = F.array_intersect("item_shingles", shingles(words_of(F.col("text"))))
     share = F.size(shared) / F.size("item_shingles")
     return pairs.select("id", F.sha2("text", 256).alias("text_key"), "item_id", share.alias("containment")).where(

@@ -20,6 +20,7 @@ from pitlane.llm.passages import without_repeated_passages
 from pitlane.llm.sharding import jump_shard, shard_documents
 from pitlane.llm.simhash import near_duplicate_groups
 from pitlane.llm.tokens import token_count
+from pitlane.llm.urls import screen_urls
 
 SHARDS = 24
 TOKEN_LIMIT = 512
@@ -124,10 +125,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of each item they hold."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return contained_items(documents(spark, data_dir), items).select(
-        F.col("id").alias("doc_id"), "item_id", "containment"
+        F.col("id").alias("doc_id"), "item_id", F.col("containment").alias("share")
     )
 
 
+def url_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captured page with the block lists that held its host when it was fetched."""
+    captures, listings = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("page_captures", "block_listings"))
+    return screen_urls(captures, listings).select("capture_id", "host", "block_lists")
+
+
 def order_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order MinHash fingerprints of each document and of the same text with its last
     third replaced by the start of the next document, and how alike they are."""

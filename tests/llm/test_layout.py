@@ -6,10 +6,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from pitlane.llm import queries
 from pitlane.llm.mixing import mix_sources, source_targets
 from pitlane.llm.order_minhash import likeness, order_fingerprint, with_next_row
 from pitlane.llm.sharding import jump_shard, shard_documents
-from pitlane.llm.urls import host_of, screen_urls
+from pitlane.llm.urls import URL_SCREENING_SQL, host_of, screen_urls
+from tests.compare import assert_same, duckdb_for
+from tests.conftest import odd_dir
 
 
 def targets_by_rounds(sizes, weights, share, most):
@@ -133,18 +136,28 @@ def test_hosts(spark):
 
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     day = lambda m, d: dt.datetime(2024, m, d)
-    entries = spark.createDataFrame(
-        [("ads", "Bad.example", "add", day(1, 10)), ("ads", "bad.example", "remove", day(3, 5)), ("ads", "bad.example", "add", day(6, 1)),
-         ("spy", "x.bad.example", "add", day(2, 1)), ("spy", None, "add", day(1, 1)), ("ads", "gone.example", "remove", day(1, 1))],
-        "list string, host string, action string, changed_at timestamp",
+    listings = spark.createDataFrame(
+        [("ads", " Bad.example.", day(1, 10), day(3, 5)), ("ads", "bad.example", day(6, 1), None), ("Ads", "bad.example", day(6, 1), None),
+         ("spy", "x.bad.example", day(2, 1), None), ("spy", "", day(1, 1), None), ("ads", "gone.example", day(2, 1), day(1, 1)),
+         ("ads", "1.2.3.4", day(1, 1), None), ("ads", "3.4", day(1, 1), None), ("ads", "4", day(1, 1), None)],
+        "list_name string, domain string, listed_from timestamp, listed_until timestamp",
     )
     cases = [
         ("http://bad.example/a", day(1, 9), []), ("http://bad.example/a", day(1, 10), ["ads"]),
         ("https://me@X.bad.example:80/a", day(2, 20), ["ads", "spy"]), ("http://x.bad.example.", day(3, 5), ["spy"]),
-        ("http://verybad.example/", day(2, 1), []), ("http://bad.example?q", day(12, 31), ["ads"]),
+        ("http://verybad.example/", day(2, 1), []), ("http://bad.example?q", day(12, 31), ["Ads", "ads"]),
+        ("http://1.2.3.4/", day(5, 1), ["ads"]), ("http://9.2.3.4/", day(5, 1), []), ("http://[::1.2.3.4]/", day(5, 1), []),
         ("http://gone.example", day(5, 1), []), (None, day(2, 1), []), ("http://bad.example", None, []), ("no url", day(2, 1), []),
     ]
-    rows = spark.createDataFrame([(i, u, t, "own") for i, (u, t, _) in enumerate(cases)], "id int, url string, fetched_at timestamp, lists string")
-    got = screen_urls(rows, entries).orderBy("id").collect()
-    assert [r.lists for r in got] == [want for _, _, want in cases]
-    assert screen_urls(rows.limit(0), entries).count() == 0 and screen_urls(rows, entries.limit(0)).count() == len(cases)
+    rows = spark.createDataFrame([(i, u, t, "own") for i, (u, t, _) in enumerate(cases)], "id int, url string, fetched_at timestamp, block_lists string")
+    got = screen_urls(rows, listings).orderBy("id").collect()
+    assert [r.block_lists for r in got] == [want for _, _, want in cases]
+    assert screen_urls(rows.limit(0), listings).count() == 0 and screen_urls(rows, listings.limit(0)).count() == len(cases)
+
+
+def test_screening_equals_all_captures_against_all_entries(spark):
+    root = odd_dir()
+    con = duckdb_for(root)
+    for name in ("page_captures", "block_listings"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
+    assert_same(queries.url_screening(spark, root), con, URL_SCREENING_SQL, "url_screening")

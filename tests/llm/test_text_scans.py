@@ -4,11 +4,14 @@ import os
 import random
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from pitlane.llm import queries
 from pitlane.llm.contamination import contained_items, without_items
 from pitlane.llm.language import in_known_language, predicted_language, train_language_model
 from pitlane.llm.licenses import leading_expression, license_scan, permits, postfix
+from tests.conftest import odd_dir
 
 
 def test_licence_expressions():
@@ -146,8 +149,27 @@ def test_items_inside_documents(spark):
     ).withColumn("text_key", F.lit(1)).withColumn("item_id", F.lit("x"))
     items = spark.createDataFrame([(10, item), (10, item), (11, "yes no"), (12, None), (13, "?")], "item_id long, text string")
     got = sorted((r.id or 0, r.item_id, round(r.containment, 3)) for r in contained_items(docs, items).collect())
-    assert got == [(0, 10, 1.0), (1, 10, 1.0), (1, 10, 1.0), (2, 10, 0.808), (7, 11, 1.0)]
+    assert got == [(0, 10, 1.0), (1, 10, 1.0), (1, 10, 1.0), (2, 10, 0.808)]  # items of two words match nothing
     clean = without_items(docs, items)
     assert clean.columns == docs.columns
-    assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 8]
+    assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7, 8]
     assert without_items(docs, items.limit(0)).count() == 10 and contained_items(docs.limit(0), items).count() == 0
+
+
+def test_contamination_equals_all_documents_against_all_items(spark):
+    root = odd_dir()
+    docs, items = (spark.read.parquet(f"{root}/{name}.parquet").collect() for name in ("documents", "benchmark"))
+
+    def shingles(text):
+        words = regex.findall(r"[\p{L}\p{M}\p{Nd}]+", (text or "").lower())
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    held = {d.doc_id: shingles(d.text) for d in docs}
+    want = {}
+    for item in items:
+        wanted = shingles(item.text)
+        for doc_id, found in held.items():
+            if wanted and len(wanted & found) / len(wanted) >= 0.8:
+                want[doc_id, item.item_id] = len(wanted & found) / len(wanted)
+    got = queries.benchmark_contamination(spark, root).collect()
+    assert want and {(r.doc_id, r.item_id): r.share for r in got} == want
