@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import written
@@ -19,15 +20,32 @@ LONGEST_RUN = 4
 UNDETERMINED = "und"
 
 
+@dataclass
+class Frequencies:
+    """How often languages have each entry, as a sparse table: the pairs of entry ``i``
+    are at ``starts[i]`` to ``starts[i + 1]``. A gain is the log frequency above that of
+    an entry the language lacks, which is in ``missing``."""
+
+    rows: dict[str, int]
+    starts: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+    missing: np.ndarray
+
+    def pairs(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the pairs of some entries, and how many each entry has."""
+        sizes = self.starts[rows + 1] - self.starts[rows]
+        ends = np.cumsum(sizes)
+        return np.repeat(self.starts[rows] - ends + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: one row of ``table`` for each known word and
-    character run, and a last row for what no language has."""
+    """Log frequencies of words and of character runs in each language."""
 
     languages: list[str]
-    words: dict[str, int]
-    runs: dict[str, int]
-    table: np.ndarray
+    words: Frequencies
+    runs: Frequencies
 
 
 def train_language_model(
@@ -35,7 +53,6 @@ def train_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     max_documents: int = 20_000,
-    max_entries: int = 30_000,
     least_documents: int = 200,
 ) -> LanguageModel:
     """Count words and character runs per language in labelled documents.
@@ -43,10 +60,11 @@ def train_language_model(
     About ``max_documents`` documents are used, chosen by a hash of their text. All
     languages have the same limit, which is as high as that allows but never below
     ``least_documents``; a language with fewer documents is used whole, so rare ones
-    are learned from a corpus of any size. The model keeps the ``max_entries`` most frequent words and runs of each
-    language, which bounds what reaches the driver and the workers. Rows with a
-    null text or language are left out; without any row the model knows no
-    language and every prediction is ``und``.
+    are learned from a corpus of any size. The model keeps every word and run of
+    these documents, but only for the languages that have it, so the limit on documents
+    also bounds what reaches the driver and the workers. Rows with a null text or
+    language are left out; without any row the model knows no language and every
+    prediction is ``und``.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -66,13 +84,9 @@ def train_language_model(
     run_at = f"""flatten(transform(sequence(1, {LONGEST_RUN}), k -> transform(
         sequence(1, greatest(length(entry) + 3 - k, 1)), i -> substring(concat('<', entry, '>'), i, k))))"""
     runs = words.select("lang", F.explode(F.expr(run_at)).alias("entry"), "n").groupBy("lang", "entry")
-    tables = []
-    for counts in (words, runs.agg(F.sum("n").alias("n"))):
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "entry"))
-        total = F.sum("n").over(Window.partitionBy("lang"))
-        top = counts.select("lang", "entry", "n", total.alias("total"), rank.alias("rank"))
-        tables.append(top.where(F.col("rank") <= max_entries).collect())
-    return _model(*tables)
+    found = [words.toArrow(), runs.agg(F.sum("n").alias("n")).toArrow()]
+    languages = sorted(pc.unique(found[0]["lang"]).to_pylist())
+    return LanguageModel(languages, *(_frequencies(counts, languages) for counts in found))
 
 
 def _common_limit(sizes: list[int], total: int) -> float:
@@ -86,77 +100,83 @@ def _common_limit(sizes: list[int], total: int) -> float:
     return max(sizes, default=0)
 
 
-def _model(words: list, runs: list) -> LanguageModel:
-    languages = sorted({r["lang"] for r in words})
-    column = {lang: k for k, lang in enumerate(languages)}
-    index: list[dict[str, int]] = [{}, {}]
-    for entries, rows in zip(index, (words, runs)):
-        for r in rows:
-            entries.setdefault(r["entry"], len(entries) + (len(index[0]) if entries is index[1] else 0))
-    table = np.zeros((len(index[0]) + len(index[1]) + 1, len(languages)))
-    for entries, rows in zip(index, (words, runs)):
-        totals = {r["lang"]: r["total"] for r in rows}
-        first, after = min(entries.values(), default=0), max(entries.values(), default=-1) + 1
-        for lang, total in totals.items():
-            table[first:after, column[lang]] = np.log(0.5 / total)
-        for r in rows:
-            table[entries[r["entry"]], column[r["lang"]]] = np.log(r["n"] / r["total"])
-    return LanguageModel(languages, index[0], index[1], table)
+def _frequencies(counts: pa.Table, languages: list[str]) -> Frequencies:
+    entries = counts["entry"].combine_chunks().dictionary_encode()
+    rows = entries.indices.to_numpy()
+    language = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int32)
+    n = counts["n"].to_numpy()
+    # A language counts an entry that it lacks as half a time.
+    missing = np.log(0.5 / np.bincount(language, n, len(languages)))
+    order = np.lexsort((language, rows))
+    starts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(entries.dictionary)))]).astype(np.int64)
+    names = {entry: row for row, entry in enumerate(entries.dictionary.to_pylist())}
+    return Frequencies(names, starts, language[order], np.log(2.0 * n[order]), missing)
 
 
 class LongestRuns(dict):
-    """The table row of the longest known run that some characters start with."""
+    """The row of the longest known run that some characters start with; -1 for none."""
 
-    def __init__(self, model: LanguageModel):
-        self.runs, self.none = model.runs, len(model.table) - 1
+    def __init__(self, runs: dict[str, int]):
+        self.runs = runs
 
     def __missing__(self, characters: str) -> int:
         shorter = (characters[:k] for k in range(len(characters), 0, -1))
-        self[characters] = row = next((self.runs[r] for r in shorter if r in self.runs), self.none)
+        self[characters] = row = next((self.runs[r] for r in shorter if r in self.runs), -1)
         return row
 
 
 class LanguageScorer:
-    """Scores texts in one worker; remembers up to ``memory`` unseen words."""
+    """Scores texts in one worker; remembers the scores of unseen words in up to about
+    ``memory`` bytes."""
 
-    def __init__(self, model: LanguageModel, memory: int = 300_000):
-        self.model, self.memory = model, memory
+    def __init__(self, model: LanguageModel, memory: int = 64 << 20):
+        self.model = model
+        self.most = memory // (8 * len(model.languages) + 200) if model.languages else 0
         self._forget()
 
     def _forget(self) -> None:
-        self.rows = dict(self.model.words)
-        self.longest = LongestRuns(self.model)
-        self.table = np.concatenate([self.model.table, np.zeros((1024, len(self.model.languages)))])
-        self.used = len(self.model.table)
+        self.unseen: dict[str, int] = {}
+        self.longest = LongestRuns(self.model.runs.rows)
+        self.scores = np.zeros((1024, len(self.model.languages)))
 
     def _add(self, words: list[str]) -> None:
-        """Give rows to words that training did not have: at each place the longest
-        known run that starts there, averaged over the places."""
+        """Score words that training did not have: at each place the longest known run
+        that starts there, averaged over the places."""
+        runs, languages = self.model.runs, len(self.model.languages)
         marked = [f"<{word}>" for word in words]
-        found = [self.longest[m[i : i + LONGEST_RUN]] for m in marked for i in range(len(m))]
+        found = np.array([self.longest[m[i : i + LONGEST_RUN]] for m in marked for i in range(len(m))])
         places = np.array([len(m) for m in marked])
-        sums = np.add.reduceat(self.model.table[found], np.cumsum(places) - places, axis=0)
-        end = self.used + len(words)
-        if end > len(self.table):
-            self.table = np.concatenate([self.table, np.zeros((end, self.table.shape[1]))])
-        self.table[self.used : end] = sums / places[:, None]
-        self.rows.update(zip(words, range(self.used, end)))
-        self.used = end
+        word = np.repeat(np.arange(len(words)), places)[found >= 0]
+        at, sizes = runs.pairs(found[found >= 0])
+        cell = np.repeat(word, sizes) * languages + runs.language[at]
+        sums = np.bincount(cell, runs.gain[at], len(words) * languages).reshape(-1, languages)
+        sums += np.bincount(word, minlength=len(words))[:, None] * runs.missing
+        used = len(self.unseen)
+        if used + len(words) > len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros((used + len(words), languages))])
+        self.scores[used : used + len(words)] = sums / places[:, None]
+        self.unseen.update(zip(words, range(used, used + len(words))))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall((text or "").lower())
         if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
-        if self.used > len(self.model.table) + self.memory:
-            self._forget()
+        known = self.model.words
         total = np.zeros(len(self.model.languages))
-        for start in range(0, len(words), 1 << 16):
-            part = words[start : start + (1 << 16)]
-            rows = list(map(self.rows.get, part))
-            if None in rows:
-                self._add(list({w for w, row in zip(part, rows) if row is None}))
-                rows = list(map(self.rows.get, part))
-            total += self.table.take(rows, axis=0).sum(axis=0)
+        for start in range(0, len(words), 1 << 14):
+            part = words[start : start + (1 << 14)]
+            rows = [known.rows.get(w, -1) for w in part]
+            others = [w for w, row in zip(part, rows) if row < 0]
+            rows = np.array([row for row in rows if row >= 0], np.int64)
+            at, _ = known.pairs(rows)
+            total += len(rows) * known.missing + np.bincount(known.language[at], known.gain[at], len(total))
+            if others:
+                if len(self.unseen) > self.most:
+                    self._forget()
+                fresh = list({w for w in others if w not in self.unseen})
+                if fresh:
+                    self._add(fresh)
+                total += self.scores.take([self.unseen[w] for w in others], axis=0).sum(axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
