@@ -52,12 +52,13 @@ def _entries(marks: Column) -> Column:
 
     def values(dealt: Column) -> Column:
         def value(x: Column, i: Column) -> Column:
-            entry, other = x["entry"], F.get(dealt, i + 1)
+            # A run that is alone in its entry borrows the next entry's smallest, so that
+            # order counts in short texts as well.
+            entry, other = x["entry"], F.coalesce(F.get(dealt, i + 1), F.get(dealt, F.lit(0)))
             both = F.when(other["place"] > x["place"], F.xxhash64(entry, x["mark"], other["mark"]))
             both = both.otherwise(F.xxhash64(entry, other["mark"], x["mark"]))
-            alone = ~other["entry"].eqNullSafe(entry)
             first = ~F.get(dealt, i - 1)["entry"].eqNullSafe(entry)
-            return F.when(first, F.when(alone, F.xxhash64(entry, x["mark"])).otherwise(both))
+            return F.when(first, both)
 
         return F.array_compact(F.transform(dealt, value))
 
@@ -79,20 +80,33 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda v: F.lower(F.lpad(F.hex(v), 8, "0"))), "")
 
 
+def _range_of(docs: DataFrame, value: Column, borders: int = 256) -> Column:
+    """A range number that never falls as ``value`` grows; the lowest for null. Between borders
+    that have equally many rows between them, ranges have equal widths."""
+    shares = [i / borders for i in range(borders + 1)]
+    rows, found = docs.agg(F.count("*"), F.percentile_approx(value, shares, 100 * borders)).first()
+    if not found:
+        return F.lit(0).cast("long")
+    edges = F.lit([float(v) for v in sorted(set(found))])
+    ranges = max(rows**0.5 / borders, 1.0)
+    value = value.cast("double")
+    below = F.size(F.filter(edges, lambda edge: edge <= value))
+    low, high = F.get(edges, below - 1), F.get(edges, below)
+    return F.floor((below + F.coalesce((value - low) / (high - low), F.lit(0.0))) * ranges)
+
+
 def with_next_row(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
     """``docs`` with ``next_<column>`` of the row that follows in descending id order;
     the first row follows the last.
 
     Ids are cut into about as many ranges as a range has rows, and each range is
-    ordered on its own. The first row of a range is sent to the range before it as
-    well, where it follows the last one. Null ids come last. Rows that repeat an id
+    ordered on its own. The borders follow the distribution of the ids, so that far-off
+    ones do not crowd the others. The first row of a range is sent to the range before it
+    as well, where it follows the last one. Null ids come last. Rows that repeat an id
     stand in the order of the given columns.
     """
-    ids = docs.agg(F.count("*"), F.min(id_col), F.max(id_col)).first()
-    rows, low, high = ids[0], ids[1] or 0, ids[2] or 0
-    width = max((high - low + 1) / max(rows, 1) ** 0.5, 1.0)
     at, to, guest = (unused_name(docs, n) for n in ("id_range", "to_range", "guest"))
-    place = F.coalesce(F.floor((F.col(id_col) - F.lit(low)) / F.lit(width)), F.lit(-1))
+    place = _range_of(docs, F.col(id_col))
     docs = docs.withColumn(at, place)
 
     # One row per range, so about the square root of the number of rows.

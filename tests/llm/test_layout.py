@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import queries
 from pitlane.llm.mixing import mix_sources, source_targets
-from pitlane.llm.order_minhash import likeness, order_fingerprint, with_next_row
+from pitlane.llm.order_minhash import _range_of, likeness, order_fingerprint, with_next_row
 from pitlane.llm.sharding import jump_shard, shard_documents
 from pitlane.llm.urls import URL_SCREENING_SQL, host_of, screen_urls
 from tests.compare import assert_same, duckdb_for
@@ -117,6 +117,25 @@ def test_order_fingerprints_of_texts_that_differ_by_a_word(spark):
     assert {r.runs: r.near > 0.9 for r in rows.collect()} == {n: True for n, _ in texts}
 
 
+def test_order_counts_in_short_texts_too(spark):
+    near = {}
+    for n in (24, 60, 400):
+        rows = []
+        for text in range(60):
+            words = [f"w{text}x{i}" for i in range(n)]
+            quarters = [words[k * n // 4 : (k + 1) * n // 4] for k in range(4)]
+            rows.append((" ".join(words), " ".join(sum(quarters[::-1], []))))
+        found = spark.createDataFrame(rows, "a string, b string").select(likeness(order_fingerprint(F.col("a")), order_fingerprint(F.col("b"))).alias("near"))
+        near[n] = found.agg(F.avg("near")).first()[0]
+    assert max(near.values()) < 0.3
+
+
+def test_far_off_ids_do_not_crowd_the_others(spark):
+    docs = spark.range(20_000).union(spark.createDataFrame([(10**17,), (-(10**17),), (None,)], "id long"))
+    sizes = docs.groupBy(_range_of(docs, F.col("id"))).count()
+    assert sizes.agg(F.max("count")).first()[0] < 500
+
+
 def test_next_row_in_descending_order(spark):
     rng = random.Random(6)
     ids = rng.sample(range(-(10**12), 10**12), 150) + list(range(40))
