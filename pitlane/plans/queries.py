@@ -20,6 +20,7 @@ from pitlane.operators import sessions as ss
 from pitlane.operators import telemetry as tm
 from pitlane.operators.corners import corner_apex_speeds as apex_speeds
 from pitlane.operators.corners import session_corners
+from pitlane.operators.forecast import points_forecast
 from pitlane.operators.quality import (
     check_accepted_values,
     check_at_least,
@@ -318,6 +319,11 @@ def fantasy_asset_results(spark: SparkSession, root: str) -> DataFrame:
     return fa.fantasy_asset_results(_t(spark, root, "fantasy_results"))
 
 
+def fantasy_points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """A forecast of every asset's points for each round, from the rounds before it."""
+    return points_forecast(fantasy_asset_results(spark, root))
+
+
 def fantasy_contract_check(spark: SparkSession, root: str) -> DataFrame:
     return fa.contract_violations(_t(spark, root, "fantasy_results"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,28 +137,41 @@ def load_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _files_by_columns(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
+    """The Parquet files grouped by the columns and types that they hold; those without
+    any column are left out. The footers are read by the executors."""
+    @F.udf("string")
+    def columns(file):
+        from pyarrow import fs, parquet
+
+        system, name = fs.FileSystem.from_uri(file)
+        return str(parquet.read_schema(name, filesystem=system).remove_metadata())
+
+    if not files:
+        return []
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+    alike = listed.groupBy(columns("file").alias("columns")).agg(F.sort_array(F.collect_list("file")).alias("files"))
+    # Spark lists files as URIs and reads them by plain path.
+    return [[unquote(f) for f in r["files"]] for r in alike.orderBy("columns").collect() if r["columns"]]
+
+
 def read_signal(spark: SparkSession, root: str, signal: str, schema: StructType) -> DataFrame:
     """Every landed file of one signal (``root/<signal>/<partition folders>``) as
-    one table of the declared ``schema``, although column types differ between
-    partitions (for example a lap's ``Deleted`` flag, boolean or text).
+    one table of the declared ``schema``, although column types differ from file to
+    file (for example a lap's ``Deleted`` flag, boolean or text).
 
-    Each partition is read with the types that its own files have, then cast.
-    Partitions whose files have no columns (an empty extract) are passed over;
-    any other file that cannot be read fails the scan.
+    Files that hold the same types are read together with these types, then cast.
+    Files without columns (an empty extract) are passed over; any other file that
+    cannot be read fails the scan.
     """
     path = os.path.join(root, signal)
     files = spark.read.schema(schema).option("basePath", path).parquet(path).inputFiles()
-    alike: dict[str, tuple[StructType, list[str]]] = {}
-    for folder in sorted({f.rpartition("/")[0] for f in files}):
-        found = spark.read.parquet(folder).schema  # reads a footer, no data
-        if found.fields:
-            alike.setdefault(found.simpleString(), (found, []))[1].append(folder)
-    base = next(iter(files), path).partition(f"/{signal}/")[0] + f"/{signal}"
+    base = unquote(next(iter(files), path)).partition(f"/{signal}/")[0] + f"/{signal}"
     table = spark.createDataFrame([], schema)
-    for found, folders in alike.values():
-        types = {f.name: f.dataType for f in found.fields}
+    for alike in _files_by_columns(spark, files):
+        types = {f.name: f.dataType for f in spark.read.parquet(alike[0]).schema.fields}
         own = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in schema.fields])
-        rows = spark.read.schema(own).option("basePath", base).parquet(*folders)
+        rows = spark.read.schema(own).option("basePath", base).parquet(*alike)
         table = table.unionByName(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     return table
 

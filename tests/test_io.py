@@ -103,8 +103,9 @@ def test_signal_keeps_drifting_types_skips_empty_files_and_fails_on_broken_ones(
     for season, table in tables.items():
         os.makedirs(f"{root}/laps/season={season}")
         pq.write_table(table, f"{root}/laps/season={season}/part.parquet")
+    pq.write_table(pa.table({"Deleted": ["maybe"], "id": [4]}), f"{root}/laps/season=2022/late part.parquet")  # types differ in one folder
     got = sorted(tuple(r) for r in read_signal(spark, root, "laps", schema).collect())
-    assert got == [(1, "true", 2022), (2, None, 2022), (3, "False", 2023)]
+    assert got == [(1, "true", 2022), (2, None, 2022), (3, "False", 2023), (4, "maybe", 2022)]
 
     whole = open(f"{root}/laps/season=2023/part.parquet", "rb").read()
     with open(f"{root}/laps/season=2023/part.parquet", "wb") as file:
