@@ -21,6 +21,7 @@ from pitlane.operators import telemetry as tm
 from pitlane.operators.corners import corner_apex_speeds as apex_speeds
 from pitlane.operators.corners import session_corners
 from pitlane.operators.forecast import points_forecast
+from pitlane.operators.pace import driver_car_pace as pace_effects
 from pitlane.operators.quality import (
     check_accepted_values,
     check_at_least,
@@ -212,6 +213,11 @@ def race_tyre_strategy(spark: SparkSession, root: str) -> DataFrame:
     return rc.race_tyre_strategy(laps, _t(spark, root, "track_sessions"), pace, ageing, rc.pit_stop_losses(laps))
 
 
+def driver_car_pace(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the pace is due to each driver, and how much to each season's car."""
+    return pace_effects(_t(spark, root, "lap_timings"), _t(spark, root, "race_meetings"))
+
+
 def stg_laps(spark: SparkSession, root: str) -> DataFrame:
     return lp.stage_laps(_t(spark, root, "lap_timings")).select(
         "session_id", "event_id", "driver_code", "lap_number", "lap_time", "tyre_compound",
