@@ -17,6 +17,7 @@ from pitlane.operators.series import with_nearest
 SERIES = ["session_id", "car_number"]
 BUCKET = "_time_bucket"
 DEFAULT_BUCKET_NS = 120_000_000_000
+ROWS_PER_TASK = 250_000
 
 POSITION_CHANNELS = ["X", "Y", "Z"]
 CAR_CONTINUOUS = ["Speed", "RPM", "Throttle"]
@@ -48,27 +49,30 @@ def merge_channels(position: DataFrame, car: DataFrame, bucket_ns: int = DEFAULT
     either feed gives no rows.
 
     Both feeds are shuffled once, together, on (session, car, time bucket);
-    the per-time merge, the neighbour search and the feed-presence test all
-    run on that partitioning. Where a feed repeats a time, each channel takes
-    its earliest known value there.
+    the per-time merge and the neighbour search run on that partitioning, in
+    as many tasks as keep to about ``ROWS_PER_TASK`` samples each: sorted with
+    all their neighbours, samples take far more memory than in the shuffle.
+    Where a feed repeats a time, each channel takes its earliest known value there.
     """
     is_pos, is_car = F.col("_feed") == "pos", F.col("_feed") == "car"
     feeds = position.select(*SERIES, "SessionTime", "Date", *POSITION_CHANNELS, F.lit("pos").alias("_feed")).unionByName(
         car.select(*SERIES, "SessionTime", "Date", *CAR_CONTINUOUS, *CAR_DISCRETE, F.lit("car").alias("_feed")),
         allowMissingColumns=True,
-    )
+    ).filter(F.col("SessionTime").isNotNull())
+    cars = feeds.groupBy(*SERIES).agg(F.count_if(is_pos).alias("pos"), F.count_if(is_car).alias("car"), F.count(F.lit(1)).alias("n"))
+    size = cars.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("cars")).first()
+    tasks = 2 + (size["rows"] or 0) // ROWS_PER_TASK
+    both = cars.filter("pos > 0 and car > 0")
+    feeds = feeds.join(F.broadcast(both) if size["cars"] < 1_000_000 else both, SERIES, "left_semi")
     feeds = feeds.withColumn(BUCKET, F.floor(F.col("SessionTime") / F.lit(bucket_ns)).cast("bigint"))
-    feeds = feeds.repartition(*SERIES, BUCKET)
+    feeds = feeds.repartition(tasks, *SERIES, BUCKET)
     merged = feeds.groupBy(*SERIES, BUCKET, "SessionTime").agg(
         *[_earliest(c, is_pos).alias(c) for c in POSITION_CHANNELS],
         *[_earliest(c, is_car).alias(c) for c in CAR_CONTINUOUS + CAR_DISCRETE],
         F.when(F.max(is_pos.cast("int")) == 1, F.lit(True)).alias("_has_pos"),
         F.when(F.max(is_car.cast("int")) == 1, F.lit(True)).alias("_has_car"),
     )
-    channels = POSITION_CHANNELS + CAR_CONTINUOUS + CAR_DISCRETE + ["_has_pos", "_has_car"]
-    x = with_nearest(merged, SERIES, BUCKET, "SessionTime", channels)
-    both = (F.coalesce(F.col("_has_pos__before"), F.col("_has_pos__after")).isNotNull()
-            & F.coalesce(F.col("_has_car__before"), F.col("_has_car__after")).isNotNull())
+    x = with_nearest(merged, SERIES, BUCKET, "SessionTime", POSITION_CHANNELS + CAR_CONTINUOUS + CAR_DISCRETE, keyed=True)
     cols = [F.col(c) for c in (*SERIES, "SessionTime")]
     cols += [_interpolate(c).alias(c) for c in POSITION_CHANNELS + CAR_CONTINUOUS]
     cols += [F.coalesce(F.col(f"{c}__before"), F.col(f"{c}__after")).alias(c) for c in CAR_DISCRETE]
@@ -76,7 +80,7 @@ def merge_channels(position: DataFrame, car: DataFrame, bucket_ns: int = DEFAULT
         F.when(F.col("_has_pos") & F.col("_has_car"), F.lit("interpolation"))
         .when(F.col("_has_pos"), F.lit("pos")).otherwise(F.lit("car"))
     )
-    return x.filter(both).select(*cols, source.alias("Source"))
+    return x.select(*cols, source.alias("Source"))
 
 
 def feeds_from_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:

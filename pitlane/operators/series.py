@@ -42,6 +42,10 @@ def next_name(column: str, i: int) -> str:
     return f"{column}__next{i}"
 
 
+def around_name(column: str) -> str:
+    return f"{column}__around"
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -53,6 +57,7 @@ def with_neighbours(
     group: int = GROUP,
     keyed: bool = False,
     bucket_source: str | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Add each row's neighbours within its series.
 
@@ -65,7 +70,9 @@ def with_neighbours(
     NULL key or bucket pass through with NULL neighbours; ``keyed=True`` leaves
     them out and so skips that extra read. ``bucket_source`` names the column
     that the bucket is computed from, NULL in the same rows: the filter of the
-    extra read then reaches the files.
+    extra read then reaches the files. With ``arrays`` the neighbours come as one array,
+    ``{c}__around``, from the farthest before the row over its own value to the farthest
+    after it; many neighbours then make shorter code.
     """
     keys = list(keys)
     part = [*keys, bucket]
@@ -102,11 +109,13 @@ def with_neighbours(
     # so a shuffle join does not move them again.
     y = x.join(stitched, on=part, how="left")
     out = [F.col(c) for c in df.columns]
-    for i in range(1, before + 1):
+    if arrays:
+        out += [_around(c, before, after).alias(around_name(c)) for c in values]
+    for i in range(1, 0 if arrays else before + 1):
         for c in values:
             outside = F.get(F.col("_prev"), F.lit(i) - rn).getField(c)
             out.append(F.when(rn > i, F.col(f"_lag_{c}_{i}")).otherwise(outside).alias(prev_name(c, i)))
-    for i in range(1, after + 1):
+    for i in range(1, 0 if arrays else after + 1):
         for c in values:
             outside = F.get(F.col("_next"), rn + i - cnt - 1).getField(c)
             out.append(F.when(rn + i <= cnt, F.col(f"_lead_{c}_{i}")).otherwise(outside).alias(next_name(c, i)))
@@ -118,6 +127,22 @@ def with_neighbours(
     return result.unionByName(_orphans(source, [*keys, bucket_source or bucket], result))
 
 
+def _around(c: str, before: int, after: int) -> Column:
+    """The values around a row; only rows at the edge of a bucket look outside it."""
+    rn, cnt = F.col("_rn"), F.col("_cnt")
+    inside = F.array(*[f"_lag_{c}_{i}" for i in range(before, 0, -1)], c, *[f"_lead_{c}_{i}" for i in range(1, after + 1)])
+
+    def filled(value: Column, i: Column) -> Column:
+        at = rn + i - before
+        if before:
+            value = F.when(at < 1, F.get(F.col("_prev"), -at).getField(c)).otherwise(value)
+        if after:
+            value = F.when(at > cnt, F.get(F.col("_next"), at - cnt - 1).getField(c)).otherwise(value)
+        return value
+
+    return F.when((rn > before) & (rn <= cnt - after), inside).otherwise(F.transform(inside, filled))
+
+
 def _known(part: list[str]) -> Column:
     cond = None
     for c in part:
@@ -212,6 +237,7 @@ def with_nearest(
     position: str,
     values: Sequence[str],
     group: int = GROUP,
+    keyed: bool = False,
 ) -> DataFrame:
     """Add, for every column in ``values``, the nearest known value at or
     before the row and at or after it, with its position:
@@ -220,7 +246,8 @@ def with_nearest(
     Rows are ordered by ``position`` (unique within a series). A known value
     may lie any distance away: within a bucket running windows find it, and
     windows over bucket and group summaries carry it across buckets, so no
-    task holds a whole series.
+    task holds a whole series. Rows with a NULL key or bucket pass through with
+    NULLs; ``keyed=True`` leaves them out and so skips an extra read.
     """
     keys = list(keys)
     part = [*keys, bucket]
@@ -271,4 +298,4 @@ def with_nearest(
         out += [before["v"].alias(f"{c}__before"), before["at"].alias(f"{c}__before_at"),
                 after["v"].alias(f"{c}__after"), after["at"].alias(f"{c}__after_at")]
     result = y.select(*out)
-    return result.unionByName(_orphans(source, part, result))
+    return result if keyed else result.unionByName(_orphans(source, part, result))

@@ -1,7 +1,9 @@
 """Channel merge on two small feeds built here."""
 
 import datetime as dt
+import re
 
+from pitlane.operators import channels
 from pitlane.operators.channels import merge_channels
 from pitlane.schemas import TELEMETRY_SAMPLES
 
@@ -29,3 +31,13 @@ def test_merge_interpolates_holds_and_carries(spark):
     assert out[0]["Speed"] == 50.0 and out[30]["Speed"] == 80.0  # held before the first; interpolated
     assert out[0]["nGear"] == 3 and out[40]["nGear"] == 4  # next value at the start; previous value after
     assert [out[t]["Source"] for t in (0, 5, 10, 30, 40)] == ["pos", "car", "interpolation", "pos", "car"]
+
+
+def test_more_samples_are_merged_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(channels, "ROWS_PER_TASK", 10)
+    rows = [sample("7", t, "pos" if t % 2 else "car", x=1.0, speed=2.0) for t in range(95)]
+    df = spark.createDataFrame([*rows, sample("9", 0, "car", speed=1.0)], TELEMETRY_SAMPLES)
+    merged = merge_channels(df.filter("Source = 'pos'"), df.filter("Source = 'car'"))
+    assert "_time_bucket" in (plan := merged._jdf.queryExecution().optimizedPlan().toString())
+    assert re.search(r"RepartitionByExpression \[session_id[^]]*\], 11\b", plan)
+    assert merged.count() == 95
