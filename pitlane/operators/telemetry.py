@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions import ieee_divide, nan_to_null
-from pitlane.operators.series import LEN, POS, next_name, prev_name, with_neighbours
-from pitlane.session import shared_dir
+from pitlane.operators.series import LEN, POS, around_name, prev_name, with_neighbours
+from pitlane.session import work_dir
 
 SERIES = ["session_id", "car_number"]
 BUCKET = "_time_bucket"
@@ -109,18 +109,11 @@ def turn_radius(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Co
     coordinate is NULL.
     """
 
-    def radius(p: Column) -> Column:
-        a = F.sqrt(F.pow(p["x"] - p["x1"], 2) + F.pow(p["y"] - p["y1"], 2))
-        b = F.sqrt(F.pow(p["x1"] - p["x2"], 2) + F.pow(p["y1"] - p["y2"], 2))
-        c = F.sqrt(F.pow(p["x"] - p["x2"], 2) + F.pow(p["y"] - p["y2"], 2))
-        cross = (p["x1"] - p["x"]) * (p["y2"] - p["y"]) - (p["y1"] - p["y"]) * (p["x2"] - p["x"])
-        return F.when(cross != 0, a * b * c / (F.lit(2.0) * F.abs(cross)))
-
-    # A lambda variable holds the points. As plain columns, the expressions behind them
-    # would be copied into every place above once a filter on the result moves down.
-    named = {"x": x, "y": y, "x1": x1, "y1": y1, "x2": x2, "y2": y2}
-    points = F.struct(*[c.alias(n) for n, c in named.items()])
-    return F.get(F.transform(F.array(points), radius), F.lit(0))
+    a = F.sqrt(F.pow(x - x1, 2) + F.pow(y - y1, 2))
+    b = F.sqrt(F.pow(x1 - x2, 2) + F.pow(y1 - y2, 2))
+    c = F.sqrt(F.pow(x - x2, 2) + F.pow(y - y2, 2))
+    cross = (x1 - x) * (y2 - y) - (y1 - y) * (x2 - x)
+    return F.when(cross != 0, a * b * c / (F.lit(2.0) * F.abs(cross)))
 
 
 def lateral_acceleration(speed_kmh: Column, radius: Column, metres_per_unit: float = 10.0) -> Column:
@@ -155,11 +148,11 @@ def _with_raw_accelerations(x: DataFrame, metres_per_unit: float) -> DataFrame:
     radius = turn_radius(
         F.col("X"), F.col("Y"), F.col("x_prev_1"), F.col("y_prev_1"), F.col("x_prev_2"), F.col("y_prev_2")
     )
-    return x.withColumn(
-        "lateral_acceleration", lateral_acceleration(F.col("Speed"), radius, metres_per_unit)
-    ).withColumn(
-        "longitudinal_acceleration", longitudinal_acceleration(F.col("delta_speed"), F.col("delta_time"))
-    )
+    lateral = lateral_acceleration(F.col("Speed"), radius, metres_per_unit).alias("lateral_acceleration")
+    longitudinal = longitudinal_acceleration(F.col("delta_speed"), F.col("delta_time")).alias("longitudinal_acceleration")
+    # Taken out of an array of one, both are computed once for each sample: a filter on
+    # them would else move below and repeat the whole formula for each of its bounds.
+    return x.select("*", F.inline_outer(F.array(F.struct(lateral, longitudinal))))
 
 
 def plausible(lateral: Column, longitudinal: Column) -> Column:
@@ -178,14 +171,15 @@ def drop_outliers(df: DataFrame) -> DataFrame:
 def plausible_samples(
     telemetry: DataFrame, fill: float | None = 0.0, metres_per_unit: float = 10.0, bucket_ns: int = DEFAULT_BUCKET_NS,
 ) -> DataFrame:
-    """Samples with plausible raw accelerations, written once to the shared
-    checkpoint folder (``spark.checkpoint.dir``): the smoothing pass reads its
-    input more than once, and would compute the lags again each time.
+    """Samples with plausible raw accelerations, written once to a Parquet table in
+    the shared folder (``spark.checkpoint.dir``): the smoothing pass reads its input
+    more than once, and would compute the lags again each time.
     """
-    shared_dir(telemetry.sparkSession)
     # A sample without a series key has no accelerations and would be dropped here.
     x = drop_outliers(accelerations(telemetry, fill, metres_per_unit, bucket_ns, keyed=True))
-    return with_time_bucket(x, bucket_ns).checkpoint()
+    x, path = with_time_bucket(x, bucket_ns), work_dir(telemetry.sparkSession, "samples")
+    x.write.mode("overwrite").parquet(path)
+    return telemetry.sparkSession.read.schema(x.schema).parquet(path)
 
 
 def savgol_weights(window: int, order: int) -> np.ndarray:
@@ -198,17 +192,12 @@ def savgol_weights(window: int, order: int) -> np.ndarray:
 
 
 def _savgol(c: str, weights: np.ndarray) -> Column:
+    """The fit at the row's place in its window, which ``_place`` holds."""
     window = len(weights)
-
-    def fitted(i: int) -> Column:
-        """The fit at place i of the window around it."""
-        points = [prev_name(c, i - k) if k < i else next_name(c, k - i) if k > i else c for k in range(window)]
-        return reduce(add, (F.lit(float(w)) * F.col(p) for w, p in zip(weights[i], points)))
-
-    value = F.when(F.col(LEN) < window, F.col(c))
-    for i in range(window // 2):
-        value = value.when(F.col(POS) == i + 1, fitted(i)).when(F.col(LEN) - F.col(POS) == i, fitted(window - 1 - i))
-    return value.otherwise(fitted(window // 2))
+    place, around = F.col("_place"), F.col(around_name(c))
+    points = (F.get(around, F.lit(window - 1 + k) - place) for k in range(window))
+    factors = (F.get(F.array(*[F.lit(float(w)) for w in weights[:, k]]), place) for k in range(window))
+    return F.when(F.col(LEN) < window, F.col(c)).otherwise(reduce(add, (w * p for w, p in zip(factors, points))))
 
 
 SMOOTHED = ["lateral_acceleration", "longitudinal_acceleration"]
@@ -224,7 +213,12 @@ def savgol_smooth(
     through the first or last ``window`` rows; shorter series pass through unchanged."""
     weights = savgol_weights(window, order)
     b = df if BUCKET in df.columns else with_time_bucket(df, bucket_ns)
-    x = with_neighbours(b, SERIES, BUCKET, series_order(b), columns, before=window - 1, after=window - 1, keyed=keyed)
+    reach = window - 1
+    x = with_neighbours(b, SERIES, BUCKET, series_order(b), columns, before=reach, after=reach, keyed=keyed, arrays=True)
+    # A row stands in the middle of its window, except near the ends of the series.
+    middle, left = window // 2, F.col(LEN) - F.col(POS)
+    place = F.when(F.col(POS) <= middle, F.col(POS) - 1).when(left < middle, F.lit(window - 1) - left).otherwise(middle)
+    x = x.withColumn("_place", place.cast("int"))
     smoothed = {c: _savgol(c, weights).alias(c) for c in columns}
     return x.select(*[smoothed.get(c, F.col(c)) for c in df.columns])
 

@@ -31,7 +31,8 @@ def write_parquet_partitions(
     df: DataFrame, path: str, keys: Sequence[str], partition: dict[str, object] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions it
-    holds (dynamic overwrite). With an explicit ``partition`` (key -> value)
+    holds (dynamic overwrite). The rows of a partition are brought together first, so
+    that it gets few files however many tasks there are. With an explicit ``partition`` (key -> value)
     that partition is replaced by the rows of ``df`` that belong to it, and
     blanked when there are none. Returns nothing; count with :func:`partition_counts`."""
     spark = df.sparkSession
@@ -43,7 +44,7 @@ def write_parquet_partitions(
         (df.drop(*partition.keys()).write.mode("overwrite").parquet(target))
         return
     with _dynamic_overwrite(spark):
-        df.write.mode("overwrite").partitionBy(*keys).parquet(path)
+        df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
 
 
 class _dynamic_overwrite:

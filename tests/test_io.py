@@ -127,3 +127,10 @@ def test_text_and_documents_survive_the_round_trip(spark):
     assert spark.read.text(f"{out}/json").count() == 2  # one array for each season
     back = read_json_partitions(spark, f"{out}/json", data.schema).select(*data.columns)
     assert sorted(map(str, back.collect())) == sorted(map(str, data.collect()))
+
+
+def test_a_partition_gets_few_files_from_many_tasks(spark, tmp_path):
+    rows = spark.range(400).repartition(20).select("id", (F.col("id") % 4).alias("season"))
+    write_parquet_partitions(rows, str(tmp_path), ["season"])
+    assert [len(list(tmp_path.glob(f"season={i}/*.parquet"))) for i in range(4)] == [1] * 4
+    assert spark.read.parquet(str(tmp_path)).count() == 400

@@ -2,9 +2,13 @@
 and every series window is partitioned by a bucket as well as the series."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
+from pitlane.operators import telemetry as tm
+from pitlane.operators.channels import feeds_from_samples, merge_channels
 from pitlane.plans import queries as q
+from pitlane.sources import read_table
 from tests.conftest import data_dir
 
 
@@ -51,3 +55,16 @@ def test_lap_profile_plan(spark):
 def test_channel_merge_sorts_once_for_each_direction(spark):
     text = q.channel_merge(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert text.count(" Window [") <= 8
+
+
+def test_sample_code_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM never compiles methods of over 8000 bytes, and interprets them many times slower."""
+    samples = read_table(spark, data_dir("sf0.001"), "telemetry_samples")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (tm.enrich(samples), merge_channels(*feeds_from_samples(samples))):
+            rows.explain("codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
