@@ -299,6 +299,8 @@ def build_warehouse(spark: SparkSession, raw: str, out: str) -> tuple[dict[str,
     for name in TABLE_MODELS:
         load_table(models[name], os.path.join(out, name))
         models[name] = spark.read.parquet(os.path.join(out, name))
+        if name == "driver_session_performance":  # else the scores would read all samples again
+            models["constructor_event_performance"] = pf.constructor_event_performance(models[name])
     for name, df in models.items():
         if name not in TABLE_MODELS:
             df.createOrReplaceTempView(name)
