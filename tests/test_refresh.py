@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.plans.pipelines import TABLE_MODELS, race_weekend_landing, warehouse_build
-from pitlane.plans.refresh import refresh_warehouse
+from pitlane.plans.pipelines import PARTITION_KEYS, TABLE_MODELS, race_weekend_landing, warehouse_build
+from pitlane.plans.refresh import Warehouse, refresh_warehouse
 from pitlane.schemas import TABLES
 from pitlane.sources import read_table
 from tests.conftest import data_dir
@@ -82,3 +82,15 @@ def test_every_declared_check_is_reported(spark):
     assert of(scores, "relationships") == {"constructor_name", "event_id"}
     assert of("dim_sessions", "in_range") == {"raining_percentage_of_session_time"}
     assert all((r.status == "pass") == (r.failures == 0) for r in rows)
+
+
+def test_only_weekends_that_hold_old_rows_are_emptied(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path))
+    weekends = [(2023, n) for n in range(1, 6)]
+    rows = spark.createDataFrame([(2023, 2, "a"), (2023, 2, "b"), (2023, 4, "c")], "season long, round_number long, name string")
+    assert house._replace("t", rows, weekends) == {(2023, 2): 2, (2023, 4): 1}
+    assert {p.name for p in (tmp_path / "t/season=2023").iterdir()} == {"round_number=2", "round_number=4"}
+    assert house._replace("t", rows.filter("name = 'a'"), weekends) == {(2023, 2): 1}
+    assert [r.name for r in spark.read.parquet(house.table("t")).collect()] == ["a"]
+    assert house._replace("none", rows.limit(0), weekends) == {}
+    assert spark.read.parquet(house.table("none")).columns == ["name", *PARTITION_KEYS]
