@@ -66,3 +66,18 @@ def test_weekend_without_samples_loses_its_old_rows(spark):
     pipelines.write_parquet_partitions(none, f"{landing}/telemetry", pipelines.PARTITION_KEYS, weekend)
     pipelines.enrich_landed(spark, landing, out, weekend)
     assert pipelines.read_enriched(spark, out).count() == 0
+
+
+def test_a_late_batch_replaces_only_the_sessions_that_it_touches(spark):
+    samples = read_table(spark, data_dir("sf0.001"), "telemetry_samples")
+    first, second = [r[0] for r in samples.select("session_id").distinct().orderBy("session_id").limit(2).collect()]
+    late = (F.col("session_id") == second) & (F.col("SessionTime") % 2 == 0)
+    out = tempfile.mkdtemp(prefix="touched-")
+    run = ts._process_batch(out, 120 * 10**9)
+    run(samples.filter(~late), 0)
+    kept = sorted(os.listdir(os.path.join(out, ts.ENRICHED, f"session_id={first}")))
+    run(samples.filter(late), 1)
+    assert any(name.endswith(".parquet") for name in kept)
+    assert sorted(os.listdir(os.path.join(out, ts.ENRICHED, f"session_id={first}"))) == kept
+    got, want = ts.read_enriched(spark, out), tm.enrich(samples)
+    assert got.select(*want.columns).exceptAll(want).isEmpty() and got.count() == want.count()
