@@ -71,12 +71,20 @@ class BytePairs:
             raise ValueError("added tokens that depend on their surroundings are not supported")
         longest_first = sorted(self.added, key=len, reverse=True)
         self.borders = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
-        self.texts = {i: b for b, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
+        texts = {i: b for b, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
+        entries = [texts.get(i, b"") for i in range(1 + max(texts))]
+        self.no_text = np.array([i not in texts for i in range(len(entries))])
+        self.text_bytes = np.frombuffer(b"".join(entries), np.uint8)
+        self.text_sizes = np.array(list(map(len, entries)))
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self._read_merges(model["merges"])
         self.usable = {b: i for b, i in self.ids.items() if self.sound[i]}
-        self.longest_from: dict[bytes, int] = {}
+        sizes: dict[bytes, set[int]] = {}
         for entry in self.usable:
-            self.longest_from[entry[:3]] = max(len(entry), self.longest_from.get(entry[:3], 1))
+            if len(entry) > 2:
+                sizes.setdefault(entry[:3], {1, 2}).add(len(entry))
+        #: By their first three bytes, the sizes that entries have, longest first.
+        self.sizes_from = {start: tuple(sorted(found, reverse=True)) for start, found in sizes.items()}
         self.always = {t: _packed([i]) for t, i in self.added.items()}
         self.known, self.older = dict(self.always), {}
         self.memory, self.longest = memory, longest
@@ -138,13 +146,13 @@ class BytePairs:
 
     def _propose(self, word: bytes) -> list[int]:
         """The longest sound entries that fit, from left to right."""
-        usable, found, at, end = self.usable.get, [], 0, len(word)
+        usable, sizes_from, found, at, end = self.usable.get, self.sizes_from.get, [], 0, len(word)
         while at < end:
-            stop = at + self.longest_from.get(word[at : at + 3], 2)
-            while (entry := usable(word[at:stop])) is None:
-                stop -= 1
+            for size in sizes_from(word[at : at + 3], (2, 1)):
+                if (entry := usable(word[at : at + size])) is not None:
+                    break
             found.append(entry)
-            at = min(stop, end)
+            at += size
         return found
 
     def _rules(self, pairs: np.ndarray) -> np.ndarray:
@@ -258,7 +266,13 @@ class BytePairs:
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        entries = np.frombuffer(ids, "<u4")
+        if self.no_text[entries].any():
+            raise KeyError("an id that is not in the vocabulary")
+        sizes = self.text_sizes[entries]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.text_starts[entries] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.text_bytes[places].tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
