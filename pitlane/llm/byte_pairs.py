@@ -1,18 +1,14 @@
 """Byte-level BPE: texts to packed token ids and back.
 
-The longest vocabulary entries that fit, taken from left to right, are proposed as the
-tokens of a word. They are right if no merge rule would have joined two neighbours across
-their border, which is tested for all new words of many texts at once. Only words that
-fail are merged rule by rule.
+Texts are cut into words, and each worker remembers the ids of the words it has met. The
+tokenizers library merges all new words of many texts in one call.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
-import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -21,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pitlane.llm.tokens import PLAIN, in_blocks
 
-NEVER = np.iinfo(np.int64).max
 #: Words whose tokens are looked up together.
 GROUP = 1 << 16
+#: Stands between words that are merged in one call; UTF-8 never has this byte.
+BETWEEN = b"\xff"
 
 
 def byte_signs() -> list[str]:
@@ -37,10 +35,6 @@ def byte_signs() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class BytePairs:
     """Encodes and decodes with the byte-level BPE of a tokenizer file.
 
@@ -61,170 +55,38 @@ class BytePairs:
             or any(model.get(k) for k in unusual)
         ):
             raise ValueError("only plain byte-level BPE is supported")
-        self.split = Tokenizer.from_str(definition).pre_tokenizer
-        self.bytes_of = str.maketrans({sign: chr(b) for b, sign in enumerate(byte_signs())})
-        self.ids = {self._raw(entry): i for entry, i in model["vocab"].items()}
-        if any(bytes([b]) not in self.ids for b in range(256)):
+        tokenizer = Tokenizer.from_str(definition)
+        self.split = tokenizer.pre_tokenizer
+        #: Merges words written in byte signs, none of which is white space.
+        self.merger = Tokenizer(tokenizer.model)
+        self.merger.pre_tokenizer = WhitespaceSplit()
+        self.sign_of = dict(enumerate(byte_signs())) | {ord(BETWEEN.decode("latin-1")): " "}
+        bytes_of = str.maketrans({sign: chr(b) for b, sign in enumerate(byte_signs())})
+        ids = {entry.translate(bytes_of).encode("latin-1"): i for entry, i in model["vocab"].items()}
+        if any(bytes([b]) not in ids for b in range(256)):
             raise ValueError("the vocabulary must hold every byte")
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         if any(t[k] for t in parts["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
             raise ValueError("added tokens that depend on their surroundings are not supported")
         longest_first = sorted(self.added, key=len, reverse=True)
         self.borders = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
-        texts = {i: b for b, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
+        texts = {i: b for b, i in ids.items()} | {i: t.encode() for t, i in self.added.items()}
         entries = [texts.get(i, b"") for i in range(1 + max(texts))]
         self.no_text = np.array([i not in texts for i in range(len(entries))])
         self.text_bytes = np.frombuffer(b"".join(entries), np.uint8)
         self.text_sizes = np.array(list(map(len, entries)))
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
-        self._read_merges(model["merges"])
-        self.usable = {b: i for b, i in self.ids.items() if self.sound[i]}
-        sizes: dict[bytes, set[int]] = {}
-        for entry in self.usable:
-            if len(entry) > 2:
-                sizes.setdefault(entry[:3], {1, 2}).add(len(entry))
-        #: By their first three bytes, the sizes that entries have, longest first.
-        self.sizes_from = {start: tuple(sorted(found, reverse=True)) for start, found in sizes.items()}
-        self.always = {t: _packed([i]) for t, i in self.added.items()}
+        self.always = {t: i.to_bytes(4, "little") for t, i in self.added.items()}
         self.known, self.older = dict(self.always), {}
         self.memory, self.longest = memory, longest
 
-    def _raw(self, entry: str) -> bytes:
-        return entry.translate(self.bytes_of).encode("latin-1")
-
-    def _read_merges(self, merges: list) -> None:
-        """Tables of the merge rules: what each entry is made of, and by which rule."""
-        self.n = 1 + max(self.ids.values())
-        self.left, self.right = np.full(self.n, -1), np.full(self.n, -1)
-        self.made_by = np.full(self.n, -1)
-        self.merged: dict[tuple[int, int], tuple[int, int]] = {}
-        for rule, pair in enumerate(merges):
-            a, b = (self._raw(p) for p in (pair if isinstance(pair, list) else pair.split(" ")))
-            a, b, both = self.ids[a], self.ids[b], self.ids[a + b]
-            if self.made_by[both] >= 0 or max(self.made_by[a], self.made_by[b]) >= rule:
-                raise ValueError("merge rules must build each entry once, from earlier ones")
-            self.left[both], self.right[both], self.made_by[both] = a, b, rule
-            self.merged[a, b] = rule, both
-        pairs = np.array([a * self.n + b for a, b in self.merged] + [NEVER])
-        order = np.argsort(pairs)
-        self.pairs = pairs[order]
-        self.rules = np.array([rule for rule, _ in self.merged.values()] + [NEVER])[order]
-        self.made = np.array([both for _, both in self.merged.values()])
-        self.of_byte = np.array([self.ids[bytes([b])] for b in range(256)])
-        # An entry is sound if its own bytes are merged to it and not to something else.
-        self.sound = (self.made_by >= 0) | np.isin(np.arange(self.n), self.of_byte)
-        made = np.flatnonzero(self.made_by >= 0)
-        made = made[np.argsort(self.made_by[made])]
-        good = self.apart(self.left[made], self.right[made], self.made_by[made])
-        for entry, fine in zip(made.tolist(), good.tolist()):
-            self.sound[entry] = fine and self.sound[self.left[entry]] and self.sound[self.right[entry]]
-
-    def apart(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
-        """Whether no rule (of those ``before`` a given one) joins entry a to entry b.
-
-        A rule joins a part at the end of a to a part at the start of b if both still
-        stand alone when its turn comes: they were not yet merged into a larger part.
-        Of equal pairs the left one is merged first.
-        """
-        limit = np.full(len(a), NEVER) if before is None else before
-        good = np.ones(len(a), bool)
-        rows, end, end_until = np.arange(len(a)), a, limit
-        while len(rows):
-            inner, start, start_until = np.arange(len(rows)), b[rows], limit[rows]
-            while len(inner):
-                rule = self._rules(end[inner] * self.n + start)
-                last = limit[rows[inner]]
-                joined = (rule < end_until[inner]) & (rule <= start_until) & (rule < last)
-                good[rows[inner[joined]]] = False
-                more = ~joined & (self.left[start] >= 0)
-                inner, start = inner[more], start[more]
-                start, start_until = self.left[start], self.made_by[start]
-            more = good[rows] & (self.right[end] >= 0)
-            rows, end = rows[more], end[more]
-            end, end_until = self.right[end], self.made_by[end]
-        return good
-
-    def _propose(self, word: bytes) -> list[int]:
-        """The longest sound entries that fit, from left to right."""
-        usable, sizes_from, found, at, end = self.usable.get, self.sizes_from.get, [], 0, len(word)
-        while at < end:
-            for size in sizes_from(word[at : at + 3], (2, 1)):
-                if (entry := usable(word[at : at + size])) is not None:
-                    break
-            found.append(entry)
-            at += size
-        return found
-
-    def _rules(self, pairs: np.ndarray) -> np.ndarray:
-        """The rule that merges each pair of entries, NEVER if there is none."""
-        at = np.searchsorted(self.pairs, pairs)
-        return np.where(self.pairs[at] == pairs, self.rules[at], NEVER)
-
-    def _merge_all(self, words: list[bytes]) -> list[list[int]]:
-        """All merges of many words: in each step, the first that is due in every word."""
-        ids = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words)), list(map(len, words)))
-        done_ids, done_words = [], []
-        while len(ids):
-            rules = np.append(np.where(word[1:] == word[:-1], self._rules(ids[:-1] * self.n + ids[1:]), NEVER), NEVER)
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            due = np.minimum.reduceat(rules, starts)
-            lengths = np.diff(starts, append=len(word))
-            at = np.flatnonzero((rules == np.repeat(due, lengths)) & (rules < NEVER))
-            at = at[np.flatnonzero(np.diff(word[at], prepend=-1))]
-            ids[at] = self.made[rules[at]]
-            kept = np.ones(len(ids), bool)
-            kept[at + 1] = False
-            done = np.repeat(due == NEVER, lengths)
-            done_ids.append(ids[done])
-            done_words.append(word[done])
-            ids, word = ids[kept & ~done], word[kept & ~done]
-        word = np.concatenate(done_words)
-        merged = np.concatenate(done_ids)[np.argsort(word, kind="stable")]
-        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        merged = merged.tolist()
-        return [merged[start:end] for start, end in zip([0, *ends], ends)]
-
-    def _merge_long(self, word: bytes) -> list[int]:
-        """The same for one long word, at a cost that hardly grows with each merge."""
-        ids = self.of_byte[np.frombuffer(word, np.uint8)].tolist()
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        waiting: list[tuple[int, int, int, int]] = []
-
-        def offer(at: int) -> None:
-            if at >= 0 and (then := after[at]) < len(ids) and (rule := self.merged.get((ids[at], ids[then]))):
-                heapq.heappush(waiting, (rule[0], at, then, rule[1]))
-
-        for at in range(len(ids)):
-            offer(at)
-        while waiting:
-            rule, at, then, both = heapq.heappop(waiting)
-            if ids[at] < 0 or after[at] != then or self.merged.get((ids[at], ids[then])) != (rule, both):
-                continue  # one of the two was merged with something else
-            ids[at], ids[then] = both, -1
-            after[at] = after[then]
-            if after[at] < len(ids):
-                before[after[at]] = at
-            offer(at)
-            offer(before[at])
-        return [i for i in ids if i >= 0]
-
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of each word."""
-        found = [self._propose(w) for w in words]
-        flat = np.fromiter((i for ids in found for i in ids), np.int64)
-        word = np.repeat(np.arange(len(words)), [len(ids) for ids in found])
-        inside = np.flatnonzero(word[1:] == word[:-1])
-        pairs, which = np.unique(flat[inside] * self.n + flat[inside + 1], return_inverse=True)
-        good = self.apart(pairs // self.n, pairs % self.n)[which]
-        failed = np.unique(word[inside[~good]]).tolist()
-        short = [i for i in failed if len(words[i]) <= self.longest]
-        for i, ids in zip(short, self._merge_all([words[i] for i in short]) if short else []):
-            found[i] = ids
-        for i in failed:
-            if len(words[i]) > self.longest:
-                found[i] = self._merge_long(words[i])
-        return list(map(_packed, found))
+        signs = BETWEEN.join(words).decode("latin-1").translate(self.sign_of)
+        ids = np.array(self.merger.encode_batch_fast([signs])[0].ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self.text_sizes[ids]), np.cumsum(list(map(len, words)))) + 1
+        packed, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
     def _words(self, text: str) -> Iterator[list[str]]:
         """The words that are merged on their own, some at a time."""
@@ -282,23 +144,28 @@ def _codec(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def byte_pair_codec(docs: DataFrame, tokenizer_file: str) -> tuple[Callable, Callable]:
-    """Two functions from column to column, ``encode`` and ``decode``.
+def byte_pair_codec(docs: DataFrame, tokenizer_file: str) -> tuple[Callable, Callable, Callable]:
+    """Three functions from column to column, ``encode``, ``decode`` and ``round_trip``.
 
     ``encode`` gives the token ids of a text, packed as little-endian unsigned 32-bit
     integers, ``decode`` the text of such ids. Null and empty texts have no ids; null
-    ids give an empty text. The tokenizer file is read once and sent to the workers.
+    ids give an empty text. ``round_trip`` gives a struct of the ``ids`` of a text and the
+    ``text`` that they decode to; where both are wanted, Spark would repeat ``encode``
+    for ``decode``. The tokenizer file is read once and sent to the workers.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def ids_of(texts: pa.Array) -> pa.Array:
         return pa.array(_codec(shared.value).encode(t.as_py() or "" for t in texts), pa.binary())
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+    def text_of(ids: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
         return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.string())
 
-    return encode, decode
+    @F.arrow_udf("ids binary, text string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = ids_of(texts)
+        return pa.StructArray.from_arrays([ids, text_of(ids)], ["ids", "text"])
+
+    return F.arrow_udf(ids_of, "binary"), F.arrow_udf(text_of, "string"), round_trip

@@ -190,11 +190,11 @@ def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     ``tokenizer_dir`` holds the tokenizer files; by default TOKENIZER_DIR names it.
     """
     docs = documents(spark, data_dir)
-    encode, decode = byte_pair_codec(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = docs.select("doc_id", encode("text").alias("ids"))
+    _, _, round_trip = byte_pair_codec(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = docs.select("doc_id", round_trip("text").alias("found"))
     return rows.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"),
     )

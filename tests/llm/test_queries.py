@@ -151,6 +151,25 @@ def test_document_token_ids(spark, tables):
     assert {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in got} == want
 
 
+def test_texts_are_encoded_once(spark, tables, capsys):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    queries.document_token_ids(spark, tables).explain("formatted")
+    arguments = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Arguments: [")]
+    assert sum(line.count("(text#") for line in arguments) == 1
+
+
+def test_codec_functions_agree(spark):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    from pitlane.llm.byte_pairs import byte_pair_codec
+
+    docs = spark.createDataFrame([("the são 🙂",), ("",), (None,)], "text string")
+    encode, decode, round_trip = byte_pair_codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text, ids, back, both in docs.select("text", encode("text"), decode(encode("text")), round_trip("text")).collect():
+        assert back == (text or "") and tuple(both) == (ids, back)
+
+
 def test_byte_pairs_equal_the_tokenizer_on_random_words():
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
@@ -169,3 +188,17 @@ def test_byte_pairs_equal_the_tokenizer_on_random_words():
     assert got == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert list(map(codec.decode, got)) == texts
     assert codec.decode(got[1][:0]) == "" and "�" in codec.decode(codec.encode(["龘"])[0][:4])
+
+
+def test_byte_pairs_with_two_ways_to_build_an_entry():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    from pitlane.llm.byte_pairs import BytePairs, byte_signs
+
+    merges = [("b", "c"), ("a", "b"), ("ab", "c"), ("a", "bc")]
+    vocabulary = {entry: i for i, entry in enumerate([*byte_signs(), "ab", "bc", "abc"])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    texts = ["abc", "ab abcab bc", "", "aabcc é\xa0abc"]
+    got = BytePairs(tokenizer.to_str()).encode(texts)
+    assert got == [np.array(tokenizer.encode(text).ids, "<u4").tobytes() for text in texts]
